@@ -1,0 +1,43 @@
+"""Column selection, renaming and filling."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def select_columns(df: DataFrame, columns: list) -> DataFrame:
+    """Keep and reorder columns (names or Column expressions)."""
+    return df.select(*columns)
+
+
+def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop columns, failing when one is absent (Spark's drop ignores it)."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise KeyError(f"columns not found: {missing}")
+    return df.drop(*columns)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str], namespace: str | None = None) -> DataFrame:
+    """Rename by name; names absent from ``df`` are ignored.
+
+    With ``namespace`` every target becomes ``<namespace>_<target>``, the form
+    used by the silver tables (``delinquance_nombre``).
+    """
+    present = {old: (f"{namespace}_{new}" if namespace else new) for old, new in mapping.items() if old in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+def rename_positional(df: DataFrame, names: list[str]) -> DataFrame:
+    """Replace all column names by position."""
+    return df.toDF(*names)
+
+
+def fill_missing(df: DataFrame, value=0, subset: list[str] | None = None) -> DataFrame:
+    """Replace nulls (and NaN for doubles) in ``subset`` with ``value``."""
+    return df.fillna(value, subset=subset)
+
+
+def namespaced(column: str, namespace: str) -> F.Column:
+    return F.col(column).alias(f"{namespace}_{column}")
