@@ -156,13 +156,15 @@ def polling_station_share_check(results: DataFrame, tolerance: float = 0.5) -> D
 
     Rows are hash-partitioned once on the station key; removing identical
     rows and the per-station aggregation then both reuse that partitioning.
+    Shares are summed as decimals, so the total does not depend on the order
+    rows are added in (a station at exactly 99.5 stays at 99.5).
     """
     station = ["id_election", "code_commune", "code_bv"]
     rows = results.where(F.col("id_election").isNotNull() & F.col("code_commune").isNotNull()
                          & F.col("code_bv").isNotNull())
     distinct = rows.repartition(*station).dropDuplicates()
     agg = distinct.groupBy(*station).agg(
-        F.sum("ratio_voix_exprimes").alias("share_sum"),
+        F.sum(F.col("ratio_voix_exprimes").cast("decimal(18,6)")).cast("double").alias("share_sum"),
         F.coalesce(F.sum("voix"), F.lit(0)).cast("bigint").alias("voix_sum"),
         F.count(F.lit(1)).alias("n_candidates"),
         F.max(F.col("ratio_voix_exprimes").isNull()).alias("has_null"))
@@ -291,7 +293,8 @@ GROUP BY id_election, code_commune
 POLLING_STATION_SHARE_CHECK_SQL = """
 WITH d AS (SELECT DISTINCT * FROM election_results
            WHERE id_election IS NOT NULL AND code_commune IS NOT NULL AND code_bv IS NOT NULL),
-a AS (SELECT id_election, code_commune, code_bv, SUM(ratio_voix_exprimes) AS share_sum,
+a AS (SELECT id_election, code_commune, code_bv,
+             CAST(SUM(CAST(ratio_voix_exprimes AS DECIMAL(18, 6))) AS DOUBLE) AS share_sum,
              CAST(COALESCE(SUM(voix), 0) AS BIGINT) AS voix_sum, COUNT(*) AS n_candidates,
              BOOL_OR(ratio_voix_exprimes IS NULL) AS has_null
       FROM d GROUP BY id_election, code_commune, code_bv)
