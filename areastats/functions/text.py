@@ -29,18 +29,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# First and last precomposed Hangul syllable.
+_HANGUL_FIRST, _HANGUL_LAST = 0xAC00, 0xD7A3
+
+
 def _strip_marks(text: str) -> str:
     return "".join(ch for ch in unicodedata.normalize("NFD", text) if unicodedata.category(ch) != "Mn")
 
 
 @functools.lru_cache(maxsize=1)
 def _fold_tables() -> tuple[str, str, dict[str, str]]:
-    """(sources, targets, multi): one-to-one foldings and multi-character ones."""
+    """(sources, targets, multi): one-to-one foldings and multi-character ones.
+
+    Only characters with a canonical decomposition change under NFD, so the
+    scan skips the others (and compatibility decompositions, tagged ``<..>``).
+    Hangul syllables decompose by rule rather than by table and are added as
+    a block.
+    """
     sources, targets, multi = [], [], {}
+    hangul = range(_HANGUL_FIRST, _HANGUL_LAST + 1)
     for code in range(0x80, sys.maxunicode + 1):
-        if 0xD800 <= code <= 0xDFFF:
-            continue
         ch = chr(code)
+        decomposition = unicodedata.decomposition(ch)
+        if code not in hangul and (not decomposition or decomposition.startswith("<")):
+            continue
         if unicodedata.category(ch) == "Mn":
             continue
         folded = _strip_marks(ch)

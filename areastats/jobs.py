@@ -23,7 +23,7 @@ from areastats.plans import silver
 from areastats.session import run_folder
 from areastats.sources import metadata, pages
 from areastats.sources.tables import (CRIME_DICTIONARY, CRIME_RECORDS, ELECTION_RESULTS, PARTY_LOOKUP,
-                                      SHEET_ROWS, STATUS_LOOKUP, read_page_log, read_table)
+                                      STATUS_LOOKUP, read_grid_rows, read_page_log, read_table)
 
 
 def _obs(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def crime_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unemployment_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
-    return unemployment_plans.unemployment_by_area_year(read_table(spark, folder, SHEET_ROWS))
+    return unemployment_plans.unemployment_by_area_year(read_grid_rows(spark, folder))
 
 
 def population_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,19 +187,19 @@ def rake_iris_to_department(spark: SparkSession, folder: str) -> DataFrame:
 # --- workbook grids -----------------------------------------------------------
 
 def sheet_data_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return grids.sheet_data_cells(read_table(spark, folder, SHEET_ROWS))
+    return grids.sheet_data_cells(read_grid_rows(spark, folder))
 
 
 def quarterly_rates_long(spark: SparkSession, folder: str) -> DataFrame:
-    return grids.quarterly_rates_long(read_table(spark, folder, SHEET_ROWS))
+    return grids.quarterly_rates_long(read_grid_rows(spark, folder))
 
 
 def latest_unemployment_by_area_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return unemployment_plans.latest_unemployment_by_area_quarter(read_table(spark, folder, SHEET_ROWS))
+    return unemployment_plans.latest_unemployment_by_area_quarter(read_grid_rows(spark, folder))
 
 
 def unemployment_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    return unemployment_plans.unemployment_revisions(read_table(spark, folder, SHEET_ROWS))
+    return unemployment_plans.unemployment_revisions(read_grid_rows(spark, folder))
 
 
 def unemployment_rolling_four_quarters(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +336,7 @@ def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_code_conformance(spark: SparkSession, folder: str) -> DataFrame:
-    rows = read_table(spark, folder, SHEET_ROWS).where(F.col("sheet") == "Département")
+    rows = read_grid_rows(spark, folder).where(F.col("sheet") == "Département")
     layout = grids.grid_layout(rows).select("file", "sheet", "header", "last_idx",
                                             (F.array_position("header", "Code") - 1).cast("int").alias("code_pos"))
     codes = grids.data_lines(rows, layout).select(F.get(F.col("cells"), F.col("code_pos")).alias("code"))

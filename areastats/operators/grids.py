@@ -48,32 +48,42 @@ def sheet_data_cells(rows: DataFrame) -> DataFrame:
              F.get(F.col("cells"), F.col("position")).alias("value"))
 
 
-def quarterly_rates_long(rows: DataFrame, sheet: str = "Département") -> DataFrame:
+def _quarter_columns(header):
+    """Per grid: position, text, year and quarter of every ``T<q>_<yyyy>`` header cell."""
+    idx = F.sequence(F.lit(0), F.size(header) - 1)
+    cells = F.transform(idx, lambda i: F.struct(i.alias("pos"), F.get(header, i).alias("period")))
+    quarters = F.filter(cells, lambda q: q["period"].rlike(QUARTER_HEADER))
+    return F.transform(quarters, lambda q: F.struct(
+        q["pos"].alias("pos"), q["period"].alias("period"),
+        F.regexp_extract(q["period"], QUARTER_HEADER, 2).cast("int").alias("annee"),
+        F.regexp_extract(q["period"], QUARTER_HEADER, 1).cast("int").alias("quarter")))
+
+
+def quarterly_rates_long(rows: DataFrame, sheet: str = "Département", releases: bool = False) -> DataFrame:
     """Unpivot departement grids: one row per file, data line and quarter column.
 
     The Code cell is padded to two characters (never truncated); lines without
     a code are skipped; a cell that is not a plain decimal number gives a null
-    rate but keeps its row.
+    rate but keeps its row. Everything read from a header or a file name is
+    worked out once per grid; per line there is one generator producing
+    ``period, annee, quarter, rate``. With ``releases`` the workbook release of
+    each file is added and files without one are dropped.
     """
     sheet_rows = rows.where(F.col("sheet") == sheet)
-    layout = grid_layout(sheet_rows)
-    idx = F.sequence(F.lit(0), F.size("header") - 1)
-    quarters = F.filter(
-        F.transform(idx, lambda i: F.struct(i.alias("pos"), F.get(F.col("header"), i).alias("period"))),
-        lambda q: q["period"].rlike(QUARTER_HEADER))
-    layout = layout.select("file", "sheet", "header", "last_idx",
-                           (F.array_position("header", "Code") - 1).cast("int").alias("code_pos"),
-                           quarters.alias("quarters"))
+    layout = grid_layout(sheet_rows).select(
+        "file", "sheet", "header", "last_idx", (F.array_position("header", "Code") - 1).cast("int").alias("code_pos"),
+        _quarter_columns(F.col("header")).alias("quarters"))
+    extra = []
+    if releases:
+        layout = with_release(layout)
+        extra = ["release_year", "release_quarter", "release"]
     lines = data_lines(sheet_rows, layout)
     code = F.get(F.col("cells"), F.col("code_pos"))
-    lines = lines.where(code.isNotNull() & (code != "")).select(
-        "file", zero_pad(code).alias("Code_departement"), "cells", F.explode("quarters").alias("q"))
-    period = F.col("q.period")
-    return lines.select(
-        "file", "Code_departement", period.alias("period"),
-        F.regexp_extract(period, QUARTER_HEADER, 2).cast("int").alias("annee"),
-        F.regexp_extract(period, QUARTER_HEADER, 1).cast("int").alias("quarter"),
-        to_number(F.get(F.col("cells"), F.col("q.pos"))).alias("rate"))
+    values = F.transform("quarters", lambda q: F.struct(
+        q["period"].alias("period"), q["annee"].alias("annee"), q["quarter"].alias("quarter"),
+        to_number(F.get(F.col("cells"), q["pos"])).alias("rate")))
+    return lines.where(code.isNotNull() & (code != "")).select(
+        "file", zero_pad(code).alias("Code_departement"), F.inline(values), *extra)
 
 
 def with_release(df: DataFrame) -> DataFrame:

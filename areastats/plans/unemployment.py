@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastats.operators.grids import quarterly_rates_long, with_release
+from areastats.operators.grids import quarterly_rates_long
 
 
 def unemployment_by_area_year(rows: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def unemployment_by_area_year(rows: DataFrame) -> DataFrame:
 
 def latest_unemployment_by_area_quarter(rows: DataFrame) -> DataFrame:
     """Per area and quarter, the rate of the most recent release (then file, then rate)."""
-    rated = with_release(quarterly_rates_long(rows).where(F.col("rate").isNotNull()))
+    rated = quarterly_rates_long(rows, releases=True).where(F.col("rate").isNotNull())
     best = F.max(F.struct("release_year", "release_quarter", "file", "rate", "release", "annee", "quarter"))
     return (rated.groupBy("Code_departement", "period").agg(best.alias("b"))
             .select("Code_departement", "period", F.col("b.annee").alias("annee"),
@@ -33,7 +33,7 @@ def latest_unemployment_by_area_quarter(rows: DataFrame) -> DataFrame:
 
 def unemployment_revisions(rows: DataFrame) -> DataFrame:
     """First and latest release rate per area and quarter given by two or more releases."""
-    rated = with_release(quarterly_rates_long(rows).where(F.col("rate").isNotNull()))
+    rated = quarterly_rates_long(rows, releases=True).where(F.col("rate").isNotNull())
     per_release = (rated.groupBy("Code_departement", "period", "release_year", "release_quarter", "release")
                    .agg(F.max(F.struct("file", "rate")).alias("b"))
                    .select("Code_departement", "period", "release_year", "release_quarter", "release",

@@ -40,32 +40,50 @@ def _variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it.
+
+    Spark copies an aliased expression into every place that references it
+    (and into pushed-down filters), so a parse referenced five times would
+    run five times. Passing it through a one-element ``transform`` binds it
+    to a lambda variable instead.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _verdict(status: Column, body: Column):
+    def judge(env: Column) -> Column:
+        fits = env.isNotNull() & env["_corrupt"].isNull()
+        fields_ok = (F.coalesce(_variant_type(env["identifier"]) == "STRING", F.lit(False))
+                     & F.coalesce(_variant_type(F.try_variant_get(env["title"], "$.fr", "variant")) == "STRING",
+                                  F.lit(False))
+                     & env["observations"].isNotNull())
+        # A body that failed the envelope is still a JSON object when observations
+        # is merely not an array; that is a missing field, anything else is unparsable.
+        is_object = body.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(body).isNotNull()
+        reason = (F.when(status.isNull() | (status != 200), F.lit("http_status"))
+                  .when(body.isNull(), F.lit("unparsable"))
+                  .when(fits, F.when(~fields_ok, F.lit("missing_field")))
+                  .when(is_object, F.lit("missing_field"))
+                  .otherwise(F.lit("unparsable")))
+        n_obs = F.when(reason.isNull(), F.size(env["observations"])).cast("int")
+        return F.struct(reason.alias("reason"), n_obs.alias("n_observations"))
+    return judge
+
+
 def check_fetches(pages: DataFrame) -> DataFrame:
     """Add ``reason`` (null when valid) and ``n_observations`` to every fetch.
 
     Reasons, first failing: ``http_status`` (null or not 200), ``unparsable``
     (null body or not a JSON object), ``missing_field`` (identifier or title.fr
-    absent or not a string, observations absent or not an array).
+    absent or not a string, observations absent or not an array). Each body is
+    parsed once; the verdict is produced by a generator, so a later filter on
+    ``reason`` stays above it instead of re-parsing the body.
     """
-    parsed = pages.select("*", F.from_json("body", ENVELOPE_SCHEMA, _JSON_OPTIONS).alias("_env"))
-    env = F.col("_env")
-    fits = env.isNotNull() & env["_corrupt"].isNull()
-    fields_ok = (F.coalesce(_variant_type(env["identifier"]) == "STRING", F.lit(False))
-                 & F.coalesce(_variant_type(F.try_variant_get(env["title"], "$.fr", "variant")) == "STRING",
-                              F.lit(False))
-                 & env["observations"].isNotNull())
-    # A body that failed the envelope is still a JSON object when observations is
-    # merely not an array; that is a missing field, anything else is unparsable.
-    body = F.col("body")
-    is_object = body.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(body).isNotNull()
-    status = F.col("http_status")
-    reason = (F.when(status.isNull() | (status != 200), F.lit("http_status"))
-              .when(body.isNull(), F.lit("unparsable"))
-              .when(fits, F.when(~fields_ok, F.lit("missing_field")))
-              .when(is_object, F.lit("missing_field"))
-              .otherwise(F.lit("unparsable")))
-    return parsed.select(*[F.col(c) for c in pages.columns], reason.alias("reason"),
-                         F.when(reason.isNull(), F.size(env["observations"])).cast("int").alias("n_observations"))
+    status, body = F.col("http_status"), F.col("body")
+    env = F.when(status == 200, F.from_json(body, ENVELOPE_SCHEMA, _JSON_OPTIONS))
+    verdict = F.transform(F.array(env), _verdict(status, body))
+    return pages.select(*[F.col(c) for c in pages.columns], F.inline(verdict))
 
 
 def quarantine_api_pages(pages: DataFrame) -> DataFrame:
@@ -103,8 +121,8 @@ def observation_parts(pages: DataFrame) -> DataFrame:
     """One row per observation: url, dataset, obs_index, dims, attrs and raw value."""
     typed = F.from_json("body", OBSERVATION_SCHEMA, _JSON_OPTIONS)
     loose = F.from_json("body", ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    obs = F.when(typed["_corrupt"].isNull(), typed["observations"]).otherwise(
-        F.transform(loose["observations"], _observation_from_variant))
+    obs = bind(typed, lambda t: F.when(t["_corrupt"].isNull(), t["observations"]).otherwise(
+        F.transform(loose["observations"], _observation_from_variant)))
     exploded = pages.select("url", "dataset", F.posexplode(obs).alias("obs_index", "o"))
     return exploded.select(
         "url", "dataset", F.col("obs_index").cast("int").alias("obs_index"),

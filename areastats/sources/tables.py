@@ -42,8 +42,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer partitions than cores over all cores.
 
-    A CPU-heavy table stored as few row groups (the API page log: large JSON
-    bodies) would otherwise be parsed by one task. Tables already split into
+    A CPU-heavy table stored as few row groups (the API page log with its
+    large JSON bodies, workbook lines that fan out into cells) would otherwise
+    be processed by one task. Tables already split into
     at least as many partitions as there are cores are left alone, so on a
     cluster reading many files this adds nothing.
     """
@@ -54,3 +55,8 @@ def spread(df: DataFrame) -> DataFrame:
 def read_page_log(spark: SparkSession, folder: str) -> DataFrame:
     """The API page log, spread for parsing."""
     return spread(read_table(spark, folder, API_PAGES))
+
+
+def read_grid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded workbook lines, spread for unpivoting (each line fans out to many cells)."""
+    return spread(read_table(spark, folder, SHEET_ROWS))
