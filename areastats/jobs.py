@@ -351,3 +351,70 @@ def crime_vs_unemployment_correlation(spark: SparkSession, folder: str) -> DataF
 
 def unemployment_regression(spark: SparkSession, folder: str) -> DataFrame:
     return panel_plans.unemployment_regression(area_year_panel(spark, folder))
+
+
+# --- streams --------------------------------------------------------------------
+# Each runs its streaming job over everything in ``folder`` (resuming from its
+# checkpoint when started again on the same output) and returns the result
+# table. A fresh output folder under the shared root is used per call.
+
+def _stream_run(spark: SparkSession, folder: str, name: str, start) -> str:
+    from areastats.streaming.jobs import run_to_end
+
+    out = run_folder(spark, f"streams/{name}")
+    run_to_end(start(spark, folder, out, f"{out}/_checkpoint"))
+    return out
+
+
+def stream_crime_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.streaming import jobs as sj
+
+    return sj.crime_table(spark, _stream_run(spark, folder, "crime", sj.stream_crime_aggregate)).read()
+
+
+def stream_election_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.streaming import jobs as sj
+
+    return sj.read_election_clean(spark, _stream_run(spark, folder, "elections", sj.stream_election_dedup))
+
+
+def stream_fetch_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.streaming import jobs as sj
+
+    out = _stream_run(spark, folder, "hourly", sj.stream_fetch_counts_hourly)
+    return sj._versioned(spark, out, "fetch_counts_hourly", sj.HOURLY_SCHEMA).read()
+
+
+def stream_sliding_observation_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.streaming import jobs as sj
+
+    out = _stream_run(spark, folder, "sliding", sj.stream_sliding_observation_volume)
+    return sj._versioned(spark, out, "sliding_observation_volume", sj.SLIDING_SCHEMA).read()
+
+
+def stream_fetch_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.streaming import jobs as sj
+
+    out = _stream_run(spark, folder, "sessions", sj.stream_fetch_sessions)
+    return sj._versioned(spark, out, "fetch_sessions", sj.SESSION_SCHEMA).read()
+
+
+def stream_fetch_retry_latency(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.streaming import jobs as sj
+
+    out = _stream_run(spark, folder, "retry", sj.stream_fetch_retry_latency)
+    return sj._versioned(spark, out, "fetch_retry_latency", sj.LATENCY_SCHEMA).read()
+
+
+def stream_api_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.streaming import jobs as sj
+
+    out = _stream_run(spark, folder, "pages", sj.stream_api_page_ingest)
+    return sj._versioned(spark, out, "observations", sj.OBS_SCHEMA).read()
+
+
+def stream_sheet_release_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.streaming import jobs as sj
+
+    out = _stream_run(spark, folder, "sheets", sj.stream_sheet_release_ingest)
+    return sj._versioned(spark, out, "current_rates", sj.RATES_SCHEMA).read()

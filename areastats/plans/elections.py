@@ -276,6 +276,8 @@ SELECT {', '.join(ELECTION_COLUMNS)}, COUNT(*) AS copies
 FROM election_results GROUP BY ALL HAVING COUNT(*) > 1
 """
 
+DISTINCT_ELECTION_ROWS_SQL = "SELECT DISTINCT * FROM election_results"
+
 VOTE_TOTALS_BY_CANDIDATE_SQL = """
 SELECT id_election, nom, prenom, libelle_abrege_liste, CAST(COALESCE(SUM(voix), 0) AS BIGINT) AS voix,
        COUNT(*) AS n_rows, COUNT(DISTINCT code_departement) AS n_departements
