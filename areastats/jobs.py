@@ -418,3 +418,27 @@ def stream_sheet_release_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     out = _stream_run(spark, folder, "sheets", sj.stream_sheet_release_ingest)
     return sj._versioned(spark, out, "current_rates", sj.RATES_SCHEMA).read()
+
+
+# --- sources ----------------------------------------------------------------------
+
+def fetch_source_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch every manifest url into a fresh landing folder under the shared root."""
+    from areastats.sources.fetch import fetch_urls
+    from areastats.sources.tables import SOURCE_MANIFEST
+
+    return fetch_urls(read_table(spark, folder, SOURCE_MANIFEST), run_folder(spark, "landing"), timeout=30.0)
+
+
+# --- models ------------------------------------------------------------------------
+
+def predict_candidate_family(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.plans.models import predict_candidate_family as predict
+
+    return predict(_results(spark, folder), _parties(spark, folder))
+
+
+def area_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from areastats.plans.models import area_profile_clusters as clusters
+
+    return clusters(area_year_panel(spark, folder))
