@@ -94,3 +94,44 @@ def with_release(df: DataFrame) -> DataFrame:
             .withColumn("release_year", year.cast("int"))
             .withColumn("release_quarter", q.cast("int"))
             .withColumn("release", F.concat(year, F.lit("T"), q)))
+
+
+# --- the same rules in SQL (DuckDB), for checking the jobs ---------------------------
+
+GRID_LINES_SQL = """
+layout AS (SELECT file, sheet, MAX(row_idx) AS last_idx, MAX(CASE WHEN row_idx = 3 THEN cells END) AS header
+           FROM sheet_rows GROUP BY file, sheet),
+lines AS (SELECT r.file, r.sheet, r.row_idx, r.cells, l.header FROM sheet_rows r JOIN layout l USING (file, sheet)
+          WHERE l.header IS NOT NULL AND r.row_idx > 3 AND r.row_idx <= l.last_idx - 4)
+"""
+
+SHEET_DATA_CELLS_SQL = f"""
+WITH {GRID_LINES_SQL}
+SELECT file, sheet, row_idx, CAST(p - 1 AS INTEGER) AS position, header[p] AS "column", cells[p] AS value
+FROM (SELECT *, unnest(range(1, len(header) + 1)) AS p FROM lines)
+"""
+
+QUARTERLY_RATES_LONG_SQL = f"""
+WITH {GRID_LINES_SQL},
+coded AS (SELECT file, cells, header, cells[list_position(header, 'Code')] AS code FROM lines
+          WHERE sheet = 'Département' AND list_position(header, 'Code') IS NOT NULL),
+cells AS (SELECT file, code, header[p] AS period, cells[p] AS cell
+          FROM (SELECT *, unnest(range(1, len(header) + 1)) AS p FROM coded WHERE code IS NOT NULL AND code <> '')
+          WHERE regexp_full_match(header[p], 'T([1-4])_([0-9]{{4}})'))
+SELECT file, lpad(code, CAST(greatest(2, length(code)) AS INTEGER), '0') AS Code_departement, period,
+       CAST(regexp_extract(period, 'T([1-4])_([0-9]{{4}})', 2) AS INTEGER) AS annee,
+       CAST(regexp_extract(period, 'T([1-4])_([0-9]{{4}})', 1) AS INTEGER) AS quarter,
+       CASE WHEN regexp_full_match(cell, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(cell AS DOUBLE) END
+         AS rate
+FROM cells
+"""
+
+# Rated cells of files that carry a release in their name.
+RELEASED_RATES_SQL = f"""
+q AS ({QUARTERLY_RATES_LONG_SQL}),
+rated AS (SELECT *, CAST(regexp_extract(file, '([0-9]{{4}})T([1-4])_[^_]*$', 1) AS INTEGER) AS ry,
+                 CAST(regexp_extract(file, '([0-9]{{4}})T([1-4])_[^_]*$', 2) AS INTEGER) AS rq,
+                 regexp_extract(file, '([0-9]{{4}})T([1-4])_[^_]*$', 1) || 'T'
+                   || regexp_extract(file, '([0-9]{{4}})T([1-4])_[^_]*$', 2) AS release
+          FROM q WHERE rate IS NOT NULL AND regexp_matches(file, '([0-9]{{4}})T([1-4])_[^_]*$'))
+"""

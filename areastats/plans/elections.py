@@ -381,3 +381,25 @@ SELECT id_election, COUNT(DISTINCT candidat) AS n_spellings,
        COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE matched) AS n_rows_matched
 FROM r GROUP BY id_election
 """
+
+VOTE_SHARE_CHANGE_BETWEEN_ELECTIONS_SQL = f"""
+WITH s AS ({VOTE_SHARE_BY_FAMILY_SQL}),
+y AS (SELECT code_departement, tour, annee,
+             LAG(annee) OVER (PARTITION BY code_departement, tour ORDER BY annee) AS prev_annee
+      FROM (SELECT DISTINCT code_departement, tour, annee FROM s))
+SELECT s.code_departement, s.tour, s.famille_politique, s.annee, s.share, y.prev_annee,
+       CASE WHEN b.famille_politique IS NOT NULL THEN b.share ELSE 0.0 END AS prev_share,
+       s.share - CASE WHEN b.famille_politique IS NOT NULL THEN b.share ELSE 0.0 END AS change
+FROM s JOIN y USING (code_departement, tour, annee)
+LEFT JOIN s b ON b.code_departement = s.code_departement AND b.tour = s.tour
+     AND b.famille_politique = s.famille_politique AND b.annee = y.prev_annee
+WHERE y.prev_annee IS NOT NULL
+"""
+
+CANDIDATES_BY_AREA_ROUND_ORDERED_SQL = f"""
+WITH c AS ({CANDIDATES_BY_AREA_ROUND_SQL})
+SELECT ROW_NUMBER() OVER (ORDER BY code_departement ASC NULLS LAST, annee ASC NULLS LAST,
+         president_sortant_tour ASC NULLS LAST, president_sortant_candidat ASC NULLS LAST,
+         president_sortant_famille_politique ASC NULLS LAST) AS position, *
+FROM c
+"""

@@ -85,3 +85,57 @@ def unemployment_regression(panel: DataFrame) -> DataFrame:
                        & F.col("income_mean").isNotNull())
     return ols_two_regressors(rows, "taux_chomage_taux_moyen", "delinquance_taux_pour_mille", "income_mean",
                               terms=("intercept", "crime_rate", "income"))
+
+
+# --- the same jobs in SQL (DuckDB), for checking them ------------------------------
+
+def _sqls():
+    from areastats.plans.crime import CRIME_BY_AREA_YEAR_SQL
+    from areastats.plans.elections import CANDIDATES_BY_AREA_ROUND_SQL
+    from areastats.plans.observations import (ACTIVITY_BY_STATUS_AGE_SQL, INCOME_BY_AREA_YEAR_SQL,
+                                              POPULATION_BY_AGE_BAND_SQL)
+    from areastats.plans.unemployment import UNEMPLOYMENT_BY_AREA_YEAR_SQL
+
+    return {"crime_by_area_year": CRIME_BY_AREA_YEAR_SQL, "unemployment_by_area_year": UNEMPLOYMENT_BY_AREA_YEAR_SQL,
+            "population_by_age_band": POPULATION_BY_AGE_BAND_SQL, "income_by_area_year": INCOME_BY_AREA_YEAR_SQL,
+            "candidates_by_area_round": CANDIDATES_BY_AREA_ROUND_SQL,
+            "activity_by_status_age": ACTIVITY_BY_STATUS_AGE_SQL}
+
+
+_S = _sqls()
+
+AREA_YEAR_PANEL_SQL = f"""
+WITH c AS ({_S["crime_by_area_year"]}), u AS ({_S["unemployment_by_area_year"]}),
+p AS ({_S["population_by_age_band"]}), i0 AS ({_S["income_by_area_year"]}),
+i AS (SELECT Code_departement, annee, AVG(revenu_moyen) AS income_mean FROM i0
+      WHERE Code_departement IS NOT NULL GROUP BY ALL),
+k AS (SELECT Code_departement, annee FROM c UNION SELECT Code_departement, annee FROM u
+      UNION SELECT Code_departement, annee FROM p UNION SELECT Code_departement, annee FROM i)
+SELECT k.Code_departement, k.annee, c.delinquance_nombre, c.delinquance_taux_pour_mille, u.taux_chomage_taux_moyen,
+       p.age_moyen_entre15et24, p.age_moyen_entre25et54, p.age_moyen_plus55, i.income_mean
+FROM k LEFT JOIN c USING (Code_departement, annee) LEFT JOIN u USING (Code_departement, annee)
+LEFT JOIN p USING (Code_departement, annee) LEFT JOIN i USING (Code_departement, annee)
+"""
+
+PANEL_COVERAGE_SQL = "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in _S.items()) + """,
+u AS (""" + "\nUNION ALL ".join(
+    f"SELECT {'code_departement' if name == 'candidates_by_area_round' else 'Code_departement'} AS Code_departement, "
+    f"'{name}' AS dataset, annee FROM {name}" for name in _S) + """)
+SELECT Code_departement, dataset, CAST(COUNT(DISTINCT annee) AS INTEGER) AS n_years, MIN(annee) AS first_year,
+       MAX(annee) AS last_year
+FROM u WHERE Code_departement IS NOT NULL GROUP BY ALL
+"""
+
+BUILD_SILVER_LAYER_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS \"table\", COUNT(*) AS row_count FROM ({sql})" for name, sql in _S.items())
+
+CRIME_VS_UNEMPLOYMENT_CORRELATION_SQL = f"""
+WITH c AS ({_S["crime_by_area_year"]}), u AS ({_S["unemployment_by_area_year"]}),
+j AS (SELECT annee, taux_chomage_taux_moyen AS x, delinquance_taux_pour_mille AS y FROM c JOIN u
+      USING (Code_departement, annee) WHERE x IS NOT NULL AND y IS NOT NULL),
+a AS (SELECT annee, COUNT(*) AS n_areas, covar_pop(x, y) AS sxy, var_pop(x) AS sxx, var_pop(y) AS syy
+      FROM j GROUP BY annee)
+SELECT annee, n_areas, CASE WHEN sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS pearson,
+       CASE WHEN sxx > 0 THEN sxy / sxx END AS slope
+FROM a WHERE n_areas >= 3
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastats.operators.grids import quarterly_rates_long
+from areastats.operators.grids import QUARTERLY_RATES_LONG_SQL, RELEASED_RATES_SQL, quarterly_rates_long
 
 
 def unemployment_by_area_year(rows: DataFrame) -> DataFrame:
@@ -73,3 +73,52 @@ def unemployment_trend_forecast(annual: DataFrame, min_years: int = 3) -> DataFr
         "Code_departement", "n_years", slope.alias("slope"), intercept.alias("intercept"), "last_year",
         (F.col("last_year") + 1).alias("forecast_year"),
         (intercept + slope * (F.col("last_year") + 1)).alias("forecast"), r2.alias("r2"))
+
+
+# --- the same jobs in SQL (DuckDB), for checking them ------------------------------
+
+UNEMPLOYMENT_BY_AREA_YEAR_SQL = f"""
+WITH q AS ({QUARTERLY_RATES_LONG_SQL})
+SELECT Code_departement, annee, AVG(rate) AS taux_chomage_taux_moyen FROM q GROUP BY Code_departement, annee
+"""
+
+LATEST_UNEMPLOYMENT_BY_AREA_QUARTER_SQL = f"""
+WITH {RELEASED_RATES_SQL}
+SELECT Code_departement, period, annee, quarter, rate, release, file FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY Code_departement, period
+                               ORDER BY ry DESC, rq DESC, file DESC, rate DESC) AS rn FROM rated) WHERE rn = 1
+"""
+
+UNEMPLOYMENT_REVISIONS_SQL = f"""
+WITH {RELEASED_RATES_SQL},
+per_release AS (SELECT * FROM (
+  SELECT Code_departement, period, ry, rq, release, rate,
+         ROW_NUMBER() OVER (PARTITION BY Code_departement, period, release ORDER BY file DESC, rate DESC) AS rn
+  FROM rated) WHERE rn = 1),
+ends AS (SELECT Code_departement, period, COUNT(*) AS n,
+                arg_min(release, (ry, rq)) AS first_release, arg_min(rate, (ry, rq)) AS first_rate,
+                arg_max(release, (ry, rq)) AS latest_release, arg_max(rate, (ry, rq)) AS latest_rate
+         FROM per_release GROUP BY Code_departement, period)
+SELECT Code_departement, period, first_release, first_rate, latest_release, latest_rate,
+       latest_rate - first_rate AS revision, CAST(n AS INTEGER) AS n_releases
+FROM ends WHERE n >= 2
+"""
+
+UNEMPLOYMENT_ROLLING_FOUR_QUARTERS_SQL = f"""
+WITH l AS ({LATEST_UNEMPLOYMENT_BY_AREA_QUARTER_SQL})
+SELECT Code_departement, period, annee, quarter, rate,
+       AVG(rate) OVER w AS rolling_mean, CAST(COUNT(rate) OVER w AS INTEGER) AS n_quarters
+FROM l WINDOW w AS (PARTITION BY Code_departement ORDER BY annee * 4 + quarter RANGE BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+
+UNEMPLOYMENT_TREND_FORECAST_SQL = f"""
+WITH a AS ({UNEMPLOYMENT_BY_AREA_YEAR_SQL}),
+r AS (SELECT Code_departement, COUNT(*) AS n, regr_slope(taux_chomage_taux_moyen, annee) AS b,
+             regr_intercept(taux_chomage_taux_moyen, annee) AS a0, MAX(annee) AS last_year,
+             var_pop(taux_chomage_taux_moyen) AS vy, corr(taux_chomage_taux_moyen, annee) AS c
+      FROM a WHERE taux_chomage_taux_moyen IS NOT NULL GROUP BY Code_departement)
+SELECT Code_departement, CAST(n AS INTEGER) AS n_years, b AS slope, a0 AS intercept, last_year,
+       last_year + 1 AS forecast_year, a0 + b * (last_year + 1) AS forecast,
+       CASE WHEN vy > 0 THEN c * c END AS r2
+FROM r WHERE n >= 3
+"""

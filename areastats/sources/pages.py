@@ -218,3 +218,65 @@ def observations_as_columns(obs: DataFrame, dataset: str | None = None) -> DataF
         obs = obs.where(F.col("dataset") == dataset)
     names = sorted(r[0] for r in obs.select(F.explode(F.map_keys("fields")).alias("k")).distinct().collect())
     return obs.select("url", "obs_index", "dataset", *[F.col("fields")[n].alias(n) for n in names], "value")
+
+
+# --- the same rules in SQL (DuckDB), for checking the jobs ---------------------------
+
+# Valid fetches and the current page of each url.
+CHECKED_FETCHES_SQL = """
+checked AS (
+  SELECT *, CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status'
+                 WHEN body IS NULL OR NOT json_valid(body) THEN 'unparsable'
+                 WHEN json_type(body) <> 'OBJECT' THEN 'unparsable'
+                 WHEN json_type(body, '$.identifier') IS DISTINCT FROM 'VARCHAR'
+                   OR json_type(body, '$.title.fr') IS DISTINCT FROM 'VARCHAR'
+                   OR json_type(body, '$.observations') IS DISTINCT FROM 'ARRAY' THEN 'missing_field' END AS reason
+  FROM api_pages)
+"""
+
+CURRENT_PAGES_SQL = CHECKED_FETCHES_SQL + """,
+valid AS (SELECT * EXCLUDE (reason) FROM checked WHERE reason IS NULL),
+current_pages AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY url ORDER BY fetched_at DESC, body DESC) AS rn
+                 FROM valid) WHERE rn = 1)
+"""
+
+_VALUE = "'$.measures.OBS_VALUE_NIVEAU.value'"
+
+# One row per observation of the current pages, with its raw JSON and numeric value.
+OBSERVATIONS_SQL = CURRENT_PAGES_SQL + f""",
+obs_raw AS (
+  SELECT url, dataset, CAST(obs_index AS INTEGER) AS obs_index, o FROM (
+    SELECT url, dataset, unnest(json_extract(body, '$.observations[*]')) AS o,
+           unnest(range(CAST(json_array_length(body, '$.observations') AS BIGINT))) AS obs_index
+    FROM current_pages)),
+obs AS (
+  SELECT *,
+    CASE WHEN json_type(o, {_VALUE}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+           THEN CAST(json_extract(o, {_VALUE}) AS DOUBLE)
+         WHEN json_type(o, {_VALUE}) = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(o, {_VALUE}), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(json_extract_string(o, {_VALUE}) AS DOUBLE) END AS value
+  FROM obs_raw)
+"""
+
+
+def field_sql(name: str) -> str:
+    """SQL for an observation field: the attribute when present, else the dimension."""
+    a, d = f"'$.attributes.{name}'", f"'$.dimensions.{name}'"
+    return (f"(CASE WHEN json_type(o, '$.attributes') = 'OBJECT' AND json_exists(o, {a}) "
+            f"THEN json_extract_string(o, {a}) WHEN json_type(o, '$.dimensions') = 'OBJECT' "
+            f"THEN json_extract_string(o, {d}) END)")
+
+
+LATEST_API_PAGES_SQL = f"""
+WITH {CURRENT_PAGES_SQL}
+SELECT url, dataset, page, timezone('UTC', fetched_at) AS fetched_at,
+       CAST(json_array_length(body, '$.observations') AS INTEGER) AS n_observations
+FROM current_pages
+"""
+
+QUARANTINE_API_PAGES_SQL = f"""
+WITH {CHECKED_FETCHES_SQL}
+SELECT url, timezone('UTC', fetched_at) AS fetched_at, http_status, reason FROM checked WHERE reason IS NOT NULL
+"""
