@@ -1,9 +1,11 @@
 """Dictionary lookups: fold keys, keep the last entry, join many-to-one.
 
-Lookups are small dimension tables. They are broadcast only after their row
-count has been checked against ``max_rows``; a larger lookup is joined with an
-ordinary shuffle join, and adaptive execution may still pick a broadcast from
-runtime sizes.
+Lookups are small dimension tables, joined without a broadcast hint: Spark
+broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution, re-checks
+the actual size of the shuffled lookup at run time. A lookup larger than that
+falls back to a shuffle join, so the join never depends on the lookup staying
+small.
 """
 
 from __future__ import annotations
@@ -13,15 +15,6 @@ from pyspark.sql import functions as F
 
 from areastats.functions.text import fold_text
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def build_lookup(dim: DataFrame, key: str, values: list[str], order: str = "pos",
                  key_name: str = "key", fold: bool = True) -> DataFrame:
     """One row per (folded) key: the entry with the greatest ``order`` wins.
@@ -37,12 +30,10 @@ def build_lookup(dim: DataFrame, key: str, values: list[str], order: str = "pos"
             .select(key_name, *[F.col(f"_best.{v}").alias(v) for v in values], "n_entries"))
 
 
-def lookup_join(df: DataFrame, column: Column, lookup: DataFrame, key_name: str = "key",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_join(df: DataFrame, column: Column, lookup: DataFrame, key_name: str = "key") -> DataFrame:
     """Left join ``lookup`` on ``column == lookup.key``; unmatched rows keep nulls.
 
     ``lookup`` must be unique on ``key_name`` (as ``build_lookup`` makes it), so
     the row count of ``df`` is preserved.
     """
-    right = bounded_broadcast(lookup, max_rows)
-    return df.join(right, column == right[key_name], "left").drop(right[key_name])
+    return df.join(lookup, column == lookup[key_name], "left").drop(lookup[key_name])

@@ -49,7 +49,7 @@ def spread(df: DataFrame) -> DataFrame:
     cluster reading many files this adds nothing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df._jdf.rdd().getNumPartitions() < cores else df
 
 
 def read_page_log(spark: SparkSession, folder: str) -> DataFrame:
