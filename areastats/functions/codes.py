@@ -37,3 +37,12 @@ def area_sort_key(col: Column | str) -> Column:
 
 def is_known_area(col: Column | str) -> Column:
     return _c(col).isin(KNOWN_AREA_CODES)
+
+
+def recode_values(col: Column | str, mapping: dict[str, str]) -> Column:
+    """Replace whole values found in ``mapping``; other values (and null) pass through."""
+    c = _c(col)
+    out = c
+    for old, new in mapping.items():
+        out = F.when(c == old, F.lit(new)).otherwise(out)
+    return out

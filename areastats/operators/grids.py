@@ -30,12 +30,21 @@ def grid_layout(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
         F.max("row_idx").alias("last_idx"))
 
 
+def promote_header(rows: DataFrame, layout: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """Lines after the header of grids that have one, each carrying its grid's header."""
+    lay = layout.where(F.col("header").isNotNull())
+    return rows.join(lay, ["file", "sheet"]).where(F.col("row_idx") > header_row)
+
+
+def trim_footer(lines: DataFrame, footer_rows: int = FOOTER_ROWS) -> DataFrame:
+    """Drop each grid's last ``footer_rows`` lines (needs the layout's ``last_idx``)."""
+    return lines.where(F.col("row_idx") <= F.col("last_idx") - footer_rows)
+
+
 def data_lines(rows: DataFrame, layout: DataFrame, header_row: int = HEADER_ROW,
                footer_rows: int = FOOTER_ROWS) -> DataFrame:
     """Data lines of grids having a header, with the grid's layout columns attached."""
-    lay = layout.where(F.col("header").isNotNull())
-    joined = rows.join(lay, ["file", "sheet"])
-    return joined.where((F.col("row_idx") > header_row) & (F.col("row_idx") <= F.col("last_idx") - footer_rows))
+    return trim_footer(promote_header(rows, layout, header_row), footer_rows)
 
 
 def sheet_data_cells(rows: DataFrame) -> DataFrame:

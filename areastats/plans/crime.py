@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.numbers import nan_to_null
+from areastats.operators.aggregate import group_measures
 
 
 def crime_by_area_year(records: DataFrame) -> DataFrame:
     """Sum of counts and mean per-thousand rate per departement and year."""
-    return (records.where(F.col("Code_departement").isNotNull() & F.col("annee").isNotNull())
-            .groupBy("Code_departement", "annee")
-            .agg(F.coalesce(F.sum("nombre"), F.lit(0)).cast("bigint").alias("delinquance_nombre"),
-                 F.avg(nan_to_null("taux_pour_mille")).alias("delinquance_taux_pour_mille")))
+    return group_measures(records, ["Code_departement", "annee"], {"nombre": "delinquance_nombre"},
+                          {"taux_pour_mille": "delinquance_taux_pour_mille"})
 
 
 CRIME_BY_AREA_YEAR_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.text import concat_strict, fold_text
+from areastats.operators.filters import filter_matches
 from areastats.operators.lookup import build_lookup, lookup_join
 from areastats.sources.tables import ELECTION_COLUMNS
 
@@ -25,7 +26,7 @@ def presidential_rows(results: DataFrame) -> DataFrame:
     Fails on a presidential id without a four-digit year.
     """
     ide = F.col("id_election")
-    kept = results.where(ide.contains("pres_t1") | ide.contains("pres_t2"))
+    kept = filter_matches(results, "id_election", ["pres_t1", "pres_t2"])
     matched = ide.rlike(PRESIDENTIAL_ID)
     message = F.concat(F.lit("areastats: presidential election id without a year: "), ide)
     year = F.when(~matched, F.raise_error(message).cast("int")).otherwise(

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from areastats.operators.aggregate import annual_mean
 from areastats.operators.grids import QUARTERLY_RATES_LONG_SQL, RELEASED_RATES_SQL, quarterly_rates_long
 
 
 def unemployment_by_area_year(rows: DataFrame) -> DataFrame:
     """Mean of every parsable quarterly rate per departement and year, all grids together."""
-    long = quarterly_rates_long(rows)
-    return (long.groupBy("Code_departement", "annee")
-            .agg(F.avg("rate").alias("taux_chomage_taux_moyen")))
+    return annual_mean(quarterly_rates_long(rows), "Code_departement", "annee", "rate", "taux_chomage_taux_moyen")
 
 
 def latest_unemployment_by_area_quarter(rows: DataFrame) -> DataFrame:

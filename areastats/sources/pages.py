@@ -161,6 +161,20 @@ def observations(pages: DataFrame) -> DataFrame:
     return flatten_observations(current_pages(pages))
 
 
+def scan_observation_files(spark, path: str, dataset: str | None = None) -> DataFrame:
+    """Flat observations of API responses saved as files (one JSON response per file).
+
+    Each file is read whole by one task (a response cannot be split) and
+    treated as a successful fetch whose url is the file path; responses that
+    are not valid pages are skipped.
+    """
+    text = spark.read.text(path, wholetext=True)
+    log = text.select(F.col("_metadata.file_path").alias("url"), F.lit(dataset).cast("string").alias("dataset"),
+                      F.lit(None).cast("bigint").alias("page"), F.col("_metadata.file_modification_time")
+                      .alias("fetched_at"), F.lit(200).alias("http_status"), F.col("value").alias("body"))
+    return observations(log)
+
+
 def observation_columns(obs: DataFrame) -> DataFrame:
     """Every field name per dataset with the number of observations carrying it."""
     return (obs.select("dataset", F.explode(F.map_keys("fields")).alias("field"))

@@ -60,3 +60,21 @@ def read_page_log(spark: SparkSession, folder: str) -> DataFrame:
 def read_grid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded workbook lines, spread for unpivoting (each line fans out to many cells)."""
     return spread(read_table(spark, folder, SHEET_ROWS))
+
+
+def scan_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A UTF-8 JSON array of records as a dimension table, with ``pos`` giving entry order.
+
+    ``schema`` is the record schema (``"nom string, famille_politique string"``).
+    The file is one JSON document, read whole by one task; lookups are small.
+    """
+    from pyspark.sql import functions as F
+
+    text = spark.read.text(path, wholetext=True)
+    records = F.from_json("value", f"array<struct<{_struct_fields(schema)}>>")
+    return text.select(F.posexplode(records).alias("pos", "r")).select(F.col("pos").cast("bigint"), "r.*")
+
+
+def _struct_fields(schema: str) -> str:
+    return ", ".join(f"{name.strip()}: {kind.strip()}" for name, kind in
+                     (part.strip().split(" ", 1) for part in schema.split(",")))

@@ -58,3 +58,40 @@ def test_dictionary_check_and_metadata(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="areastats-meta-"), "t")
     tagged.write.parquet(path)
     assert spark.read.parquet(path).schema["annee"].metadata["type"] == "year"
+
+
+def test_scan_lookup_keeps_entry_order(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="areastats-lookup-"), "families.json")
+    # Made-up lookup entries.
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump([{"nom": "DURÉ Zoé", "famille_politique": "gauche"}, {"nom": "Dure Zoe", "famille_politique": None}], f)
+    from areastats.sources.tables import scan_lookup
+
+    rows = [tuple(r) for r in scan_lookup(spark, path, "nom string, famille_politique string").orderBy("pos").collect()]
+    assert rows == [(0, "DURÉ Zoé", "gauche"), (1, "Dure Zoe", None)]
+
+
+def test_scan_observation_files(spark):
+    from areastats.sources.pages import scan_observation_files
+    from tests.pagebuild import body, obs
+
+    folder = tempfile.mkdtemp(prefix="areastats-responses-")
+    with open(os.path.join(folder, "p1.json"), "w") as f:
+        f.write(body([obs({"GEO": "2025-DEP-01"}, 5), obs({"GEO": "2025-DEP-02"}, "7")]))
+    with open(os.path.join(folder, "broken.json"), "w") as f:
+        f.write('{"identifier": "x", "observations": [')
+    rows = sorted((r.obs_index, r.fields["GEO"], r.value) for r in scan_observation_files(spark, folder, "d").collect())
+    assert rows == [(0, "2025-DEP-01", 5.0), (1, "2025-DEP-02", 7.0)]
+
+
+def test_filter_and_recode(spark):
+    from pyspark.sql import functions as F
+
+    from areastats.functions.codes import recode_values
+    from areastats.operators.filters import filter_matches
+
+    df = spark.createDataFrame([("2022_pres_t1",), ("2022_legi_t1",), (None,), ("2017_pres_t2",)], "i string")
+    assert filter_matches(df, "i", ["pres_t1", "pres_t2"]).count() == 2
+    assert filter_matches(df, "i", r"_t1$").count() == 2
+    codes = spark.createDataFrame([("1000",), ("75",), (None,)], "c string")
+    assert [r[0] for r in codes.select(recode_values("c", {"1000": "2A"})).collect()] == ["2A", "75", None]
