@@ -1,58 +1,39 @@
-"""Writing silver tables and the silver layer run.
+"""Writing silver tables.
 
-Silver tables are Parquet folders under one root. A run replaces each table:
-the job's rows are written to a fresh folder and the table's pointer file is
-swapped to it, so readers never see a half-written table and a rerun on the
-same inputs gives the same tables without appending twice.
+Silver tables are Parquet folders under one root. Writing a table puts the
+rows in a fresh folder and then commits it by creating a new pointer file
+(``_version-<n>``, highest wins), so readers never see a half-written table,
+a rerun replaces the table without appending twice, and nothing written
+earlier is deleted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _hadoop_fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    fs.delete(p, False)
-    fs.rename(tmp, p)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-    line = reader.readLine()
-    reader.close()
-    return line
+from areastats.streaming.tables import PointerFiles
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Replace silver table ``name`` under ``root`` with ``df``; return the data folder."""
     spark = df.sparkSession
-    folder = f"{root.rstrip('/')}/{name}/data-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(folder)
-    _write_text(spark, f"{root.rstrip('/')}/{name}/_current", folder)
-    return folder
+    table = f"{root.rstrip('/')}/{name}"
+    folder = f"data-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{table}/{folder}")
+    pointers = PointerFiles(spark, table, "_version-")
+    existing = pointers.all()
+    version = max([int(time.time() * 1000)] + [v + 1 for v in existing])
+    pointers.create(version, [folder])
+    return f"{table}/{folder}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of silver table ``name``."""
-    folder = _read_text(spark, f"{root.rstrip('/')}/{name}/_current")
-    if folder is None:
+    table = f"{root.rstrip('/')}/{name}"
+    versions = PointerFiles(spark, table, "_version-").all()
+    if not versions:
         raise FileNotFoundError(f"no silver table {name} under {root}")
-    return spark.read.parquet(folder)
+    return spark.read.parquet(f"{table}/{versions[max(versions)][0]}")

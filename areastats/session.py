@@ -72,22 +72,38 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``areastats`` importable by Python workers (once per application).
 
     Jobs that run Python on executors (fetching, workbook decoding) refer to
-    functions of this package; the package is zipped on the driver and handed
-    to ``addPyFile``, which distributes it to every executor.
+    functions of this package. The package is zipped in memory, stored once
+    under the shared folder by content hash, and handed to ``addPyFile``,
+    which distributes it to every executor.
     """
-    import tempfile
+    import hashlib
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="areastats-pyfiles-"), "areastats.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(package_dir):
-            for name in files:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+                    info = zipfile.ZipInfo(os.path.relpath(full, os.path.dirname(package_dir)))
+                    with open(full, "rb") as f:
+                        zf.writestr(info, f.read())
+    data = buffer.getvalue()
+    target = f"{shared_root(spark)}/_pyfiles/areastats-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{target}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
+        out.write(bytearray(data))
+        out.close()
+        if not fs.rename(tmp, path) and not fs.exists(path):
+            raise OSError(f"could not store {target}")
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

@@ -1,12 +1,13 @@
 """Fetching source payloads listed in a manifest onto shared storage.
 
 Each distinct url is fetched once by an executor (``mapInPandas`` over a
-hash-partitioned manifest), streamed in chunks to shared storage through
-``pyarrow.fs`` (local paths, HDFS or object stores alike), under a name derived
-from the url so that a retried task rewrites the same file. The body is written
+hash-partitioned manifest) and streamed in chunks to shared storage through
+``pyarrow.fs`` (local paths, HDFS or object stores alike). A file is named by
+a hash of its url and a run id: a retried task of the same run rewrites its
+own file, and a later run never touches an earlier one. The body is written
 to a temporary name and renamed when complete. TLS is verified, every request
-has a timeout, and the status, stored path, size and error are reported per url
-rather than failing the job.
+has a timeout, and the status, stored path, size and error are reported per
+url rather than failing the job.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ FETCH_SCHEMA = "name string, url string, format string, status int, path string,
 _CHUNK = 1 << 20
 
 
-def _target(dest_dir: str, url: str, fmt: str | None) -> str:
+def _target(dest_dir: str, url: str, fmt: str | None, run_id: str) -> str:
     digest = hashlib.sha256(url.encode("utf-8")).hexdigest()[:32]
     suffix = f".{fmt}" if fmt else ""
-    return f"{dest_dir.rstrip('/')}/{digest}{suffix}"
+    return f"{dest_dir.rstrip('/')}/{digest}/{run_id}{suffix}"
 
 
 def fetch_one(url: str, dest: str, timeout: float) -> tuple[int | None, int | None, str | None]:
@@ -71,12 +72,13 @@ def fetch_urls(manifest: DataFrame, dest_dir: str, timeout: float = 60.0, partit
     urls = manifest.where(F.col("url").isNotNull()).dropDuplicates(["url"]).select("name", "url", "format")
     n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
     dest = dest_dir.rstrip("/")
+    run_id = uuid.uuid4().hex
 
     def fetch(batches):
         for pdf in batches:
             out = []
             for name, url, fmt in zip(pdf["name"], pdf["url"], pdf["format"]):
-                target = _target(dest, url, fmt)
+                target = _target(dest, url, fmt, run_id)
                 status, size, error = fetch_one(url, target, timeout)
                 out.append((name, url, fmt, status, target if error is None else None, size, error))
             yield pd.DataFrame(out, columns=["name", "url", "format", "status", "path", "n_bytes", "error"]).astype(

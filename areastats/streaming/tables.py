@@ -1,116 +1,175 @@
-"""Tables rewritten by micro-batches, idempotently per batch id.
-
-A table is a folder holding one Parquet folder per version (``v-<batch>``) and
-one small pointer file per version (``_version-<batch>``) naming the version it
-was built from. The current version is the one with the highest batch id. A
-batch that is replayed after a failure finds its own pointer and rebuilds from
-the same base, so the result of every batch is written exactly once.
-
-Old versions stay until removed by the table's owner; on a cluster the same
-jobs would write to a table format with MERGE (the ``upsert`` call site).
+"""Tables rewritten or extended by micro-batches, idempotently per batch id.
+
+Nothing is ever overwritten or deleted. Each write goes to a fresh folder,
+and a batch commits by creating its own small pointer file once that folder is
+complete. A replayed batch (Spark reruns an unfinished micro-batch under the
+same id after a restart) finds its pointer and does nothing, or, if the
+earlier attempt stopped before committing, writes a new folder and commits
+that; the unfinished folder is simply never referenced.
+
+``VersionedTable`` holds whole versions (upserts rewrite the table);
+``BatchLog`` holds one folder per batch (appends write only the batch). On a
+cluster with a table format offering MERGE, the upsert call site is where that
+MERGE belongs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+class PointerFiles:
+    """Pointer files ``<prefix><batch>`` under a root, each holding lines of text."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
+        self.prefix = prefix
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self) -> dict[int, str]:
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
+    def exists(self) -> bool:
+        return self._fs.exists(self._Path(self.root))
+
+    def all(self) -> dict[int, list[str]]:
+        if not self.exists():
             return {}
         out = {}
-        for status in self._fs.listStatus(root):
+        for status in self._fs.listStatus(self._Path(self.root)):
             name = status.getPath().getName()
-            if name.startswith("_version-"):
-                out[int(name[len("_version-"):])] = self._read_pointer(status.getPath())
+            if name.startswith(self.prefix):
+                out[int(name[len(self.prefix):])] = self._read(status.getPath())
         return out
 
-    def _read_pointer(self, path) -> str:
-        jvm = self.spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(self._fs.open(path), "UTF-8"))
+    def _read(self, path) -> list[str]:
+        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(self._fs.open(path), "UTF-8"))
         try:
-            return reader.readLine() or ""
+            lines, line = [], reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return lines
         finally:
             reader.close()
 
-    def _frame(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v-{version}")
+    def create(self, batch_id: int, lines: list[str]) -> None:
+        """Commit: write to a fresh temporary name, then rename to the pointer name."""
+        tmp = self._Path(f"{self.root}/_tmp-{uuid.uuid4().hex}")
+        out = self._fs.create(tmp, False)
+        out.write(bytearray("\n".join(lines).encode("utf-8")))
+        out.close()
+        self._fs.rename(tmp, self._Path(f"{self.root}/{self.prefix}{batch_id}"))
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._pointers = PointerFiles(spark, self.root, "_version-")
 
-    def current_version(self) -> int | None:
-        versions = self._versions()
-        return max(versions) if versions else None
+    def _frame(self, folder: str | None) -> DataFrame:
+        if not folder:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
 
     def read(self) -> DataFrame:
         """The current rows (empty before the first batch)."""
-        return self._frame(self.current_version())
+        versions = self._pointers.all()
+        return self._frame(versions[max(versions)][0] if versions else None)
 
     def base(self, batch_id: int) -> DataFrame:
-        """The rows batch ``batch_id`` builds on: the version before it."""
-        versions = self._versions()
-        if batch_id in versions:
-            base = versions[batch_id]
-            return self._frame(int(base) if base else None)
+        """The rows batch ``batch_id`` builds on: the latest version before it."""
+        versions = self._pointers.all()
         older = [v for v in versions if v < batch_id]
-        return self._frame(max(older) if older else None)
+        return self._frame(versions[max(older)][0] if older else None)
+
+    def committed(self, batch_id: int) -> bool:
+        return batch_id in self._pointers.all()
 
     def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as the version of ``batch_id`` and make it current."""
-        versions = self._versions()
-        older = [v for v in versions if v < batch_id]
-        base = versions.get(batch_id, str(max(older)) if older else "")
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v-{batch_id}")
-        tmp = self._Path(f"{self.root}/_tmp-{batch_id}")
-        out = self._fs.create(tmp, True)
-        out.write(bytearray(base.encode("utf-8")))
-        out.close()
-        final = self._Path(f"{self.root}/_version-{batch_id}")
-        if self._fs.exists(final):
-            self._fs.delete(final, False)
-        self._fs.rename(tmp, final)
+        """Write ``df`` as the version of ``batch_id``, unless that batch already committed."""
+        if self.committed(batch_id):
+            return
+        folder = f"v-{batch_id}-{uuid.uuid4().hex}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        self._pointers.create(batch_id, [folder])
 
     def upsert(self, batch: DataFrame, batch_id: int, keys: list[str]) -> None:
         """Replace the rows whose ``keys`` appear in ``batch`` by the batch's rows."""
+        if self.committed(batch_id):
+            return
         base = self.base(batch_id)
         kept = base.join(batch.select(*keys).distinct(), keys, "left_anti")
         self.commit(kept.unionByName(batch.select(*[f.name for f in self.schema.fields])), batch_id)
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        base = self.base(batch_id)
-        self.commit(base.unionByName(batch.select(*[f.name for f in self.schema.fields])), batch_id)
-
 
 class BatchLog:
-    """An append-only table with one folder per batch id (``batch=<id>``).
+    """An append-only table with one committed folder per batch.
 
-    Appending writes only the batch's rows; a replayed batch overwrites its own
-    folder, so nothing is appended twice.
+    With ``keys``, each batch's rows are partitioned into ``buckets`` by a hash
+    of those columns, and ``read_keys`` reads only the buckets that can hold
+    the requested keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: list[str] | None = None,
+                 buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = keys
+        self.buckets = buckets
+        self._pointers = PointerFiles(spark, self.root, "_batch-")
+
+    def _bucket(self):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/batch={batch_id}")
+        if batch_id in self._pointers.all():
+            return
+        folder = f"b{batch_id}-{uuid.uuid4().hex}"
+        rows = batch.select(*[f.name for f in self.schema.fields])
+        path = f"{self.root}/attempt={folder}"
+        if self.keys:
+            rows.withColumn("bucket", self._bucket()).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        else:
+            rows.write.mode("errorifexists").parquet(path)
+        self._pointers.create(batch_id, [folder])
+
+    def _committed(self) -> list[str]:
+        return [lines[0] for _, lines in sorted(self._pointers.all().items())]
+
+    def _log(self) -> DataFrame | None:
+        """All committed rows; unfinished attempts are excluded by a partition filter."""
+        from pyspark.sql import functions as F
+
+        committed = self._committed()
+        if not committed:
+            return None
+        return self.spark.read.parquet(self.root).where(F.col("attempt").isin(committed))
 
     def read(self) -> DataFrame:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+        log = self._log()
+        if log is None:
+            return self.spark.createDataFrame([], self.schema)
+        return log.select(*[f.name for f in self.schema.fields])
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Rows whose key columns appear in ``keys`` (distinct key rows)."""
+        from pyspark.sql import functions as F
+
+        log = self._log()
+        if log is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.root)
+        # The bucket numbers (at most ``buckets`` small integers) become a
+        # partition filter, so only those bucket folders are listed and read.
+        wanted = [r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()]
+        rows = log.where(F.col("bucket").isin(wanted)).join(keys, self.keys, "left_semi")
+        return rows.select(*[f.name for f in self.schema.fields])
