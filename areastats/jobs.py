@@ -302,6 +302,10 @@ def vote_share_change_between_elections(spark: SparkSession, folder: str) -> Dat
     return election_plans.vote_share_change_between_elections(vote_share_by_family(spark, folder))
 
 
+def turnout_by_area_round(spark: SparkSession, folder: str) -> DataFrame:
+    return election_plans.turnout_by_area_round(_results(spark, folder))
+
+
 def validate_election_results(spark: SparkSession, folder: str) -> DataFrame:
     return election_plans.election_quarantine(_results(spark, folder))
 

@@ -188,6 +188,30 @@ def candidate_family_coverage(results: DataFrame, lookup: DataFrame) -> DataFram
         F.coalesce(F.sum(F.when(matched, F.col("_rows"))), F.lit(0)).cast("bigint").alias("n_rows_matched"))
 
 
+def turnout_by_area_round(results: DataFrame) -> DataFrame:
+    """Registered voters, cast votes and turnout per departement, year - 1 and presidential round.
+
+    Results hold no registered or cast totals, but each row gives its votes
+    and their percentage of registered and of cast votes, so a station's
+    registered voters are ``voix * 100 / ratio_voix_inscrits`` and its cast
+    votes ``voix * 100 / ratio_voix_exprimes``. A station's figures are the mean
+    of those estimates over its rows with votes and positive ratios, rounded to
+    whole voters; stations are then summed. Votes are aggregated per station
+    before the per-area sums, so the skewed table is reduced map-side first.
+    """
+    pres = presidential_rows(results.select("id_election", "code_departement", "code_commune", "code_bv", "voix",
+                                            "ratio_voix_inscrits", "ratio_voix_exprimes"))
+    usable = pres.where(F.col("code_departement").isNotNull() & (F.col("voix") > 0)
+                        & (F.col("ratio_voix_inscrits") > 0) & (F.col("ratio_voix_exprimes") > 0))
+    stations = usable.groupBy("code_departement", "annee", "tour", "code_commune", "code_bv").agg(
+        F.round(F.avg(F.col("voix") * 100.0 / F.col("ratio_voix_inscrits"))).cast("bigint").alias("inscrits"),
+        F.round(F.avg(F.col("voix") * 100.0 / F.col("ratio_voix_exprimes"))).cast("bigint").alias("exprimes"))
+    areas = stations.groupBy("code_departement", "annee", "tour").agg(
+        F.count(F.lit(1)).alias("n_bureaux"), F.sum("inscrits").alias("inscrits"), F.sum("exprimes").alias("exprimes"))
+    return areas.select("code_departement", "annee", "tour", "n_bureaux", "inscrits", "exprimes",
+                        F.when(F.col("inscrits") > 0, F.col("exprimes") / F.col("inscrits")).alias("participation"))
+
+
 def validate_election_results(results: DataFrame) -> DataFrame:
     """Every row with the first broken rule in ``reason`` (null when it passes)."""
     def out_of_range(c):
@@ -404,3 +428,15 @@ SELECT ROW_NUMBER() OVER (ORDER BY code_departement ASC NULLS LAST, annee ASC NU
          president_sortant_famille_politique ASC NULLS LAST) AS position, *
 FROM c
 """
+
+TURNOUT_BY_AREA_ROUND_SQL = f"""
+WITH p AS ({PRESIDENTIAL_ROWS_SQL}),
+s AS (SELECT code_departement, annee, tour, code_commune, code_bv,
+             CAST(round(AVG(voix * 100.0 / ratio_voix_inscrits)) AS BIGINT) AS inscrits,
+             CAST(round(AVG(voix * 100.0 / ratio_voix_exprimes)) AS BIGINT) AS exprimes
+      FROM p WHERE code_departement IS NOT NULL AND voix > 0 AND ratio_voix_inscrits > 0 AND ratio_voix_exprimes > 0
+      GROUP BY ALL),
+a AS (SELECT code_departement, annee, tour, COUNT(*) AS n_bureaux, CAST(SUM(inscrits) AS BIGINT) AS inscrits,
+             CAST(SUM(exprimes) AS BIGINT) AS exprimes FROM s GROUP BY ALL)
+SELECT *, CASE WHEN inscrits > 0 THEN exprimes / inscrits END AS participation FROM a
+"""
