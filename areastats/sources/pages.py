@@ -51,8 +51,8 @@ def bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _verdict(status: Column, body: Column):
-    def judge(env: Column) -> Column:
+def _assessment(status: Column, body: Column):
+    def assess(env: Column) -> Column:
         fits = env.isNotNull() & env["_corrupt"].isNull()
         fields_ok = (F.coalesce(_variant_type(env["identifier"]) == "STRING", F.lit(False))
                      & F.coalesce(_variant_type(F.try_variant_get(env["title"], "$.fr", "variant")) == "STRING",
@@ -68,7 +68,7 @@ def _verdict(status: Column, body: Column):
                   .otherwise(F.lit("unparsable")))
         n_obs = F.when(reason.isNull(), F.size(env["observations"])).cast("int")
         return F.struct(reason.alias("reason"), n_obs.alias("n_observations"))
-    return judge
+    return assess
 
 
 def check_fetches(pages: DataFrame) -> DataFrame:
@@ -77,13 +77,13 @@ def check_fetches(pages: DataFrame) -> DataFrame:
     Reasons, first failing: ``http_status`` (null or not 200), ``unparsable``
     (null body or not a JSON object), ``missing_field`` (identifier or title.fr
     absent or not a string, observations absent or not an array). Each body is
-    parsed once; the verdict is produced by a generator, so a later filter on
+    parsed once; the assessment is produced by a generator, so a later filter on
     ``reason`` stays above it instead of re-parsing the body.
     """
     status, body = F.col("http_status"), F.col("body")
     env = F.when(status == 200, F.from_json(body, ENVELOPE_SCHEMA, _JSON_OPTIONS))
-    verdict = F.transform(F.array(env), _verdict(status, body))
-    return pages.select(*[F.col(c) for c in pages.columns], F.inline(verdict))
+    assessment = F.transform(F.array(env), _assessment(status, body))
+    return pages.select(*[F.col(c) for c in pages.columns], F.inline(assessment))
 
 
 def quarantine_api_pages(pages: DataFrame) -> DataFrame:
