@@ -114,7 +114,7 @@ def approx_income_quantiles_by_department(obs: DataFrame, accuracy: int = 10000)
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")))
 
 
-def _fine_and_departement(obs: DataFrame) -> DataFrame:
+def fine_and_departement(obs: DataFrame) -> DataFrame:
     """Population-by-age rows with an integer year, tagged fine (IRIS) or departement."""
     year = F.when(_f("TIME_PERIOD").rlike(r"^[+-]?[0-9]+$"), _f("TIME_PERIOD").try_cast("int"))
     rows = population_totals(obs).select("fields", "value", year.alias("annee"), geo_token(1).alias("_level"),
@@ -130,7 +130,7 @@ def _fine_and_departement(obs: DataFrame) -> DataFrame:
 
 def iris_department_reconciliation(obs: DataFrame) -> DataFrame:
     """Small-area sums against departement figures per departement, year and band."""
-    rows = _fine_and_departement(obs)
+    rows = fine_and_departement(obs)
     agg = rows.groupBy("Code_departement", "annee", "age").agg(
         F.sum(F.when(F.col("fine"), F.col("value"))).alias("iris_sum"),
         F.count_if(F.col("fine")).alias("n_iris"),
