@@ -58,8 +58,8 @@ def read_page_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_grid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded workbook lines, spread for unpivoting (each line fans out to many cells)."""
-    return spread(read_table(spark, folder, SHEET_ROWS))
+    """Decoded workbook lines (the grid operators spread the data lines themselves)."""
+    return read_table(spark, folder, SHEET_ROWS)
 
 
 def scan_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
