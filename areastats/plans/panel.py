@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastats.functions.codes import is_known_area, zero_pad
+from areastats.functions.codes import KNOWN_AREA_CODES, is_known_area, zero_pad
 from areastats.operators.stats import ols_two_regressors
 from areastats.sources.pages import geo_token, has_geo_token
 
@@ -139,3 +139,26 @@ SELECT annee, n_areas, CASE WHEN sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy)
        CASE WHEN sxx > 0 THEN sxy / sxx END AS slope
 FROM a WHERE n_areas >= 3
 """
+
+def _conformance_sql():
+    from areastats.operators.grids import GRID_LINES_SQL
+    from areastats.sources.pages import OBSERVATIONS_SQL, field_sql
+
+    known = ", ".join(f"'{c}'" for c in KNOWN_AREA_CODES)
+    return f"""
+WITH {GRID_LINES_SQL}, {OBSERVATIONS_SQL},
+raw AS (
+  SELECT 'crime' AS source, Code_departement AS raw_code FROM crime_records
+  UNION ALL SELECT 'elections', code_departement FROM election_results
+  UNION ALL SELECT 'unemployment', cells[list_position(header, 'Code')] FROM lines
+            WHERE sheet = 'Département' AND list_position(header, 'Code') IS NOT NULL
+  UNION ALL SELECT dataset, string_split(g, '-')[3] FROM (SELECT dataset, {field_sql("GEO")} AS g FROM obs)
+            WHERE list_contains(string_split(g, '-'), 'DEP')),
+c AS (SELECT source, raw_code, COUNT(*) AS n_rows FROM raw WHERE raw_code IS NOT NULL AND raw_code <> '' GROUP BY ALL)
+SELECT source, raw_code, lpad(raw_code, CAST(greatest(2, length(raw_code)) AS INTEGER), '0') AS normalised, n_rows,
+       lpad(raw_code, CAST(greatest(2, length(raw_code)) AS INTEGER), '0') IN ({known}) AS known
+FROM c
+"""
+
+
+AREA_CODE_CONFORMANCE_SQL = _conformance_sql()
