@@ -162,3 +162,18 @@ FROM c
 
 
 AREA_CODE_CONFORMANCE_SQL = _conformance_sql()
+
+UNEMPLOYMENT_REGRESSION_SQL = f"""
+WITH p AS ({AREA_YEAR_PANEL_SQL}),
+r AS (SELECT taux_chomage_taux_moyen AS y, delinquance_taux_pour_mille AS x1, income_mean AS x2 FROM p
+      WHERE taux_chomage_taux_moyen IS NOT NULL AND delinquance_taux_pour_mille IS NOT NULL AND income_mean IS NOT NULL),
+s AS (SELECT COUNT(*) AS n, AVG(y) AS my, AVG(x1) AS m1, AVG(x2) AS m2, var_pop(x1) AS s11, var_pop(x2) AS s22,
+             covar_pop(x1, x2) AS s12, covar_pop(x1, y) AS s1y, covar_pop(x2, y) AS s2y, var_pop(y) AS syy FROM r),
+b AS (SELECT *, s11 * s22 - s12 * s12 AS det FROM s),
+c AS (SELECT *, (s22 * s1y - s12 * s2y) / det AS b1, (s11 * s2y - s12 * s1y) / det AS b2 FROM b
+      WHERE n >= 4 AND s11 > 0 AND s22 > 0 AND det > 1e-12 * s11 * s22),
+f AS (SELECT *, my - b1 * m1 - b2 * m2 AS b0, CASE WHEN syy > 0 THEN (b1 * s1y + b2 * s2y) / syy END AS r2 FROM c)
+SELECT 'intercept' AS term, b0 AS coefficient, n AS n_rows, r2 FROM f
+UNION ALL SELECT 'crime_rate', b1, n, r2 FROM f
+UNION ALL SELECT 'income', b2, n, r2 FROM f
+"""

@@ -59,3 +59,20 @@ def crime_dictionary_check(records: DataFrame, dictionary: DataFrame) -> DataFra
         fits = fits | ((F.col("type") == t) & F.col("spark_type").isin(sorted(spark_types)))
     return j.select("column", "nom", "type", "description", "spark_type",
                     F.coalesce(fits, F.lit(False)).alias("type_ok")).orderBy("_i")
+
+
+# The same check in SQL (DuckDB), for checking it: column types from the catalog, not the values.
+CRIME_DICTIONARY_CHECK_SQL = """
+WITH cols AS (
+  SELECT column_name AS "column", ordinal_position AS i,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+                        WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' ELSE lower(data_type) END AS spark_type
+  FROM information_schema.columns WHERE table_name = 'crime_records'),
+d AS (SELECT column_key, max({'nom': nom, 'type': type, 'description': description}) AS e
+      FROM crime_dictionary GROUP BY column_key)
+SELECT "column", e.nom AS nom, e.type AS type, e.description AS description, spark_type,
+       COALESCE((e.type = 'string' AND spark_type = 'string')
+                OR (e.type IN ('int', 'year') AND spark_type IN ('int', 'bigint'))
+                OR (e.type = 'float' AND spark_type IN ('double', 'float')), false) AS type_ok
+FROM cols LEFT JOIN d ON cols."column" = d.column_key
+"""
