@@ -226,12 +226,16 @@ def observations_as_columns(obs: DataFrame, dataset: str | None = None) -> DataF
     """One column per field name seen in the observations, absent fields null.
 
     The set of names is found by one distinct job over the map keys (a short
-    list of names, not data); the spread itself is a projection.
+    list of names, not data); the spread itself is a projection. A field named
+    ``url``, ``obs_index``, ``dataset`` or ``value`` becomes ``field_<name>``.
     """
     if dataset is not None:
         obs = obs.where(F.col("dataset") == dataset)
     names = sorted(r[0] for r in obs.select(F.explode(F.map_keys("fields")).alias("k")).distinct().collect())
-    return obs.select("url", "obs_index", "dataset", *[F.col("fields")[n].alias(n) for n in names], "value")
+    # A field named like one of the fixed columns is prefixed rather than shadowing it.
+    fixed = {"url", "obs_index", "dataset", "value"}
+    spread_cols = [F.col("fields")[n].alias(f"field_{n}" if n.lower() in fixed else n) for n in names]
+    return obs.select("url", "obs_index", "dataset", *spread_cols, "value")
 
 
 # --- the same rules in SQL (DuckDB), for checking the jobs ---------------------------

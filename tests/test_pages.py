@@ -69,3 +69,14 @@ def test_observation_columns_and_slice(spark):
     sliced = slice_observations(flat, "demo", "DEP", {"TIME_PERIOD": ["2021"], "STATUS": ["A", "B"]})
     assert [r.obs_index for r in sliced.collect()] == [0]
     assert slice_observations(flat, "demo", "REG", {}).count() == 0
+
+
+def test_observations_as_columns(spark):
+    from areastats.sources.pages import observations_as_columns
+
+    log = page_log(spark, [("u1", "demo", 1, at(1), 200, body([
+        obs({"GEO": "a", "value": "x"}, 1), obs({"AGE": "Y15T24"}, 2, {"GEO": "b"})]))])
+    wide = observations_as_columns(observations(log))
+    assert wide.columns == ["url", "obs_index", "dataset", "AGE", "GEO", "field_value", "value"]
+    rows = sorted((r.obs_index, r.AGE, r.GEO, r.field_value, r.value) for r in wide.collect())
+    assert rows == [(0, None, "a", "x", 1.0), (1, "Y15T24", "b", None, 2.0)]
