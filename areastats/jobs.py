@@ -331,12 +331,23 @@ def candidates_by_area_round_ordered(spark: SparkSession, folder: str) -> DataFr
 # --- cross-dataset ------------------------------------------------------------
 
 def area_year_panel(spark: SparkSession, folder: str) -> DataFrame:
+    # One flat-observation plan feeds both page-derived inputs, so the page log is
+    # parsed and shuffled once and the second use reuses that exchange.
+    obs = _obs(spark, folder)
     return panel_plans.area_year_panel(crime_by_area_year(spark, folder), unemployment_by_area_year(spark, folder),
-                                       population_by_age_band(spark, folder), income_by_area_year(spark, folder))
+                                       obs_plans.population_by_age_band(obs), obs_plans.income_by_area_year(obs))
 
 
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return panel_plans.panel_coverage({name: job(spark, folder) for name, job in SILVER_JOBS.items()})
+    obs = _obs(spark, folder)
+    return panel_plans.panel_coverage({
+        "crime_by_area_year": crime_by_area_year(spark, folder),
+        "unemployment_by_area_year": unemployment_by_area_year(spark, folder),
+        "population_by_age_band": obs_plans.population_by_age_band(obs),
+        "income_by_area_year": obs_plans.income_by_area_year(obs),
+        "candidates_by_area_round": candidates_by_area_round(spark, folder),
+        "activity_by_status_age": obs_plans.activity_by_status_age(obs, read_table(spark, folder, STATUS_LOOKUP)),
+    })
 
 
 def area_code_conformance(spark: SparkSession, folder: str) -> DataFrame:
