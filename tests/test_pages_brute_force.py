@@ -97,3 +97,21 @@ def test_page_revisions_match_plain_python(spark, which):
     log = spark.read.parquet(os.path.join(sf001, "api_pages.parquet"))
     got = {(r.url, r.obs_index, r.old_value, r.new_value) for r in page_revision_changes(log).collect()}
     assert got == expected
+
+
+def test_slice_matches_plain_python(spark, sf001):
+    from areastats import jobs
+
+    rows = pq.read_table(os.path.join(sf001, "api_pages.parquet")).to_pylist()
+    wanted = {"SEX": {"_T"}, "EDUC": {"_T"}, "EMPSTA_ENQ": {"1", "31", "33", "35", "36"}}
+    expected = set()
+    for url, (_, r, doc) in _current(rows).items():
+        if r["dataset"] != "activity_status":
+            continue
+        for i, o in enumerate(doc["observations"]):
+            fields, value = _flat(o)
+            geo = (fields.get("GEO") or "").split("-") if fields.get("GEO") is not None else []
+            if len(geo) > 1 and geo[1] == "DEP" and all(fields.get(k) in v for k, v in wanted.items()):
+                expected.add((url, i, value))
+    got = {(r.url, r.obs_index, r.value) for r in jobs.slice_observations(spark, sf001).collect()}
+    assert got == expected
