@@ -33,27 +33,33 @@ def _obs(spark: SparkSession, folder: str) -> DataFrame:
 # --- the six silver jobs ---------------------------------------------------
 
 def crime_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver crime table: counts summed and rates averaged per departement and year."""
     return crime_plans.crime_by_area_year(read_table(spark, folder, CRIME_RECORDS))
 
 
 def unemployment_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver unemployment table: annual mean of the quarterly rates in every workbook grid."""
     return unemployment_plans.unemployment_by_area_year(read_grid_rows(spark, folder))
 
 
 def population_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver age table: three age-band counts per departement and census year."""
     return obs_plans.population_by_age_band(_obs(spark, folder))
 
 
 def income_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver income table: the median standard of living of each departement observation."""
     return obs_plans.income_by_area_year(_obs(spark, folder))
 
 
 def candidates_by_area_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver candidates table: distinct presidential candidates per area, year - 1 and round, with family."""
     return election_plans.candidates_by_area_round(read_table(spark, folder, ELECTION_RESULTS),
                                                    read_table(spark, folder, PARTY_LOOKUP))
 
 
 def activity_by_status_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver activity table: population by employment status in three age bands, year - 1, with label."""
     return obs_plans.activity_by_status_age(_obs(spark, folder), read_table(spark, folder, STATUS_LOOKUP))
 
 
@@ -68,6 +74,7 @@ SILVER_JOBS = {
 
 
 def silver_root(spark: SparkSession) -> str:
+    """The folder holding the silver tables under the session's shared folder."""
     from areastats.session import shared_root
 
     return f"{shared_root(spark)}/silver"
@@ -95,26 +102,32 @@ def build_silver_layer(spark: SparkSession, folder: str, root: str | None = None
 # --- API pages ---------------------------------------------------------------
 
 def latest_api_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The current (latest valid) fetch of every API page, without its body."""
     return pages.latest_api_pages(read_page_log(spark, folder))
 
 
 def quarantine_api_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fetch that failed or cannot be parsed, with the reason."""
     return pages.quarantine_api_pages(read_page_log(spark, folder))
 
 
 def flatten_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per observation of the current pages: merged fields and numeric value."""
     return _obs(spark, folder)
 
 
 def observation_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field name used per dataset, with how many observations carry it."""
     return pages.observation_columns(_obs(spark, folder))
 
 
 def observation_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset, counts of absent, null, textual and unparsable values and of overrides."""
     return pages.observation_quality_report(pages.current_pages(read_page_log(spark, folder)))
 
 
 def observations_as_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat observations with one column per field name seen."""
     return pages.observations_as_columns(_obs(spark, folder))
 
 
@@ -124,40 +137,49 @@ ACTIVITY_SLICE = {"SEX": ["_T"], "EDUC": ["_T"], "EMPSTA_ENQ": ["1", "31", "33",
 
 
 def slice_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity-status observations the source API slice requests (departement level)."""
     return pages.slice_observations(_obs(spark, folder), "activity_status", "DEP", ACTIVITY_SLICE)
 
 
 def page_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations whose value changed between a page's first and latest valid fetch."""
     from areastats.sources.revisions import page_revision_changes as changes
 
     return changes(read_page_log(spark, folder))
 
 
 def pivot_age_bands_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Five age-band counts per geography and year, at every geographic level."""
     return obs_plans.pivot_age_bands_all_levels(_obs(spark, folder))
 
 
 def age_band_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each age band's share of the population aged 15 and over per departement and year."""
     return obs_plans.age_band_shares(_obs(spark, folder))
 
 
 def employment_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of people in employment per departement, year - 1 and age band."""
     return obs_plans.employment_rate_by_area(_obs(spark, folder))
 
 
 def iris_department_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Small-area population sums against departement figures per band and year."""
     return obs_plans.iris_department_reconciliation(_obs(spark, folder))
 
 
 def income_interdecile_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Ninth over first decile of standard of living per geography and period."""
     return obs_plans.income_interdecile_ratio(_obs(spark, folder))
 
 
 def approx_income_quantiles_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of small-area median incomes."""
     return obs_plans.approx_income_quantiles_by_department(_obs(spark, folder))
 
 
 def approx_distinct_geo_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct geographies per dataset and level."""
     obs = _obs(spark, folder).where(F.col("fields")["GEO"].isNotNull())
     return obs.groupBy("dataset", pages.geo_token(1).alias("level")).agg(
         F.approx_count_distinct(F.col("fields")["GEO"], 0.01).cast("double").alias("n_geo_approx"),
@@ -165,20 +187,24 @@ def approx_distinct_geo_by_dataset(spark: SparkSession, folder: str) -> DataFram
 
 
 def income_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Departements ranked by income within each year, relative to the year's median."""
     from areastats.plans.income import income_rank_by_year as rank
 
     return rank(income_by_area_year(spark, folder))
 
 
 def income_by_area_year_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """The income table in departement-code order with an explicit position."""
     return sort_by_code(income_by_area_year(spark, folder), "Code_departement", ["annee", "revenu_moyen"])
 
 
 def activity_long_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity table with one row per age band."""
     return obs_plans.activity_long_by_band(activity_by_status_age(spark, folder))
 
 
 def rake_iris_to_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Small-area age counts fitted to the departement figures by proportional fitting."""
     from areastats.plans.income import rake_iris_to_department as rake
 
     return rake(_obs(spark, folder))
@@ -187,26 +213,32 @@ def rake_iris_to_department(spark: SparkSession, folder: str) -> DataFrame:
 # --- workbook grids -----------------------------------------------------------
 
 def sheet_data_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data cell of every workbook grid with its column name."""
     return grids.sheet_data_cells(read_grid_rows(spark, folder))
 
 
 def quarterly_rates_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per workbook, area and quarter with the parsed rate."""
     return grids.quarterly_rates_long(read_grid_rows(spark, folder))
 
 
 def latest_unemployment_by_area_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate of the most recent workbook release per area and quarter."""
     return unemployment_plans.latest_unemployment_by_area_quarter(read_grid_rows(spark, folder))
 
 
 def unemployment_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """First and latest release rate per area and quarter, and the revision between them."""
     return unemployment_plans.unemployment_revisions(read_grid_rows(spark, folder))
 
 
 def unemployment_rolling_four_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing four-quarter mean rate per area from the latest releases."""
     return unemployment_plans.unemployment_rolling_four_quarters(latest_unemployment_by_area_quarter(spark, folder))
 
 
 def unemployment_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear trend of each departement's annual rate and next year's forecast."""
     return unemployment_plans.unemployment_trend_forecast(unemployment_by_area_year(spark, folder))
 
 
@@ -217,34 +249,42 @@ def _crime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crime_rollup_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Crime counts per year by departement, region and nation (grouping sets)."""
     return crime_plans.crime_rollup_by_region(_crime(spark, folder))
 
 
 def crime_by_indicator_year(spark: SparkSession, folder: str) -> DataFrame:
+    """National crime counts and rate per indicator, counting unit and year."""
     return crime_plans.crime_by_indicator_year(_crime(spark, folder))
 
 
 def crime_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each departement-year's crime total and rate against its previous year."""
     return crime_plans.crime_year_over_year(crime_by_area_year(spark, folder))
 
 
 def crime_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Departement-years more than two standard deviations from the departement's mean rate."""
     return crime_plans.crime_rate_outliers(crime_by_area_year(spark, folder))
 
 
 def top_areas_by_crime_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten departements with the highest mean crime rate per year."""
     return crime_plans.top_areas_by_crime_rate(crime_by_area_year(spark, folder))
 
 
 def crime_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of crime rates per year."""
     return crime_plans.crime_rate_percentiles(_crime(spark, folder))
 
 
 def validate_crime_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Crime records that break a basic rule, with the first rule broken."""
     return crime_plans.crime_quarantine(_crime(spark, folder))
 
 
 def crime_dictionary_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crime column's dictionary entry and whether its stored type fits."""
     return metadata.crime_dictionary_check(_crime(spark, folder), read_table(spark, folder, CRIME_DICTIONARY))
 
 
@@ -259,70 +299,87 @@ def _parties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_party_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate-to-family lookup keyed by folded name, the last entry winning."""
     return election_plans.party_lookup_table(_parties(spark, folder))
 
 
 def fold_candidate_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct candidate spelling with its folded form and row count."""
     return election_plans.fold_candidate_names(_results(spark, folder))
 
 
 def presidential_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Presidential result rows with election year - 1 and round."""
     return election_plans.presidential_rows(_results(spark, folder))
 
 
 def election_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Result rows that occur more than once, with their number of copies."""
     return election_plans.election_duplicate_rows(_results(spark, folder))
 
 
 def vote_totals_by_candidate(spark: SparkSession, folder: str) -> DataFrame:
+    """National votes per election and candidate or list, with departements reached."""
     return election_plans.vote_totals_by_candidate(_results(spark, folder))
 
 
 def vote_share_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Each family's share of presidential votes per area, year - 1 and round."""
     return election_plans.vote_share_by_family(_results(spark, folder), _parties(spark, folder))
 
 
 def winner_by_area_round(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading presidential candidate per area and round, with the margin."""
     return election_plans.winner_by_area_round(_results(spark, folder))
 
 
 def commune_vote_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Votes, polling stations and rows per commune and election."""
     return election_plans.commune_vote_totals(_results(spark, folder))
 
 
 def polling_station_share_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Polling stations whose vote shares do not add up to 100, or have gaps."""
     return election_plans.polling_station_share_check(_results(spark, folder))
 
 
 def candidate_family_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per presidential election, spellings and rows that found a family."""
     return election_plans.candidate_family_coverage(_results(spark, folder), _parties(spark, folder))
 
 
 def vote_share_change_between_elections(spark: SparkSession, folder: str) -> DataFrame:
+    """Family vote-share change between consecutive presidential elections."""
     return election_plans.vote_share_change_between_elections(vote_share_by_family(spark, folder))
 
 
 def turnout_by_area_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered voters, cast votes and turnout per area and presidential round."""
     return election_plans.turnout_by_area_round(_results(spark, folder))
 
 
 def validate_election_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Result rows that break a basic rule, with the first rule broken."""
     return election_plans.election_quarantine(_results(spark, folder))
 
 
 def approx_bureaux_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct polling stations per election and departement."""
     return election_plans.approx_bureaux_per_area(_results(spark, folder))
 
 
 def approx_top_communes_by_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Communes holding at least one percent of an election's votes."""
     return election_plans.approx_top_communes_by_votes(_results(spark, folder))
 
 
 def candidate_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate spellings grouped by chains of one-edit differences."""
     return election_plans.candidate_name_clusters(_results(spark, folder))
 
 
 def candidates_by_area_round_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidates table sorted by area, year, round and name with a position."""
     return sort_by_keys(candidates_by_area_round(spark, folder),
                         ["code_departement", "annee", "president_sortant_tour", "president_sortant_candidat",
                          "president_sortant_famille_politique"])
@@ -331,14 +388,15 @@ def candidates_by_area_round_ordered(spark: SparkSession, folder: str) -> DataFr
 # --- cross-dataset ------------------------------------------------------------
 
 def area_year_panel(spark: SparkSession, folder: str) -> DataFrame:
-    # One flat-observation plan feeds both page-derived inputs, so the page log is
-    # parsed and shuffled once and the second use reuses that exchange.
+    """Crime, unemployment, age bands and income side by side per departement and year."""
+    # Both page-derived inputs come from one flat-observation plan of the page log.
     obs = _obs(spark, folder)
     return panel_plans.area_year_panel(crime_by_area_year(spark, folder), unemployment_by_area_year(spark, folder),
                                        obs_plans.population_by_age_band(obs), obs_plans.income_by_area_year(obs))
 
 
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Years covered by each silver table per departement."""
     obs = _obs(spark, folder)
     return panel_plans.panel_coverage({
         "crime_by_area_year": crime_by_area_year(spark, folder),
@@ -351,6 +409,7 @@ def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_code_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw area code per source with its normalised form and validity."""
     rows = read_grid_rows(spark, folder).where(F.col("sheet") == "Département")
     layout = grids.grid_layout(rows).select("file", "sheet", "header", "last_idx",
                                             (F.array_position("header", "Code") - 1).cast("int").alias("code_pos"))
@@ -360,11 +419,13 @@ def area_code_conformance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crime_vs_unemployment_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, correlation and slope of crime rate on unemployment rate."""
     return panel_plans.crime_vs_unemployment_correlation(crime_by_area_year(spark, folder),
                                                          unemployment_by_area_year(spark, folder))
 
 
 def unemployment_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """One linear model of unemployment on crime rate and income."""
     return panel_plans.unemployment_regression(area_year_panel(spark, folder))
 
 
@@ -382,18 +443,21 @@ def _stream_run(spark: SparkSession, folder: str, name: str, start) -> str:
 
 
 def stream_crime_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver crime table kept up to date from crime records read as a stream."""
     from areastats.streaming import jobs as sj
 
     return sj.crime_table(spark, _stream_run(spark, folder, "crime", sj.stream_crime_aggregate)).read()
 
 
 def stream_election_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Election result rows streamed into a clean table without exact repeats."""
     from areastats.streaming import jobs as sj
 
     return sj.read_election_clean(spark, _stream_run(spark, folder, "elections", sj.stream_election_dedup))
 
 
 def stream_fetch_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches and body characters per hour, dataset and status, as a stream."""
     from areastats.streaming import jobs as sj
 
     out = _stream_run(spark, folder, "hourly", sj.stream_fetch_counts_hourly)
@@ -401,6 +465,7 @@ def stream_fetch_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sliding_observation_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid pages and observations per dataset in sliding six-hour windows."""
     from areastats.streaming import jobs as sj
 
     out = _stream_run(spark, folder, "sliding", sj.stream_sliding_observation_volume)
@@ -408,6 +473,7 @@ def stream_sliding_observation_volume(spark: SparkSession, folder: str) -> DataF
 
 
 def stream_fetch_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl sessions per dataset, split by gaps of more than thirty minutes."""
     from areastats.streaming import jobs as sj
 
     out = _stream_run(spark, folder, "sessions", sj.stream_fetch_sessions)
@@ -415,6 +481,7 @@ def stream_fetch_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fetch_retry_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from each failed fetch to the next valid fetch of its url within a day."""
     from areastats.streaming import jobs as sj
 
     out = _stream_run(spark, folder, "retry", sj.stream_fetch_retry_latency)
@@ -422,6 +489,7 @@ def stream_fetch_retry_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_api_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current pages and their flat observations kept up to date from the fetch stream."""
     from areastats.streaming import jobs as sj
 
     out = _stream_run(spark, folder, "pages", sj.stream_api_page_ingest)
@@ -429,6 +497,7 @@ def stream_api_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sheet_release_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest rate per area and quarter kept up to date as workbook lines arrive."""
     from areastats.streaming import jobs as sj
 
     out = _stream_run(spark, folder, "sheets", sj.stream_sheet_release_ingest)
@@ -448,12 +517,14 @@ def fetch_source_manifest(spark: SparkSession, folder: str) -> DataFrame:
 # --- models ------------------------------------------------------------------------
 
 def predict_candidate_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted political family of candidates missing from the lookup."""
     from areastats.plans.models import predict_candidate_family as predict
 
     return predict(_results(spark, folder), _parties(spark, folder))
 
 
 def area_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means groups of departements with similar profiles."""
     from areastats.plans.models import area_profile_clusters as clusters
 
     return clusters(area_year_panel(spark, folder))
