@@ -8,30 +8,32 @@ from pyspark.sql import functions as F
 from areastats.session import shared_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint_every: int = 4,
-                         max_iterations: int = 100) -> DataFrame:
-    """Label every vertex ``id`` with the smallest id of its component.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex ``id`` with the smallest id of its component as ``component``.
 
-    Min-label propagation: each round a vertex takes the smallest label among
-    itself and its neighbours; it stops when no label changes. Every round is
-    one join and one aggregation; lineage is cut with ``checkpoint`` every
-    ``checkpoint_every`` rounds. Fails rather than returning partial labels
-    if ``max_iterations`` rounds do not converge.
+    Alternates two steps on the edges until they point straight at the smallest
+    vertex of each component: every vertex hands its larger neighbours, then its
+    smaller ones, over to the smallest vertex it knows. The number of rounds
+    grows with the logarithm of the graph, not with its longest path. Each round
+    is written to the checkpoint folder, so lost executors cost one round.
     """
     shared_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("component")).distinct()
-    for i in range(max_iterations):
-        offered = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        new = offered.unionByName(labels).groupBy("id").agg(F.min("component").alias("component"))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.cache()
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+    links = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    links = links.where("high != low").distinct().checkpoint()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        least = both.groupBy(F.col("high").alias("vertex")).agg(F.least(F.min("low"), F.first("high")).alias("least"))
+        larger = links.join(least, links["low"] == least["vertex"]).select("high", F.col("least").alias("low"))
+        larger = larger.where("high != low").distinct()
+
+        lowest = larger.groupBy(F.col("high").alias("vertex")).agg(F.min("low").alias("least"))
+        handed = larger.join(lowest, larger["high"] == lowest["vertex"]).select(F.col("low").alias("high"), F.col("least").alias("low"))
+        links = handed.unionByName(lowest.select(F.col("vertex").alias("high"), F.col("least").alias("low")))
+        links = links.where("high != low").distinct().checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return vertices.select("id").distinct().join(links.withColumnRenamed("high", "id"), "id", "left").select(
+        "id", F.coalesce("low", "id").alias("component"))
