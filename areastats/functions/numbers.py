@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # A decimal number written out in full: optional sign, digits, optional
 # fraction, optional exponent, and nothing else (no spaces, commas, NaN).
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _c(col):

@@ -6,9 +6,7 @@ after it and before the last ``footer_rows`` lines. Grid facts (header, last
 line, positions of the wanted columns) are computed once per grid by an
 aggregation with map-side combining, then joined back to the data lines; the
 per-grid table is small, so adaptive execution broadcasts it from its runtime
-size and the data lines are never shuffled by key. Only the data lines, which
-fan out into one row per cell, are spread over the cores when the scan has too
-few partitions.
+size and the data lines are never shuffled by key.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from pyspark.sql import functions as F
 
 from areastats.functions.codes import zero_pad
 from areastats.functions.numbers import to_number
-from areastats.sources.tables import spread
 
 HEADER_ROW = 3
 FOOTER_ROWS = 4
@@ -58,7 +55,7 @@ def data_lines(rows: DataFrame, layout: DataFrame, header_row: int = HEADER_ROW,
 
 def sheet_data_cells(rows: DataFrame) -> DataFrame:
     """Every data cell with its column name: one row per data line and header position."""
-    lines = data_lines(spread(rows), grid_layout(rows))
+    lines = data_lines(rows, grid_layout(rows))
     return lines.select(
         "file", "sheet", "row_idx",
         F.posexplode("header").alias("position", "column"), "cells",
@@ -95,7 +92,7 @@ def quarterly_rates_long(rows: DataFrame, sheet: str = "Département", releases:
     if releases:
         layout = with_release(layout)
         extra = ["release_year", "release_quarter", "release"]
-    lines = data_lines(spread(sheet_rows), layout)
+    lines = data_lines(sheet_rows, layout)
     code = F.get(F.col("cells"), F.col("code_pos"))
     values = F.transform("quarters", lambda q: F.struct(
         q["period"].alias("period"), q["annee"].alias("annee"), q["quarter"].alias("quarter"),

@@ -12,8 +12,8 @@ def pivot_unique(df: DataFrame, index: list[str], column: str, value: str,
 
     ``categories`` maps a category value to its output column. One row per
     ``index`` key present in ``df`` (whatever its category, so a key holding
-    only other categories still gets a row with nulls). The guard sits in the
-    final projection, so it fires whenever the pivoted values are produced.
+    only other categories still gets a row with nulls). The guard is a filter, so it
+    also fires when only keys are read or rows counted.
     """
     aggs = []
     for cat, out in categories.items():
@@ -21,13 +21,13 @@ def pivot_unique(df: DataFrame, index: list[str], column: str, value: str,
         aggs.append(F.count_if(hit).alias(f"_n_{out}"))
         aggs.append(F.max(F.when(hit, F.col(value))).alias(f"_v_{out}"))
     grouped = df.groupBy(*index).agg(*aggs)
-    cols = [F.col(c) for c in index]
+    key = F.to_json(F.struct(*[F.col(c) for c in index]))
+    single = F.lit(True)
     for cat, out in categories.items():
-        message = F.concat(F.lit(f"areastats: duplicate {what} {cat} for key "),
-                           F.to_json(F.struct(*[F.col(c) for c in index])))
-        cols.append(F.when(F.col(f"_n_{out}") > 1, F.raise_error(message))
-                    .otherwise(F.col(f"_v_{out}")).cast(df.schema[value].dataType).alias(out))
-    return grouped.select(*cols)
+        message = F.concat(F.lit(f"areastats: duplicate {what} {cat} for key "), key)
+        single = F.when(F.col(f"_n_{out}") > 1, F.raise_error(message).cast("boolean")).otherwise(single)
+    kind = df.schema[value].dataType
+    return grouped.where(single).select(*index, *[F.col(f"_v_{out}").cast(kind).alias(out) for out in categories.values()])
 
 
 def unpivot(df: DataFrame, ids: list[str], columns: dict[str, str], var_name: str, value_name: str) -> DataFrame:

@@ -23,14 +23,14 @@ PRESIDENTIAL_ID = r"([0-9]{4})_pres_t([12])"
 def presidential_rows(results: DataFrame) -> DataFrame:
     """Presidential rows with ``annee`` (election year - 1) and ``tour`` ('t1'/'t2').
 
-    Fails on a presidential id without a four-digit year.
+    Fails on a presidential id without a four-digit year, whichever columns are read.
     """
     ide = F.col("id_election")
     kept = filter_matches(results, "id_election", ["pres_t1", "pres_t2"])
     matched = ide.rlike(PRESIDENTIAL_ID)
     message = F.concat(F.lit("areastats: presidential election id without a year: "), ide)
-    year = F.when(~matched, F.raise_error(message).cast("int")).otherwise(
-        F.regexp_extract(ide, PRESIDENTIAL_ID, 1).cast("int") - 1)
+    kept = kept.where(F.when(matched, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    year = F.regexp_extract(ide, PRESIDENTIAL_ID, 1).cast("int") - 1
     tour = F.concat(F.lit("t"), F.regexp_extract(ide, PRESIDENTIAL_ID, 2))
     return kept.select(*[F.col(c) for c in results.columns], year.alias("annee"), tour.alias("tour"))
 
@@ -255,7 +255,7 @@ def approx_top_communes_by_votes(results: DataFrame, share: float = 0.01) -> Dat
         "id_election", "code_commune", F.col("v").cast("double").alias("voix_approx"))
 
 
-def candidate_name_clusters(results: DataFrame, checkpoint_every: int = 4, max_iterations: int = 100) -> DataFrame:
+def candidate_name_clusters(results: DataFrame) -> DataFrame:
     """Connected components of folded names linked by Levenshtein distance <= 1.
 
     Links are found without comparing all pairs:
@@ -266,8 +266,7 @@ def candidate_name_clusters(results: DataFrame, checkpoint_every: int = 4, max_i
     * a name equal to another name with one character deleted is one
       insertion away; those pairs come from an equi-join of deletions on names.
 
-    Components are then found by iterative min-label propagation, one
-    join and aggregation per round, lineage cut by ``checkpoint``.
+    Chains of links may be of any length.
     """
     from areastats.operators.graph import connected_components
 
@@ -283,7 +282,7 @@ def candidate_name_clusters(results: DataFrame, checkpoint_every: int = 4, max_i
     inserted = dels.join(names.select(F.col("folded").alias("deleted")), "deleted").select(
         F.col("folded").alias("src"), F.col("deleted").alias("dst")).where(F.col("src") != F.col("dst"))
     edges = subst.unionByName(inserted)
-    comps = connected_components(names.select(F.col("folded").alias("id")), edges, checkpoint_every, max_iterations)
+    comps = connected_components(names.select(F.col("folded").alias("id")), edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(F.col("id").alias("folded"), F.col("component").alias("cluster"),
                                                   "cluster_size")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areastats.functions.numbers import to_number
+from areastats.functions.numbers import is_decimal_text, to_number
 
 VALUE_PATH = "$.measures.OBS_VALUE_NIVEAU.value"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -53,14 +53,18 @@ def bind(value: Column, body) -> Column:
 
 def _assessment(status: Column, body: Column):
     def assess(env: Column) -> Column:
-        fits = env.isNotNull() & env["_corrupt"].isNull()
+        # As the only element of an array, a body can have nothing after its closing brace.
+        listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+        alone = (F.try_variant_get(listed, "$[0]", "variant").isNotNull()
+                 & F.try_variant_get(listed, "$[1]", "variant").isNull())
+        fits = env.isNotNull() & env["_corrupt"].isNull() & F.coalesce(alone, F.lit(False))
         fields_ok = (F.coalesce(_variant_type(env["identifier"]) == "STRING", F.lit(False))
                      & F.coalesce(_variant_type(F.try_variant_get(env["title"], "$.fr", "variant")) == "STRING",
                                   F.lit(False))
                      & env["observations"].isNotNull())
         # A body that failed the envelope is still a JSON object when observations
         # is merely not an array; that is a missing field, anything else is unparsable.
-        is_object = body.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(body).isNotNull()
+        is_object = body.rlike(r"^[ \t\r\n]*\{") & alone
         reason = (F.when(status.isNull() | (status != 200), F.lit("http_status"))
                   .when(body.isNull(), F.lit("unparsable"))
                   .when(fits, F.when(~fields_ok, F.lit("missing_field")))
@@ -187,8 +191,7 @@ def observation_quality_report(current: DataFrame) -> DataFrame:
     raw = F.col("raw_value")
     t = value_type(raw)
     is_text = F.coalesce(t == "STRING", F.lit(False))
-    unparsed = is_text & ~F.coalesce(F.try_variant_get(raw, "$", "string").rlike(
-        r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), F.lit(False))
+    unparsed = is_text & ~F.coalesce(is_decimal_text(F.try_variant_get(raw, "$", "string")), F.lit(False))
     override = F.exists(F.map_keys(F.coalesce("attrs", F.create_map().cast("map<string,string>"))),
                         lambda k: F.coalesce(F.map_contains_key("dims", k), F.lit(False)))
     return parts.groupBy("dataset").agg(

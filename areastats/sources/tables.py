@@ -39,26 +39,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than cores over all cores.
-
-    A CPU-heavy table stored as few row groups (the API page log with its
-    large JSON bodies, workbook lines that fan out into cells) would otherwise
-    be processed by one task. Tables already split into
-    at least as many partitions as there are cores are left alone, so on a
-    cluster reading many files this adds nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df._jdf.rdd().getNumPartitions() < cores else df
-
-
 def read_page_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The API page log, spread for parsing."""
-    return spread(read_table(spark, folder, API_PAGES))
+    """The API page log."""
+    return read_table(spark, folder, API_PAGES)
 
 
 def read_grid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded workbook lines (the grid operators spread the data lines themselves)."""
+    """Decoded workbook lines."""
     return read_table(spark, folder, SHEET_ROWS)
 
 
