@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document holds as well, found by recompression.
 
-Recompression renames a text in rounds: first runs of one symbol, then pairs of
-neighbours, become symbols of their own. A symbol's name is a hash of what it
+Recompression renames a text in rounds: first runs of one word, then, again and
+again, pairs of neighbours become symbols of their own. A symbol's name is a hash of what it
 stands for, so all tasks name equal runs and pairs alike without exchanging a
 dictionary, and equal passages get equal symbols inside, whatever stands around
 them. Every window of words is filed under the largest symbol that lies inside
@@ -24,7 +24,7 @@ from areastats.session import shared_root
 
 #: Words in the shortest passage that counts as repeated.
 WINDOW = 13
-#: Rounds of renaming; symbols of later ones seldom fit into a window.
+#: Rounds of renaming pairs; symbols of later ones seldom fit into a window.
 ROUNDS = 3
 _FAR = 1 << 40
 
@@ -48,16 +48,15 @@ def recompress(names: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray
     low = np.arange(len(names))
     high, size = low + 1, np.ones(len(names), np.int64)
     yield names, size, low, high
-    for turn in range(1, ROUNDS + 1):
-        # Runs: a symbol and its equal neighbours become one; what differs on either side decides where it ends.
-        begins = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (text[1:] != text[:-1])))
-        count = np.diff(np.append(begins, len(names)))
-        ends = begins + count - 1
-        runs, of = names[begins], text[begins]
-        low, high = _neighbours(low[ends], of, -_FAR, -1), _neighbours(high[begins], of, _FAR, 1)
-        runs = np.where(count > 1, mix(runs + count.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), runs)
-        names, size, text = runs, np.add.reduceat(size, begins), of
 
+    # Runs: a word and its equal neighbours become one symbol; what differs on either side decides where it ends.
+    begins = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (text[1:] != text[:-1])))
+    size = np.diff(np.append(begins, len(names)))
+    ends, runs, text = begins + size - 1, names[begins], text[begins]
+    low, high = _neighbours(low[ends], text, -_FAR, -1), _neighbours(high[begins], text, _FAR, 1)
+    names = np.where(size > 1, mix(runs + size.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), runs)
+
+    for turn in range(1, ROUNDS + 1):
         # Pairs: names fall into left and right ones; a left one followed by a right one becomes one with it.
         right = (mix(names + np.uint64(turn)) & np.uint64(1)).astype(bool)
         pair = np.zeros(len(names), bool)
@@ -127,9 +126,10 @@ def _members(values: np.ndarray, owners: np.ndarray, lists: pa.Array) -> np.ndar
 
 
 def _windows(documents: DataFrame) -> DataFrame:
-    """The windows of each document whose symbol is in its list ``shared``."""
+    """The windows of each document that may be in another, by its list ``shared`` of symbols that others have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            batch = batch.filter(batch.column("shared").is_valid())
             words = split_words(batch.column("text"))
             names, at, symbols = window_symbols(words)
             owners = words.text_of_word()[at]
@@ -180,10 +180,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     shared_root(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     met = F.count("*").over(Window.partitionBy("symbol"))
-    shared = _symbols(documents).withColumn("met", met).where("met > 1").groupBy("doc_id").agg(F.collect_list("symbol").alias("shared"))
+    shared = _symbols(documents).withColumn("met", met).where("met > 1").select("doc_id", "symbol")
+    # Single values take less room in a shuffle than lists of one, so they are gathered after it.
+    shared = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("symbol").alias("shared"))
     first = F.min("doc_id").over(Window.partitionBy("window"))
-    repeated = _windows(documents.join(shared, "doc_id")).withColumn("first", first).where("first < doc_id")
-    repeated = repeated.groupBy("doc_id").agg(F.collect_list("window").alias("repeated"))
+    # Both joins keep all documents, so the texts are shuffled once for the two.
+    repeated = _windows(documents.join(shared, "doc_id", "left")).withColumn("first", first).where("first < doc_id").select("doc_id", "window")
+    repeated = repeated.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("window").alias("repeated"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
