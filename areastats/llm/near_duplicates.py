@@ -29,13 +29,21 @@ SHINGLE_WORDS = 5
 #: Similarity of linked documents in percent.
 PERCENT = 80
 #: Shingles are counted in this many classes of their hash; bounds the counts that reach the driver and executors.
+#: Any order finds the same pairs, so the bound only decides how many documents meet in vain.
 COUNT_BITS = 20
+#: Documents that meet none are told apart by this many bits of a hash of their doc_id before their sets are built.
+SIEVE_BITS = 22
 #: Rounds in which a document is compared with one other of those it meets.
 ROUNDS = 4
 #: Parts of the hash range whose shares of a set's shingles are compared before the shingles themselves.
 SPREAD = 16
 
 
+def _release(spark: SparkSession) -> None:
+    """Free the shuffle files of finished steps, which Spark keeps until its driver next collects garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def shingle_sets(texts: pa.Array) -> tuple[list[np.ndarray], Words]:
     """The distinct shingles of each text, sorted; a shorter text is one shingle, an empty text has none."""
     words = split_words(texts, lower=True)
@@ -52,7 +60,7 @@ def shingle_sets(texts: pa.Array) -> tuple[list[np.ndarray], Words]:
 
 
 def _shingle_counts(documents: DataFrame) -> np.ndarray:
-    """In how many documents the shingles of each class occur, as a power of two."""
+    """In how many documents the shingles of each class occur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**COUNT_BITS, np.int64)
         for batch in slices(batches):
@@ -62,8 +70,8 @@ def _shingle_counts(documents: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["slot", "n"])
 
     table = map_batches(documents.select("text"), run, "slot long, n long").groupBy("slot").agg(
-        F.log2(F.sum("n")).cast("tinyint").alias("n")).toArrow()
-    counts = np.zeros(2**COUNT_BITS, np.uint8)
+        F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(2**COUNT_BITS, np.int64)
     counts[table["slot"].to_numpy()] = table["n"].to_numpy()
     return counts
 
@@ -89,10 +97,21 @@ def _profiles(documents: DataFrame, counts: np.ndarray) -> DataFrame:
     return map_batches(documents, run, "doc_id long, n_shingles long, digest binary, prefix array<long>")
 
 
-def _shingles(documents: DataFrame) -> DataFrame:
-    """All shingles of each document, and how many fall in each part of the hash range."""
+def _shingles(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All shingles of the ``wanted`` documents, and how many fall in each part of the hash range.
+
+    A sieve of fixed size leaves out other documents where their texts are read,
+    so no text is shuffled. The few that pass it by chance do no harm.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(2**SIEVE_BITS))
+    passed = np.zeros(2**SIEVE_BITS, bool)
+    passed[wanted.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(passed))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve = np.unpackbits(shared.value).astype(bool)
         for batch in slices(batches):
+            batch = batch.filter(pa.array(sieve[batch.column("slot").to_numpy()]))
             sets, _ = shingle_sets(batch.column("text"))
             ends = np.arange(1, SPREAD, dtype=np.uint64) << np.uint64(60)
             spread = [np.diff(np.concatenate([[0], np.searchsorted(s, ends), [len(s)]])).tolist() for s in sets]
@@ -100,7 +119,8 @@ def _shingles(documents: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                  pa.array(spread, pa.list_(pa.int32()))], ["doc_id", "shingles", "spread"])
 
-    return map_batches(documents, run, "doc_id long, shingles array<long>, spread array<int>")
+    return map_batches(documents.select("doc_id", "text", slot.alias("slot")), run,
+                       "doc_id long, shingles array<long>, spread array<int>")
 
 
 def _enough(shared: Column, a: Column, b: Column) -> Column:
@@ -154,6 +174,7 @@ def _groups(meetings: DataFrame, sets: DataFrame) -> DataFrame:
                 break
             continue
         labels = _merge(labels, links)
+        _release(sets.sparkSession)
     return labels
 
 
@@ -185,7 +206,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     same = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     firsts = profiles.dropDuplicates(["doc_id"]).join(same.select(F.col("first").alias("doc_id")), "doc_id")
     meetings = _meetings(firsts).checkpoint()
-    sets = _shingles(documents.join(meetings.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])).checkpoint()
+    _release(documents.sparkSession)
+    sets = _shingles(documents, meetings.select("doc_id").distinct()).checkpoint()
     labels = _groups(meetings, sets)
     groups = same.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "digest", "n_shingles", F.coalesce("label", "first").alias("component_id"))
