@@ -31,12 +31,12 @@ PERCENT = 80
 #: Shingles are counted in this many classes of their hash; bounds the counts that reach the driver and executors.
 #: Any order finds the same pairs, so the bound only decides how many documents meet in vain.
 COUNT_BITS = 20
-#: Documents that meet none are told apart by this many bits of a hash of their doc_id before their sets are built.
-SIEVE_BITS = 22
+#: Documents whose sets need no comparison are told apart by this many bits of a hash of their doc_id.
+SIEVE_BITS = 24
 #: Rounds in which a document is compared with one other of those it meets.
 ROUNDS = 4
-#: Parts of the hash range whose shares of a set's shingles are compared before the shingles themselves.
-SPREAD = 16
+#: Shingles fall in this many parts; of each part, a profile tells whether the set has an odd number.
+PARTS = 1024
 
 
 def _release(spark: SparkSession) -> None:
@@ -77,28 +77,34 @@ def _shingle_counts(documents: DataFrame) -> np.ndarray:
 
 
 def _profiles(documents: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Each document's set size, a digest of its set, and the rarest shingles any similar document shares one of."""
+    """Each document's set size, a digest of its set, and the rarest shingles any similar document shares one of.
+
+    ``odd`` has a bit for each part of the hash range: whether the set has an odd
+    number of shingles there. Every part in which two sets differ holds a shingle
+    that only one of them has.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets, _ = shingle_sets(batch.column("text"))
-            prefixes, digests = [], []
+            prefixes, digests, odd = [], [], []
             for own in sets:
                 order = np.argsort(shared.value[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], kind="stable")
                 prefixes.append(own[order[:len(own) - -(-len(own) * PERCENT // 100) + 1]].view(np.int64) if len(own) else own.view(np.int64))
                 digests.append(mix(own).sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mix(~own), initial=0).tobytes())
+                odd.append(np.packbits(np.bincount((own % np.uint64(PARTS)).astype(np.int64), minlength=PARTS) & 1).view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, prefixes)]), pa.int32()),
                                              pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), lists],
-                ["doc_id", "n_shingles", "digest", "prefix"])
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(odd, pa.list_(pa.int64())), lists], ["doc_id", "n_shingles", "digest", "odd", "prefix"])
 
-    return map_batches(documents, run, "doc_id long, n_shingles long, digest binary, prefix array<long>")
+    return map_batches(documents, run, "doc_id long, n_shingles long, digest binary, odd array<long>, prefix array<long>")
 
 
 def _shingles(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All shingles of the ``wanted`` documents, and how many fall in each part of the hash range.
+    """All shingles of the ``wanted`` documents.
 
     A sieve of fixed size leaves out other documents where their texts are read,
     so no text is shuffled. The few that pass it by chance do no harm.
@@ -113,14 +119,11 @@ def _shingles(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in slices(batches):
             batch = batch.filter(pa.array(sieve[batch.column("slot").to_numpy()]))
             sets, _ = shingle_sets(batch.column("text"))
-            ends = np.arange(1, SPREAD, dtype=np.uint64) << np.uint64(60)
-            spread = [np.diff(np.concatenate([[0], np.searchsorted(s, ends), [len(s)]])).tolist() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                 pa.array(spread, pa.list_(pa.int32()))], ["doc_id", "shingles", "spread"])
+                [batch.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     return map_batches(documents.select("doc_id", "text", slot.alias("slot")), run,
-                       "doc_id long, shingles array<long>, spread array<int>")
+                       "doc_id long, shingles array<long>")
 
 
 def _enough(shared: Column, a: Column, b: Column) -> Column:
@@ -128,14 +131,22 @@ def _enough(shared: Column, a: Column, b: Column) -> Column:
     return shared * 100 >= (a + b - shared) * PERCENT
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the distinct ``pairs`` (src, dst) whose sets are similar, each tested once."""
-    of = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"), F.col("spread").alias(f"{end}_spread"))
-    both = pairs.distinct().join(of("dst"), "dst").join(of("src"), "src")
-    most = F.aggregate(F.zip_with("src_spread", "dst_spread", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
-    sizes = F.size("src_set"), F.size("dst_set")
-    return both.where(_enough(most, *sizes)).where(
-        _enough(F.size(F.array_intersect("src_set", "dst_set")), *sizes)).select("src", "dst")
+def _plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` (src, dst) without those whose profiles show too many shingles that only one of them has."""
+    of = lambda end: profiles.select(
+        F.col("doc_id").alias(end), F.col("n_shingles").alias(f"{end}_size"), F.col("odd").alias(f"{end}_odd"))
+    differing = F.aggregate(F.zip_with("src_odd", "dst_odd", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    sizes = F.col("src_size"), F.col("dst_size")
+    return pairs.distinct().join(of("src"), "src").join(of("dst"), "dst").where(
+        _enough((sizes[0] + sizes[1] - differing) / 2, *sizes)).select("src", "dst")
+
+
+def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` (src, dst) whose sets are similar; only their documents' sets are built."""
+    sets = _shingles(documents, pairs.select(F.explode(F.array("src", "dst")).alias("doc_id"))).checkpoint()
+    of = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
+    return pairs.join(of("dst"), "dst").join(of("src"), "src").where(
+        _enough(F.size(F.array_intersect("src_set", "dst_set")), F.size("src_set"), F.size("dst_set"))).select("src", "dst")
 
 
 def _meetings(profiles: DataFrame) -> DataFrame:
@@ -154,7 +165,7 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("component", "label").alias("label")).checkpoint()
 
 
-def _groups(meetings: DataFrame, sets: DataFrame) -> DataFrame:
+def _groups(meetings: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
     """The smallest doc_id of the group of every document that meets another, as ``label``."""
     labels = meetings.select("doc_id", F.col("doc_id").alias("label")).distinct().checkpoint()
     for turn in range(ROUNDS + 1):
@@ -168,13 +179,13 @@ def _groups(meetings: DataFrame, sets: DataFrame) -> DataFrame:
             pairs = rows.where(near).select(F.least("doc_id", "leader.doc_id").alias("src"), F.greatest("doc_id", "leader.doc_id").alias("dst"))
         else:
             pairs = _all_pairs(rows.drop("leader"))
-        links = _linked(pairs, sets).checkpoint()
-        if links.isEmpty():
+        pairs = _plausible(pairs, profiles).checkpoint()
+        if pairs.isEmpty():
             if turn < ROUNDS and open_.isEmpty():
                 break
             continue
-        labels = _merge(labels, links)
-        _release(sets.sparkSession)
+        labels = _merge(labels, _linked(pairs, documents).checkpoint())
+        _release(documents.sparkSession)
     return labels
 
 
@@ -204,11 +215,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     profiles = _profiles(documents, _shingle_counts(documents)).checkpoint()
     same = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
-    firsts = profiles.dropDuplicates(["doc_id"]).join(same.select(F.col("first").alias("doc_id")), "doc_id")
-    meetings = _meetings(firsts).checkpoint()
+    firsts = profiles.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    meetings = _meetings(firsts.dropDuplicates(["doc_id"])).checkpoint()
     _release(documents.sparkSession)
-    sets = _shingles(documents, meetings.select("doc_id").distinct()).checkpoint()
-    labels = _groups(meetings, sets)
+    labels = _groups(meetings, profiles.select("doc_id", "n_shingles", "odd").dropDuplicates(["doc_id"]), documents)
     groups = same.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "digest", "n_shingles", F.coalesce("label", "first").alias("component_id"))
     return profiles.select("doc_id", "n_shingles", "digest").join(groups, ["digest", "n_shingles"], "left").select(
