@@ -34,7 +34,7 @@ COUNT_BITS = 20
 #: Documents whose sets need no comparison are told apart by this many bits of a hash of their doc_id.
 SIEVE_BITS = 24
 #: Rounds in which a document is compared with one other of those it meets.
-ROUNDS = 4
+ROUNDS = 2
 #: Shingles fall in this many parts; of each part, a profile tells whether the set has an odd number.
 PARTS = 1024
 
@@ -131,14 +131,18 @@ def _enough(shared: Column, a: Column, b: Column) -> Column:
     return shared * 100 >= (a + b - shared) * PERCENT
 
 
+def _may_link(a: str, b: str) -> Column:
+    """Whether the profiles of two rows (``n_shingles`` and ``odd``) leave room for enough common shingles."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    differing = F.aggregate(F.zip_with(f"{a}.odd", f"{b}.odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return _enough((sizes[0] + sizes[1] - differing) / 2, *sizes)
+
+
 def _plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The distinct ``pairs`` (src, dst) without those whose profiles show too many shingles that only one of them has."""
-    of = lambda end: profiles.select(
-        F.col("doc_id").alias(end), F.col("n_shingles").alias(f"{end}_size"), F.col("odd").alias(f"{end}_odd"))
-    differing = F.aggregate(F.zip_with("src_odd", "dst_odd", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-    sizes = F.col("src_size"), F.col("dst_size")
-    return pairs.distinct().join(of("src"), "src").join(of("dst"), "dst").where(
-        _enough((sizes[0] + sizes[1] - differing) / 2, *sizes)).select("src", "dst")
+    """The distinct ``pairs`` (src, dst) whose profiles leave room for enough common shingles."""
+    a, b = profiles.alias("a"), profiles.alias("b")
+    return pairs.distinct().join(a, F.col("src") == F.col("a.doc_id")).join(b, F.col("dst") == F.col("b.doc_id")).where(
+        _may_link("a", "b")).select("src", "dst")
 
 
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -165,6 +169,16 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("component", "label").alias("label")).checkpoint()
 
 
+def _leader(turn: int) -> Column:
+    """The document of a shingle that the others are compared with in this round.
+
+    The fewer rarer shingles a document has, the less it was edited and the more
+    of its copies are similar to it; every other round takes any document.
+    """
+    chance = F.xxhash64("doc_id", F.lit(turn))
+    return F.min_by(F.struct("doc_id", "label", "size"), chance if turn % 2 else F.struct("place", chance))
+
+
 def _groups(meetings: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
     """The smallest doc_id of the group of every document that meets another, as ``label``."""
     labels = meetings.select("doc_id", F.col("doc_id").alias("label")).distinct().checkpoint()
@@ -172,14 +186,15 @@ def _groups(meetings: DataFrame, profiles: DataFrame, documents: DataFrame) -> D
         rows = meetings.join(labels, "doc_id")
         open_ = rows.groupBy("shingle").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min_by(F.struct("doc_id", "label", "size"), F.xxhash64("doc_id", F.lit(turn))).alias("leader")).where("low < high")
+            _leader(turn).alias("leader")).where("low < high")
         rows = rows.join(open_.select("shingle", "leader"), "shingle")
         if turn < ROUNDS:
             near = (F.col("label") != F.col("leader.label")) & _enough(F.least("size", "leader.size"), F.col("size"), F.col("leader.size"))
-            pairs = rows.where(near).select(F.least("doc_id", "leader.doc_id").alias("src"), F.greatest("doc_id", "leader.doc_id").alias("dst"))
+            pairs = _plausible(rows.where(near).select(
+                F.least("doc_id", "leader.doc_id").alias("src"), F.greatest("doc_id", "leader.doc_id").alias("dst")), profiles)
         else:
-            pairs = _all_pairs(rows.drop("leader"))
-        pairs = _plausible(pairs, profiles).checkpoint()
+            pairs = _remaining_pairs(rows.drop("leader"), profiles)
+        pairs = pairs.checkpoint()
         if pairs.isEmpty():
             if turn < ROUNDS and open_.isEmpty():
                 break
@@ -189,17 +204,23 @@ def _groups(meetings: DataFrame, profiles: DataFrame, documents: DataFrame) -> D
     return labels
 
 
-def _all_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of documents of different groups that meet, once each: at the first shingle both have."""
-    earlier = F.collect_list("shingle").over(Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("earlier", earlier)
-    a, b = rows.alias("a"), rows.alias("b")
-    size_a, size_b = F.col("a.size"), F.col("b.size")
-    # Nothing before this shingle is shared, so only it and what follows it in both can be.
+def _remaining_pairs(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pairs of documents of different groups that share a prefix shingle and may be similar, once each.
+
+    Most documents of a frequent shingle are in one group by now. Only those
+    outside the largest group of a shingle look for partners there.
+    """
+    largest = rows.groupBy("shingle", "label").count().groupBy("shingle").agg(
+        F.max_by("label", F.struct("count", "label")).alias("largest"))
+    rows = rows.drop("size").join(largest, "shingle").join(profiles, "doc_id")
+    a, b = rows.where("label != largest").alias("a"), rows.alias("b")
+    size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
+    # At the first shingle that both have, only it and what follows it in both can be shared.
     most = F.least(size_a - F.col("a.place"), size_b - F.col("b.place"))
-    met = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") < F.col("b.label")) & _enough(most, size_a, size_b)
-           & ~F.arrays_overlap("a.earlier", "b.earlier"))
-    return a.join(b, met).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
+    met = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
+           & _enough(most, size_a, size_b) & _may_link("a", "b"))
+    ends = F.col("a.doc_id"), F.col("b.doc_id")
+    return a.join(b, met).select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
