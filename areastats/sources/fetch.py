@@ -32,11 +32,20 @@ def _target(dest_dir: str, url: str, fmt: str | None, run_id: str) -> str:
     return f"{dest_dir.rstrip('/')}/{digest}/{run_id}{suffix}"
 
 
+def arrow_location(path: str) -> str:
+    """A path as Spark writes it, in the form that Arrow's file systems take: plain if local, ``s3`` for ``s3a``."""
+    scheme, colon, rest = path.partition(":")
+    if colon and scheme == "file":
+        return "/" + rest.lstrip("/")
+    return f"s3:{rest}" if colon and scheme in ("s3a", "s3n") else path
+
+
 def fetch_one(url: str, dest: str, timeout: float) -> tuple[int | None, int | None, str | None]:
     """Download ``url`` to ``dest``; return (status, bytes written, error)."""
     import pyarrow.fs as pafs
 
-    fs, path = pafs.FileSystem.from_uri(dest) if "://" in dest else (pafs.LocalFileSystem(), dest)
+    place = arrow_location(dest)
+    fs, path = pafs.FileSystem.from_uri(place) if "://" in place else (pafs.LocalFileSystem(), place)
     tmp = f"{path}.{uuid.uuid4().hex}.part"
     try:
         fs.create_dir(os.path.dirname(path), recursive=True)

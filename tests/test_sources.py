@@ -5,12 +5,18 @@ import tempfile
 import pandas as pd
 import pytest
 
-from areastats.sources.fetch import fetch_urls
+from areastats.sources.fetch import arrow_location, fetch_urls
 from areastats.sources.metadata import attach_metadata, crime_dictionary_check
 from areastats.sources.sheets import cell_text, decode_workbooks
 
 
-def test_fetch_file_urls(spark):
+def test_landing_folders_are_named_as_spark_names_them():
+    given = ["/a/b", "file:/a/b", "file:///a/b", "s3a://bucket/b", "hdfs://host/b"]
+    assert [arrow_location(path) for path in given] == ["/a/b", "/a/b", "/a/b", "s3://bucket/b", "hdfs://host/b"]
+
+
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_fetch_file_urls(spark, scheme):
     src = tempfile.mkdtemp(prefix="areastats-src-")
     with open(os.path.join(src, "a.parquet"), "wb") as f:
         f.write(b"x" * 3000)
@@ -19,10 +25,10 @@ def test_fetch_file_urls(spark):
         ("a", f"file://{src}/a.parquet", "parquet"), ("a", f"file://{src}/a.parquet", "parquet"),
         ("gone", f"file://{src}/missing.parquet", "parquet"), ("host", "https://unreachable.invalid/x", "json"),
     ], "name string, url string, format string")
-    rows = {r.name: r for r in fetch_urls(manifest, dest, timeout=5).collect()}
+    rows = {r.name: r for r in fetch_urls(manifest, scheme + dest, timeout=5).collect()}
     assert len(rows) == 3
     assert (rows["a"].status, rows["a"].n_bytes, rows["a"].error) == (200, 3000, None)
-    with open(rows["a"].path, "rb") as f:
+    with open(arrow_location(rows["a"].path), "rb") as f:
         assert f.read() == b"x" * 3000
     assert rows["gone"].path is None and "No such file" in rows["gone"].error
     assert rows["host"].status is None and rows["host"].error
