@@ -14,7 +14,7 @@ def page_revision_changes(pages: DataFrame) -> DataFrame:
     order = F.struct("fetched_at", "body")
     keep = F.struct("dataset", "fetched_at", "body")
     ends = valid.groupBy("url").agg(F.min_by(keep, order).alias("first"), F.max_by(keep, order).alias("latest"),
-                                    F.countDistinct("fetched_at").alias("_times")).where(F.col("_times") >= 2)
+                                    F.min("fetched_at").alias("_from"), F.max("fetched_at").alias("_to")).where("_from < _to")
     first = flatten_observations(ends.select("url", "first.dataset", "first.body")).select(
         "url", "obs_index", F.col("value").alias("old_value"))
     latest = flatten_observations(ends.select("url", "latest.dataset", "latest.body")).select(
