@@ -14,6 +14,10 @@ from areastats.llm.words import map_batches, mix, slices, word_runs
 
 #: Features are told apart by this many bits of their hash.
 SLOT_BITS = 20
+#: Bytes of text whose features are made at a time, and characters whose n-grams are, also within one text.
+#: Each character takes part in several n-grams of 8 bytes and more.
+SLICE_BYTES = 500_000
+BLOCK = 250_000
 
 
 @dataclass
@@ -36,28 +40,38 @@ class Rows:
         return Rows(np.concatenate([np.zeros(0, self.slots.dtype), *parts]), np.cumsum([0, *map(len, parts)]))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def distinct_rows(slots: np.ndarray, owners: np.ndarray, n: int) -> Rows:
     """Rows of the distinct slots of each owner."""
-    both = np.sort((owners.astype(np.int64) << 32) | slots.astype(np.int64))
-    both = both[np.append(True, both[1:] != both[:-1])] if len(both) else both
-    return Rows((both & 0xFFFFFFFF).astype(np.int64), np.searchsorted(both, np.arange(n + 1) << 32))
+    return _rows(_distinct((owners.astype(np.int64) << 32) | slots.astype(np.int64)), n)
+
+
+def _rows(both: np.ndarray, n: int) -> Rows:
+    return Rows(both & 0xFFFFFFFF, np.searchsorted(both, np.arange(n + 1) << 32))
 
 
 def character_ngrams(texts: pa.Array, sizes: tuple[int, ...], lower: bool, kept: np.ndarray | None = None) -> Rows:
     """Hashed n-grams of characters of each text, white space as it is; only ``kept`` slots (a mask) if given."""
     found = [f" {t.lower() if lower else t} ".encode("utf-32-le", "surrogatepass") if t else b"" for t in texts.to_pylist()]
     first = np.cumsum([0, *(len(f) // 4 for f in found)])
-    names = np.frombuffer(b"".join(found), np.uint32).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    slots, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for n in sizes:
-        grams, at = word_runs(names, first, n)
-        grams = (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        if kept is not None:
-            known = np.flatnonzero(kept[grams])
-            grams, at = grams[known], at[known]
-        slots.append(grams)
-        owners.append(np.searchsorted(first, at, "right") - 1)
-    return distinct_rows(np.concatenate(slots), np.concatenate(owners), len(found))
+    letters = np.frombuffer(b"".join(found), np.uint32)
+    parts = [np.zeros(0, np.int64)]
+    for begin in range(0, len(letters), BLOCK):
+        # Blocks overlap, so that each n-gram lies whole in one; those in two are made distinct below.
+        names = letters[begin:begin + BLOCK + max(sizes) - 1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        borders = np.clip(first - begin, 0, len(names))
+        for n in sizes:
+            grams, at = word_runs(names, borders, n)
+            slots = (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            if kept is not None:
+                known = np.flatnonzero(kept[slots])
+                slots, at = slots[known], at[known]
+            parts.append(_distinct(((np.searchsorted(first, at + begin, "right") - 1) << 32) | slots))
+    return _rows(_distinct(np.concatenate(parts)), len(found))
 
 
 def hashed_words(words: list[str]) -> np.ndarray:
@@ -110,7 +124,7 @@ def strongest(texts: DataFrame, make: Callable[[pa.RecordBatch], Rows], label: s
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ones, zeros = np.zeros(2**SLOT_BITS, np.int64), np.zeros(2**SLOT_BITS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             rows = make(batch)
             positive = batch.column(label).to_numpy(zero_copy_only=False)[rows.owners] == 1
             ones += np.bincount(rows.slots[positive], minlength=len(ones))
@@ -137,7 +151,7 @@ def sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
 def collect_rows(texts: DataFrame, make: Callable[[pa.RecordBatch], Rows], columns: list[str]) -> tuple[Rows, dict[str, np.ndarray]]:
     """Features of a bounded frame on the driver, with its other ``columns``; ``make`` runs on the executors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             rows = make(batch)
             packed = [rows.slots[a:b].astype("<i4").tobytes() for a, b in zip(rows.first, rows.first[1:])]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(packed, pa.binary())],

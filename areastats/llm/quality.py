@@ -133,7 +133,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     documents = documents.drop("quality_score", "keep")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=linear.SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.score(batch), pa.float64())],
                                              [*batch.schema.names, "quality_score"])
 

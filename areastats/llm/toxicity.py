@@ -63,7 +63,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=linear.SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(shared.value.score(batch.column("text")), pa.float64())],
                 ["doc_id", "score"])

@@ -4,10 +4,11 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from areastats.llm import decontamination, near_duplicates, quality, repeats, secret_scan, toxicity
+from areastats.llm import decontamination, linear, near_duplicates, quality, repeats, secret_scan, toxicity
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -101,6 +102,15 @@ def test_secrets_match_a_plain_search_and_are_scanned_once(spark, tmp_path):
     assert {r.doc_id: r.t for r in red.collect()}[5] == "[SECRET],[SECRET]"
 
 
+def test_ngrams_do_not_depend_on_the_block_size(monkeypatch):
+    texts = pa.array(["one two three", None, "", "é", "a longer text " * 9, "one two three"])
+    whole = linear.character_ngrams(texts, (1, 3, 6), True)
+    for block in (1, 4, 7, 50):
+        monkeypatch.setattr(linear, "BLOCK", block)
+        cut = linear.character_ngrams(texts, (1, 3, 6), True)
+        assert cut.slots.tolist() == whole.slots.tolist() and cut.first.tolist() == whole.first.tolist()
+
+
 def test_classifiers_tell_held_out_documents_apart(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     good = quality.document_quality(spark, sf001).join(labels, "doc_id").agg(
