@@ -3,7 +3,7 @@
 Every function reads the raw tables it needs from ``folder`` (one Parquet
 dataset per table, see ``areastats.sources.tables``) and returns the job's
 result as a lazy DataFrame; nothing is collected. Jobs that persist their
-result (silver tables, quality tables, streams) write under the session's
+result (silver tables, streams) write under the session's
 shared folder (``areastats.session.shared_root``).
 """
 

@@ -50,7 +50,9 @@ def crime_dictionary_check(records: DataFrame, dictionary: DataFrame) -> DataFra
     spark = records.sparkSession
     schema_rows = [(f.name, f.dataType.simpleString(), i) for i, f in enumerate(records.schema.fields)]
     cols = spark.createDataFrame(schema_rows, "column string, spark_type string, _i int")
-    entries = (dictionary.groupBy("column_key")
+    # Only entries of these columns are left, one for each at most, so they can be broadcast.
+    documented = dictionary.join(F.broadcast(cols.select(F.col("column").alias("column_key"))), "column_key", "left_semi")
+    entries = (documented.groupBy("column_key")
                .agg(F.max(F.struct("nom", "type", "description")).alias("e"))
                .select("column_key", "e.*"))
     j = cols.join(F.broadcast(entries), cols["column"] == entries["column_key"], "left")
