@@ -179,27 +179,45 @@ def blocks(nodes: list[Node]) -> list[str]:
     return found
 
 
+def _runs(parts: list[Node | str]) -> list[list[Node | str]]:
+    """Blocks one by one, and what stands between them (bare text and inline elements) together."""
+    runs, inline = [], False
+    for part in parts:
+        block = not isinstance(part, str) and part.tag in BLOCKS
+        if inline and not block:
+            runs[-1].append(part)
+        else:
+            runs.append([part])
+        inline = not block
+    return runs
+
+
+def _belongs(run: list[Node | str]) -> bool:
+    """Whether a run beside the best container is text of its own: a heading, or less than a fourth of it in links."""
+    elements = [c for c in run if not isinstance(c, str) and not c.furniture]
+    if any(re.fullmatch("h[1-6]", c.tag) for c in elements):
+        return True
+    chars = sum(c.chars for c in elements) + sum(len(c.strip()) for c in run if isinstance(c, str))
+    return sum(c.linked for c in elements) < chars / 4
+
+
 def main_text(page: str) -> str:
-    """Text of the best container and of its siblings that score alike, joined by single spaces."""
+    """Text of the best container and of all that stands around it, furniture and lists of links left out, joined by single spaces."""
     top = parse(page)
     order = score(top)
     best = max(order, key=lambda n: n.points)
     if best.points <= 0:
         return " ".join(blocks([top])) if top.linked < top.chars else ""
-    # The heading and short paragraphs around the best part belong to the same article.
     holder = best
     while holder is not None and holder.tag not in WHOLE:
         holder = holder.parent
     if holder is not None:
         best = holder
-    kept = [best]
-    if best.parent is not None and best.tag != "body":
-        least = max(10, best.points / 5)
-        kept = [c for c in best.parent.parts if not isinstance(c, str)
-                and (c is best or not c.furniture and (
-                    c.points >= least or re.fullmatch("h[1-6]", c.tag)
-                    or c.tag == "p" and c.chars and c.linked < c.chars / 4))]
-    return " ".join(blocks(kept))
+    # An article may be spread over containers of any depth, so each level up to the body is looked at.
+    while best.parent is not None and best.tag != "body":
+        best.parent.parts = [c for run in _runs(best.parent.parts) if best in run or _belongs(run) for c in run]
+        best = best.parent
+    return " ".join(blocks([best]))
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", text: str = "text") -> DataFrame:

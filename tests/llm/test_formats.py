@@ -19,6 +19,15 @@ def test_main_text_leaves_out_page_furniture():
     assert [main_text.main_text(p) for p in ("", "just text", "<p>a", "a < b", "<nav>x</nav>")] == ["", "just text", "a", "a < b", ""]
 
 
+def test_main_text_keeps_all_parts_around_the_best_container():
+    long, short = "word " * 70, "plain words " * 25
+    page = f"""<body><ul><li><a href=x>Home</a> <li><a href=y>About us</a></ul><div><div class=post><h2>Head</h2>bare <b>bold</b> text, <a href=z>link</a>
+    <div>{f"<p>{long}</p>" * 5}</div><div><p>{short}</p><p>{short}</p></div><ul><li>item</ul><table><tr><td>cell</table>
+    <blockquote>quote</blockquote><pre>code</pre>end</div><p><a href=x>More</a></p></div><section><div>last part</div></section></body>"""
+    assert main_text.main_text(page) == " ".join(
+        f"Head bare bold text, link {long * 5} {short * 2} item cell quote code end last part".split())
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<p>a</p>", None), (2, "<p>a</p>", None)], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text) for r in main_text.extract_main_text(pages).collect()) == [(1, ""), (2, "a"), (2, "a")]
