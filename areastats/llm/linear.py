@@ -74,6 +74,31 @@ def character_ngrams(texts: pa.Array, sizes: tuple[int, ...], lower: bool, kept:
     return _rows(_distinct(np.concatenate(parts)), len(found))
 
 
+def ngram_table(texts: pa.Array, sizes: tuple[int, ...], lower: bool, slots: np.ndarray) -> np.ndarray:
+    """Which of the ``slots`` are among the hashed n-grams of each text, as ``character_ngrams`` makes them."""
+    found = [f" {t.lower() if lower else t} ".encode("utf-32-le", "surrogatepass") if t else b"" for t in texts.to_pylist()]
+    first = np.cumsum([0, *(len(f) // 4 for f in found)])
+    letters = np.frombuffer(b"".join(found), np.uint32)
+    # The last column takes all other n-grams.
+    column = np.full(2**SLOT_BITS, len(slots), np.int32)
+    column[slots] = np.arange(len(slots))
+    table = np.zeros((len(found), len(slots) + 1), bool)
+    begins = np.arange(len(found)) * table.shape[1]
+    for begin in range(0, len(letters), BLOCK):
+        names = letters[begin:begin + BLOCK + max(sizes) - 1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        borders = np.clip(first - begin, 0, len(names))
+        row = np.repeat(begins, np.diff(borders))
+        for n in sizes:
+            grams, at = word_runs(names, borders, n)
+            table.reshape(-1)[row[at] + column[(grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]] = True
+    return table[:, :-1]
+
+
+def table_rows(table: np.ndarray) -> Rows:
+    """The columns that are set in each row of a table."""
+    return Rows(np.nonzero(table)[1], np.cumsum([0, *np.count_nonzero(table, axis=1)]))
+
+
 def hashed_words(words: list[str]) -> np.ndarray:
     """Slots of feature names."""
     return np.array([int(mix(np.frombuffer(w.encode().ljust(8 * (len(w.encode()) // 8 + 1), b"\0"), "<u8")).sum()

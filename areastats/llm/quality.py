@@ -1,9 +1,10 @@
 """Text quality by co-training: a classifier of the text and one of the page's metadata teach each other.
 
-Both views start from the same labelled documents. In each round, either view
-labels the unlabelled documents it is sure of for the other to learn from. The
-views' scores are then calibrated and combined on labelled documents that took
-no part in training.
+Both views start from the same labelled documents. In each round, all documents
+without a label are scored, and either view learns from those that the other is
+sure of: they add to the counts of good and bad documents that have a feature.
+The views' scores are then calibrated and combined on labelled documents that
+took no part in training.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,101 +28,205 @@ METADATA = ("lang", "source", "n_chars")
 DOUBT = 0.03
 #: Features for the share of distinct words in a text, in eighths; 9 stands for texts of few words.
 _VARIETY = linear.hashed_words([f"varied={n}" for n in range(10)])
+#: Documents whose features are laid out as a table at a time.
+_TABLE_ROWS = 1_000
 
 
-def text_view(batch: pa.RecordBatch, kept: np.ndarray | None = None) -> Rows:
+def _varied(texts: list[str | None]) -> np.ndarray:
+    words = [(t or "").split() for t in texts]
+    return _VARIETY[[(8 * len(set(w)) // len(w) if len(w) >= 16 else 9) for w in words]]
+
+
+def text_view(batch: pa.RecordBatch) -> Rows:
     """Hashed character n-grams of the text, capitals as they are, and how varied its words are."""
-    grams = linear.character_ngrams(batch.column("text"), SIZES, False, kept)
-    words = [(t or "").split() for t in batch.column("text").to_pylist()]
-    varied = _VARIETY[[(8 * len(set(w)) // len(w) if len(w) >= 16 else 9) for w in words]]
-    there = np.arange(len(words)) if kept is None else np.flatnonzero(kept[varied])
-    return linear.distinct_rows(np.append(grams.slots, varied[there]), np.append(grams.owners, there), len(words))
+    grams = linear.character_ngrams(batch.column("text"), SIZES, False)
+    varied = _varied(batch.column("text").to_pylist())
+    return linear.distinct_rows(np.append(grams.slots, varied), np.append(grams.owners, np.arange(len(varied))), len(varied))
+
+
+def text_table(texts: pa.Array, slots: np.ndarray) -> np.ndarray:
+    """Which of the ``slots`` each text has, one row for each text."""
+    table = linear.ngram_table(texts, SIZES, False, slots)
+    varied = _varied(texts.to_pylist())
+    table |= varied[:, None] == slots
+    return table
 
 
-def metadata_view(batch: pa.RecordBatch) -> Rows:
-    """Language, source and size of each document, and size within the language."""
+def metadata_view(batch: pa.RecordBatch) -> np.ndarray:
+    """Slots of each document's language, source, size, and size within the language, a column and a range of slots for each."""
     rows = [(f"lang={lang}", f"source={source}", f"size={(size or 0).bit_length()}", f"size={lang}/{(size or 0).bit_length()}")
             for lang, source, size in zip(*(batch.column(c).to_pylist() for c in METADATA))]
     names = sorted({w for row in rows for w in row})
     slot = dict(zip(names, linear.hashed_words(names)))
-    slots = np.array([slot[w] for row in rows for w in row], np.int64)
-    return linear.distinct_rows(slots, np.repeat(np.arange(len(rows)), 4), len(rows))
+    slots = np.array([slot[w] for row in rows for w in row], np.int64).reshape(len(rows), 4)
+    return slots + (np.arange(4) << linear.SLOT_BITS)
+
+
+def _ratios(ones: np.ndarray, zeros: np.ndarray, of_one: int, of_zero: int) -> np.ndarray:
+    """Naive Bayes log-count ratios of features, 0 for those never seen."""
+    share = (of_one + 1) / (of_one + of_zero + 2)
+    return np.log((ones + 2 * share) / (zeros + 2 * (1 - share))) - np.log(share / (1 - share))
 
 
 @dataclass
-class View:
-    """A linear classifier and the line that turns its sums into calibrated log odds."""
+class TextView:
+    """Weights of the text's features, and what to add to their sum for calibrated log odds."""
 
+    slots: np.ndarray
     weights: np.ndarray
-    intercept: float
-    slope: float = 1.0
-    shift: float = 0.0
+    shift: float
+
+    def odds(self, table: np.ndarray) -> np.ndarray:
+        return table.astype(np.float32) @ self.weights.astype(np.float32) + self.shift
 
-    def odds(self, rows: Rows) -> np.ndarray:
-        return self.slope * (rows.sums(self.weights) + self.intercept) + self.shift
 
+@dataclass
+class MetadataView:
+    """Log-count ratios of the metadata's slots, in ascending order, and how much each column of them counts."""
+
+    slots: np.ndarray
+    ratios: np.ndarray
+    shares: np.ndarray
+
+    def columns(self, slots: np.ndarray) -> np.ndarray:
+        if not len(self.slots):
+            return np.zeros(slots.shape)
+        at = np.minimum(np.searchsorted(self.slots, slots), len(self.slots) - 1)
+        return np.where(self.slots[at] == slots, self.ratios[at], 0.0)
 
-def _learn(rows: Rows, labels: np.ndarray, held: np.ndarray, held_labels: np.ndarray, values: np.ndarray | None = None) -> View:
-    """Fit a view on the rows with a label, and calibrate it on the held-out rows."""
-    known = np.flatnonzero(labels >= 0)
-    weights, intercept = linear.fit(rows.take(known), labels[known], 2**linear.SLOT_BITS, steps=60, values=values)
-    view = View(weights, intercept)
-    view.slope, view.shift = linear.calibrate(view.odds(rows.take(held)), held_labels)
-    return view
+    def odds(self, slots: np.ndarray) -> np.ndarray:
+        return self.columns(slots) @ self.shares[:-1] + self.shares[-1]
 
 
 @dataclass
 class QualityModel:
     """Both views and how much each counts in the combined score."""
 
-    text: View
-    metadata: View
+    text: TextView
+    metadata: MetadataView
     shares: np.ndarray
 
     def score(self, batch: pa.RecordBatch) -> np.ndarray:
-        text = self.text.odds(text_view(batch, self.text.weights != 0))
+        texts = batch.column("text")
+        text = [self.text.odds(text_table(texts.slice(i, _TABLE_ROWS), self.text.slots)) for i in range(0, len(texts), _TABLE_ROWS)]
+        text = np.concatenate([np.zeros(0), *text])
         return linear.logistic(np.column_stack([text, self.metadata.odds(metadata_view(batch)), np.ones(len(batch))]) @ self.shares)
 
 
+def _features(documents: DataFrame, chosen: np.ndarray, columns: list[str]) -> DataFrame:
+    """``columns`` of the documents with their ``bits``, one for each chosen slot of the text, and metadata ``slots``."""
+    shared = documents.sparkSession.sparkContext.broadcast(chosen)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for large in slices(batches, most=linear.SLICE_BYTES):
+            for i in range(0, len(large), _TABLE_ROWS):
+                batch = large.slice(i, _TABLE_ROWS)
+                bits = np.packbits(text_table(batch.column("text"), shared.value), axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in columns), pa.array([b.tobytes() for b in bits], pa.binary()),
+                     pa.array([s.tobytes() for s in metadata_view(batch)], pa.binary())], [*columns, "bits", "slots"])
+
+    return map_batches(documents.select(*columns, "text", *METADATA), run,
+                       documents.select(*columns).schema.add("bits", "binary").add("slots", "binary"))
+
+
+def _unpack(bits: pa.Array, slots: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Table of the text's features and metadata slots, as ``_features`` packed them."""
+    packed = np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(len(bits), (n + 7) // 8)
+    return np.unpackbits(packed, axis=1, count=n), np.frombuffer(b"".join(slots.to_pylist()), np.int64).reshape(len(slots), 4)
+
+
+class _Counts:
+    """Good and bad documents that have each feature of the text, all of them last, and each slot of the metadata."""
+
+    def __init__(self, n: int):
+        self.text = np.zeros((2, n + 1), np.int64)
+        self.metadata = np.zeros((2, 4 << linear.SLOT_BITS), np.int64)
+
+    def add(self, table: np.ndarray, slots: np.ndarray, for_text: np.ndarray, for_metadata: np.ndarray) -> None:
+        """Count documents under the labels that each view is to learn; -1 stands for none."""
+        for label in (0, 1):
+            rows = for_text == label
+            self.text[label, :-1] += table[rows].sum(axis=0, dtype=np.int64)
+            self.text[label, -1] += rows.sum()
+            found, times = np.unique(slots[for_metadata == label], return_counts=True)
+            self.metadata[label, found] += times
+
+
+def _sure(odds: np.ndarray) -> np.ndarray:
+    """Labels of the documents that a view is sure of, -1 for the others."""
+    chance = linear.logistic(odds)
+    return np.where(np.minimum(chance, 1 - chance) < DOUBT, chance > 0.5, -1)
+
+
+def _count_sure(features: DataFrame, text: TextView, metadata: MetadataView) -> _Counts:
+    """Counts over all rows of ``features``, each view's under the labels that the other one is sure of."""
+    n = len(text.slots)
+    shared = features.sparkSession.sparkContext.broadcast((text, metadata))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, metadata = shared.value
+        counts = _Counts(n)
+        for large in batches:
+            for i in range(0, len(large), _TABLE_ROWS):
+                batch = large.slice(i, _TABLE_ROWS)
+                table, slots = _unpack(batch.column("bits"), batch.column("slots"), n)
+                counts.add(table, slots, _sure(metadata.odds(slots)), _sure(text.odds(table)))
+        for view, found in enumerate((counts.text, counts.metadata)):
+            seen = np.flatnonzero(found.any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), view)), pa.array(seen), pa.array(found[0, seen]),
+                                              pa.array(found[1, seen])], ["view", "slot", "zeros", "ones"])
+
+    found = map_batches(features.select("bits", "slots"), run, "view long, slot long, zeros long, ones long").groupBy("view", "slot").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
+    view, slot, zeros, ones = (found[c].to_numpy() for c in ("view", "slot", "zeros", "ones"))
+    counts = _Counts(n)
+    for k, into in enumerate((counts.text, counts.metadata)):
+        into[:, slot[view == k]] = zeros[view == k], ones[view == k]
+    return counts
+
+
 def train(documents: DataFrame, labels: DataFrame, rounds: int = 3, most_labelled: int = 8_000,
-          most_unlabelled: int = 4_000, most_features: int = 3_000) -> QualityModel:
-    """Co-train on at most ``most_labelled`` labelled and ``most_unlabelled`` other documents, picked by id.
+          most_features: int = 3_000) -> QualityModel:
+    """Co-train on at most ``most_labelled`` labelled documents, picked by id, and on all documents without a label.
 
     ``labels`` holds doc_id and quality (1 good, 0 bad); null labels are left
-    out. A fourth of the labelled documents is held out for calibration.
+    out. A fourth of the labelled documents is held out for calibration. The
+    features of the others are kept on the executors' disks during training.
     """
     labels = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    key = F.col("doc_id")
-    others = documents.select("doc_id").join(labels, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
-    chosen = linear.sample(labels, key, most_labelled).unionByName(linear.sample(others, key, most_unlabelled))
+    chosen = linear.sample(labels, F.col("doc_id"), most_labelled)
     rows = documents.select("doc_id", "text", *METADATA).join(F.broadcast(chosen), "doc_id")
-    slots, ratios = linear.strongest(rows.where("quality >= 0"), text_view, "quality", most_features)
-    values = np.zeros(2**linear.SLOT_BITS)
-    values[slots] = ratios
-    kept = values != 0
-    texts, columns = linear.collect_rows(rows, lambda b: text_view(b, kept), ["doc_id", "quality"])
-    metadata, _ = linear.collect_rows(rows.select(*(c for c in rows.columns if c != "text"), F.lit("").alias("text")),
-                                      metadata_view, ["doc_id", "quality"])
-    known = columns["quality"].astype(float)
-    held = np.flatnonzero((known >= 0) & (np.arange(len(known)) % 4 == 3))
-    held_labels = known[held].copy()
-    known[held] = -1
-    spare = known < 0
-    spare[held] = False
-
-    def teach(view: View, rows: Rows, labels: np.ndarray) -> np.ndarray:
-        chance = linear.logistic(view.odds(rows))
-        return np.where(spare & (labels < 0) & (np.minimum(chance, 1 - chance) < DOUBT), chance > 0.5, labels)
-
-    for_text, for_metadata = known, known
-    text = _learn(texts, for_text, held, held_labels, values)
-    meta = _learn(metadata, for_metadata, held, held_labels)
+    slots, _ = linear.strongest(rows, text_view, "quality", most_features)
+    found = _features(rows, slots, ["doc_id", "quality"]).toArrow().sort_by("doc_id").combine_chunks()
+    table, metadata = _unpack(found["bits"], found["slots"], len(slots))
+    known = found["quality"].to_numpy()
+    held = np.arange(len(known)) % 4 == 3
+    learned = linear.table_rows(table[~held])
+    own = _Counts(len(slots))
+    own.add(table[~held], metadata[~held], known[~held], known[~held])
+
+    def learn(more: _Counts) -> tuple[TextView, MetadataView]:
+        """Fit both views to the labelled documents, with features valued by all counts."""
+        zeros, ones = own.text + more.text
+        weights, intercept = linear.fit(learned, known[~held].astype(float), len(slots), steps=60,
+                                        values=_ratios(ones[:-1], zeros[:-1], ones[-1], zeros[-1]))
+        slope, shift = linear.calibrate(table[held] @ weights + intercept, known[held])
+        text = TextView(slots, slope * weights, slope * intercept + shift)
+        zeros, ones = own.metadata + more.metadata
+        seen = np.flatnonzero(zeros + ones)
+        every = 1 << linear.SLOT_BITS
+        view = MetadataView(seen, _ratios(ones[seen], zeros[seen], ones[:every].sum(), zeros[:every].sum()), np.zeros(5))
+        view.shares = linear.calibrate(view.columns(metadata[held]), known[held])
+        return text, view
+
+    others = _features(documents, slots, ["doc_id"]).join(labels, "doc_id", "left_anti").persist(StorageLevel.DISK_ONLY)
+    text, meta = learn(_Counts(len(slots)))
     for _ in range(rounds):
-        for_text, for_metadata = teach(meta, metadata, for_text), teach(text, texts, for_metadata)
-        text = _learn(texts, for_text, held, held_labels, values)
-        meta = _learn(metadata, for_metadata, held, held_labels)
-    views = np.column_stack([text.odds(texts.take(held)), meta.odds(metadata.take(held))])
-    return QualityModel(text, meta, linear.calibrate(views, held_labels))
+        text, meta = learn(_count_sure(others, text, meta))
+    others.unpersist()
+    views = np.column_stack([text.odds(table[held]), meta.odds(metadata[held])])
+    return QualityModel(text, meta, linear.calibrate(views, known[held]))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

@@ -122,6 +122,36 @@ def test_classifiers_tell_held_out_documents_apart(spark, sf001):
     assert {r.toxic: r.s for r in means}[1] > 5 * {r.toxic: r.s for r in means}[0]
 
 
+def test_quality_is_learned_from_every_document_without_a_label(spark):
+    # Made-up texts: sources with odd numbers have bad ones. Labels exist for the first 40 sources only.
+    docs = spark.range(12_400).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit(30).cast("long").alias("n_chars"),
+        F.when(F.col("id") < 400, F.floor(F.col("id") / 10)).otherwise(40 + F.col("id") % 4_000).alias("source")).withColumn(
+        "text", F.concat(F.when(F.col("source") % 2 == 1, "buy cheap pills now ").otherwise("a fine long story "), "doc_id"))
+    labels = docs.where("doc_id < 400").select("doc_id", (1 - F.col("source") % 2).alias("quality"))
+    docs = docs.withColumn("source", F.col("source").cast("string"))
+    model = quality.train(docs, labels)
+    empty = docs.select("source", "lang", "n_chars", F.lit(None).cast("string").alias("text")).distinct()
+    found = {r.source: r.quality_score for r in quality.score_quality(empty.unionByName(
+        empty.limit(1).withColumn("source", F.lit("unknown"))), model).collect()}
+    unknown = found.pop("unknown")
+    # A few sources share a slot with another one.
+    right = sum(score != unknown and (score > unknown) == (int(source) % 2 == 0) for source, score in found.items())
+    assert len(found) == 4_040 and right > 0.99 * 4_040
+
+
+def test_ngram_tables_hold_the_same_ngrams(monkeypatch):
+    texts = pa.array(["one two three", None, "", "é", "a longer text " * 9, "one two three"])
+    rows = linear.character_ngrams(texts, (1, 3, 6), True)
+    slots = linear.character_ngrams(texts.slice(3, 2), (1, 3), True).slots[::2]
+    slots = slots[sorted({s: i for i, s in enumerate(slots.tolist())}.values())]
+    for block in (4, 50, 10_000):
+        monkeypatch.setattr(linear, "BLOCK", block)
+        table = linear.ngram_table(texts, (1, 3, 6), True, slots)
+        assert [slots[row].tolist() for row in table] == [
+            [s for s in slots.tolist() if s in rows.slots[a:b]] for a, b in zip(rows.first, rows.first[1:])]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
