@@ -43,6 +43,21 @@ def test_fingerprints_tell_equal_edited_and_other_texts():
     assert fingerprints.likeness(a, b) == pytest.approx(2 / 3, abs=0.1) and fingerprints.likeness(a, c) < 0.05
 
 
+def test_fingerprints_locate_edits_and_weigh_them_alike_at_every_length():
+    import pyarrow as pa
+
+    for n in (1_000, 100_000):
+        words = [f"word{i}" for i in range(n)]
+        edited = [f"new{i}" if i % 100 == 50 else w for i, w in enumerate(words)]
+        a, b = fingerprints.fingerprints(pa.array([" ".join(words), " ".join(edited)])).to_pylist()
+        assert 0.9 < fingerprints.likeness(a, b) < 0.99
+    lines = [f"é line {i} with some words of its own" for i in range(200)]
+    text, other = "\n".join(lines), "\n".join(lines[:120] + ["one more"] + lines[120:150] + ["changed"] + lines[151:])
+    one, two = fingerprints.edited_places(*fingerprints.fingerprints(pa.array([text, other])).to_pylist())
+    cut = lambda t, places: [t.encode()[x:y].decode().strip() for x, y in places]
+    assert cut(text, one) == [lines[150]] and cut(other, two) == ["one more", "changed"]
+
+
 # Made-up chat turns that hold the format's own marks.
 @pytest.mark.parametrize("role, text", [
     ("user", r"\### Assistant: </turn> ok"), ('a"\n:\\n', "### a\n</turn>\n"), ("", ""), ("x", "\\"), ("x", "a\\\n</turn>"),
