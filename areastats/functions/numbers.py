@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number written out in full: optional sign, digits, optional
@@ -34,9 +34,9 @@ def cast_strict_int(col: Column | str, what: str = "value") -> Column:
     return F.when(parsed.isNull(), F.raise_error(message).cast("int")).otherwise(parsed)
 
 
-def shift_year(col: Column | str, offset: int = -1, what: str = "year") -> Column:
-    """Strict integer year plus ``offset`` (the election and census jobs use -1)."""
-    return cast_strict_int(col, what) + F.lit(offset)
+def require_int(df: DataFrame, col: Column, what: str = "value") -> DataFrame:
+    """The rows of ``df``, failing the job if ``col`` is not an integer in one of them, whichever columns are read."""
+    return df.where(cast_strict_int(col, what).isNotNull())
 
 
 def nan_to_null(col: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 A grid is all rows of one ``(file, sheet)``: ``row_idx`` numbers its lines and
 ``cells`` holds their texts. The header is line ``header_row``; data lines lie
-after it and before the last ``footer_rows`` lines. Grid facts (header, last
+after it and before the footer, whose length depends on the sheet. Grid facts (header, last
 line, positions of the wanted columns) are computed once per grid by an
 aggregation with map-side combining, then joined back to the data lines; the
 per-grid table is small, so adaptive execution broadcasts it from its runtime
@@ -19,8 +19,10 @@ from areastats.functions.numbers import to_number
 
 HEADER_ROW = 3
 FOOTER_ROWS = 4
-QUARTER_HEADER = r"^T([1-4])_([0-9]{4})$"
-RELEASE_IN_NAME = r"([0-9]{4})T([1-4])_[^_]*$"
+#: Sheets whose footer has another length.
+SHEET_FOOTER_ROWS = {"Région": 2}
+QUARTER_HEADER = r"^T([1-4])_([0-9]{4})\z"
+RELEASE_IN_NAME = r"([0-9]{4})T([1-4])_[^_]*\z"
 
 
 def grid_layout(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
@@ -43,8 +45,11 @@ def promote_header(rows: DataFrame, layout: DataFrame, header_row: int = HEADER_
 
 
 def trim_footer(lines: DataFrame, footer_rows: int = FOOTER_ROWS) -> DataFrame:
-    """Drop each grid's last ``footer_rows`` lines (needs the layout's ``last_idx``)."""
-    return lines.where(F.col("row_idx") <= F.col("last_idx") - footer_rows)
+    """Drop each grid's last lines (needs the layout's ``last_idx``): those of its sheet's footer, else ``footer_rows``."""
+    length = F.lit(footer_rows)
+    for sheet, rows in SHEET_FOOTER_ROWS.items():
+        length = F.when(F.col("sheet") == sheet, rows).otherwise(length)
+    return lines.where(F.col("row_idx") <= F.col("last_idx") - length)
 
 
 def data_lines(rows: DataFrame, layout: DataFrame, header_row: int = HEADER_ROW,
@@ -117,7 +122,7 @@ GRID_LINES_SQL = """
 layout AS (SELECT file, sheet, MAX(row_idx) AS last_idx, MAX(CASE WHEN row_idx = 3 THEN cells END) AS header
            FROM sheet_rows GROUP BY file, sheet),
 lines AS (SELECT r.file, r.sheet, r.row_idx, r.cells, l.header FROM sheet_rows r JOIN layout l USING (file, sheet)
-          WHERE l.header IS NOT NULL AND r.row_idx > 3 AND r.row_idx <= l.last_idx - 4)
+          WHERE l.header IS NOT NULL AND r.row_idx > 3 AND r.row_idx <= l.last_idx - CASE r.sheet WHEN 'Région' THEN 2 ELSE 4 END)
 """
 
 SHEET_DATA_CELLS_SQL = f"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areastats.functions.numbers import cast_strict_int
+from areastats.functions.numbers import INTEGER_PATTERN, cast_strict_int, require_int
 from areastats.functions.text import fold_text
 from areastats.operators.lookup import build_lookup, lookup_join
 from areastats.operators.reshape import pivot_unique
@@ -33,8 +33,9 @@ def _f(name: str) -> Column:
     return F.col("fields")[name]
 
 
-def _year(what: str = "TIME_PERIOD") -> Column:
-    return cast_strict_int(_f("TIME_PERIOD"), what)
+def _with_year(rows: DataFrame, offset: int = 0) -> DataFrame:
+    """Add ``annee``, the year of each observation plus ``offset``; fails on one without an integer year."""
+    return require_int(rows, _f("TIME_PERIOD"), "TIME_PERIOD").withColumn("annee", cast_strict_int(_f("TIME_PERIOD"), "TIME_PERIOD") + offset)
 
 
 def population_totals(obs: DataFrame) -> DataFrame:
@@ -44,25 +45,22 @@ def population_totals(obs: DataFrame) -> DataFrame:
 
 def population_by_age_band(obs: DataFrame) -> DataFrame:
     """Departement x census year with the three age-band counts (no aggregation)."""
-    dep = population_totals(obs).where(has_geo_token("DEP")).select(
-        F.element_at(F.split(_f("GEO"), "-"), -1).alias("Code_departement"),
-        _year().alias("annee"), _f("AGE").alias("AGE"), "value")
+    dep = _with_year(population_totals(obs).where(has_geo_token("DEP"))).select(
+        F.element_at(F.split(_f("GEO"), "-"), -1).alias("Code_departement"), "annee", _f("AGE").alias("AGE"), "value")
     return pivot_unique(dep, ["Code_departement", "annee"], "AGE", "value", AGE_BANDS, "age band")
 
 
 def pivot_age_bands_all_levels(obs: DataFrame) -> DataFrame:
     """Geography x year at every level with the five age-band counts."""
-    rows = population_totals(obs).select(_f("GEO").alias("GEO"), _year().alias("annee"),
-                                         _f("AGE").alias("AGE"), "value")
+    rows = _with_year(population_totals(obs)).select(_f("GEO").alias("GEO"), "annee", _f("AGE").alias("AGE"), "value")
     wide = pivot_unique(rows, ["GEO", "annee"], "AGE", "value", ALL_LEVEL_BANDS, "age band")
     return wide.select("GEO", "annee", F.get(F.split("GEO", "-"), 1).alias("level"), *ALL_LEVEL_BANDS.values())
 
 
 def age_band_shares(obs: DataFrame) -> DataFrame:
     """Each band's share of the population aged 15 and over, per departement and year."""
-    dep = population_totals(obs).where(has_geo_token("DEP")).select(
-        F.element_at(F.split(_f("GEO"), "-"), -1).alias("Code_departement"),
-        _year().alias("annee"), _f("AGE").alias("age"), "value")
+    dep = _with_year(population_totals(obs).where(has_geo_token("DEP"))).select(
+        F.element_at(F.split(_f("GEO"), "-"), -1).alias("Code_departement"), "annee", _f("AGE").alias("age"), "value")
     bands = (dep.where(F.col("age").isin(list(AGE_BANDS)))
              .groupBy("Code_departement", "annee", "age").agg(F.sum("value").alias("value")))
     totals = (dep.where(F.col("age") == "Y_GE15").groupBy("Code_departement", "annee")
@@ -79,8 +77,8 @@ def income_rows(obs: DataFrame) -> DataFrame:
 
 def income_by_area_year(obs: DataFrame) -> DataFrame:
     """Median standard of living per departement observation (repeats kept)."""
-    return income_rows(obs).where(has_geo_token("DEP")).select(
-        geo_token(2).alias("Code_departement"), _year().alias("annee"), F.col("value").alias("revenu_moyen"))
+    return _with_year(income_rows(obs).where(has_geo_token("DEP"))).select(
+        geo_token(2).alias("Code_departement"), "annee", F.col("value").alias("revenu_moyen"))
 
 
 def income_interdecile_ratio(obs: DataFrame) -> DataFrame:
@@ -116,7 +114,7 @@ def approx_income_quantiles_by_department(obs: DataFrame, accuracy: int = 10000)
 
 def fine_and_departement(obs: DataFrame) -> DataFrame:
     """Population-by-age rows with an integer year, tagged fine (IRIS) or departement."""
-    year = F.when(_f("TIME_PERIOD").rlike(r"^[+-]?[0-9]+$"), _f("TIME_PERIOD").try_cast("int"))
+    year = F.when(_f("TIME_PERIOD").rlike(INTEGER_PATTERN), _f("TIME_PERIOD").try_cast("int"))
     rows = population_totals(obs).select("fields", "value", year.alias("annee"), geo_token(1).alias("_level"),
                                          geo_token(2).alias("_code")).where(F.col("annee").isNotNull())
     fine = rows.where(F.col("_level") == "IRIS").select(
@@ -146,8 +144,8 @@ def activity_rows(obs: DataFrame) -> DataFrame:
 
 def activity_by_status_age(obs: DataFrame, status_lookup: DataFrame) -> DataFrame:
     """Departement x (year - 1) x status with three age bands (0 when absent) and a label."""
-    rows = activity_rows(obs).where(_f("EMPSTA_ENQ").isin(ACTIVITY_STATUSES) & geo_token(2).isNotNull()).select(
-        geo_token(2).alias("Code_departement"), (_year() - 1).alias("annee"),
+    rows = _with_year(activity_rows(obs).where(_f("EMPSTA_ENQ").isin(ACTIVITY_STATUSES) & geo_token(2).isNotNull()), -1).select(
+        geo_token(2).alias("Code_departement"), "annee",
         _f("EMPSTA_ENQ").alias("EMPSTA_ENQ"), _f("AGE").alias("AGE"), "value")
     wide = pivot_unique(rows, ["Code_departement", "annee", "EMPSTA_ENQ"], "AGE", "value", ACTIVITY_BANDS,
                         "age band")
@@ -167,8 +165,8 @@ def activity_long_by_band(wide: DataFrame) -> DataFrame:
 
 def employment_rate_by_area(obs: DataFrame) -> DataFrame:
     """Employed share of all statuses per departement, year - 1 and age band."""
-    rows = activity_rows(obs).where(_f("AGE").isin(list(ACTIVITY_BANDS)) & geo_token(2).isNotNull()).select(
-        geo_token(2).alias("Code_departement"), (_year() - 1).alias("annee"), _f("AGE").alias("age"),
+    rows = _with_year(activity_rows(obs).where(_f("AGE").isin(list(ACTIVITY_BANDS)) & geo_token(2).isNotNull()), -1).select(
+        geo_token(2).alias("Code_departement"), "annee", _f("AGE").alias("age"),
         _f("EMPSTA_ENQ").alias("status"), "value")
     agg = rows.groupBy("Code_departement", "annee", "age").agg(
         F.coalesce(F.sum(F.when(F.col("status") == "1", F.col("value"))), F.lit(0.0)).alias("employed"),

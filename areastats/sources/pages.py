@@ -1,9 +1,8 @@
 """The statistics API page log: validation, current pages and observations.
 
 Each fetch of an API page is one row (``url, dataset, page, fetched_at,
-http_status, body``). Bodies are parsed once with ``try_parse_json`` into a
-VARIANT, which keeps JSON types, so strings, numbers, JSON null and absent
-members can be told apart without Python. A fetch is valid when its status is
+http_status, body``). Checking a body parses it once into a VARIANT, which keeps
+JSON types; reading its observations parses it once more, into text. A fetch is valid when its status is
 200 and its body is a JSON object with a string ``identifier``, an object
 ``title`` with a string ``fr``, and an ``observations`` array.
 
@@ -22,6 +21,12 @@ from areastats.functions.numbers import is_decimal_text, to_number
 VALUE_PATH = "$.measures.OBS_VALUE_NIVEAU.value"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
+# A number outside of strings, after whatever leads up to it. A JSON parser would write 1.50 as 1.5,
+# so numbers are quoted before observations are read as text.
+_NUMBER = r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
+# An array or object inside the fields of an observation; quotes would show in its text.
+_NESTED_FIELD = r"""\"(?:dimensions|attributes)"\s*:\s*\{[^{}]*[{\[]"""
+
 # Strict JSON: no single quotes and no NaN/Infinity literals. A body that does
 # not fit the schema lands in the corrupt-record column.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
@@ -52,26 +57,18 @@ def bind(value: Column, body) -> Column:
 
 
 def _assessment(status: Column, body: Column):
-    def assess(env: Column) -> Column:
+    def assess(listed: Column) -> Column:
         # As the only element of an array, a body can have nothing after its closing brace.
-        listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
         alone = (F.try_variant_get(listed, "$[0]", "variant").isNotNull()
                  & F.try_variant_get(listed, "$[1]", "variant").isNull())
-        fits = env.isNotNull() & env["_corrupt"].isNull() & F.coalesce(alone, F.lit(False))
-        fields_ok = (F.coalesce(_variant_type(env["identifier"]) == "STRING", F.lit(False))
-                     & F.coalesce(_variant_type(F.try_variant_get(env["title"], "$.fr", "variant")) == "STRING",
-                                  F.lit(False))
-                     & env["observations"].isNotNull())
-        # A body that failed the envelope is still a JSON object when observations
-        # is merely not an array; that is a missing field, anything else is unparsable.
-        is_object = body.rlike(r"^[ \t\r\n]*\{") & alone
+        is_object = F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
+        texts = [_variant_type(F.try_variant_get(listed, path, "variant")) == "STRING" for path in ("$[0].identifier", "$[0].title.fr")]
+        n_obs = F.size(F.try_variant_get(listed, "$[0].observations", "array<variant>"))
+        complete = F.coalesce(texts[0] & texts[1] & (n_obs >= 0), F.lit(False))
         reason = (F.when(status.isNull() | (status != 200), F.lit("http_status"))
-                  .when(body.isNull(), F.lit("unparsable"))
-                  .when(fits, F.when(~fields_ok, F.lit("missing_field")))
-                  .when(is_object, F.lit("missing_field"))
-                  .otherwise(F.lit("unparsable")))
-        n_obs = F.when(reason.isNull(), F.size(env["observations"])).cast("int")
-        return F.struct(reason.alias("reason"), n_obs.alias("n_observations"))
+                  .when(~is_object, F.lit("unparsable"))
+                  .when(~complete, F.lit("missing_field")))
+        return F.struct(reason.alias("reason"), F.when(reason.isNull(), n_obs).cast("int").alias("n_observations"))
     return assess
 
 
@@ -85,8 +82,8 @@ def check_fetches(pages: DataFrame) -> DataFrame:
     ``reason`` stays above it instead of re-parsing the body.
     """
     status, body = F.col("http_status"), F.col("body")
-    env = F.when(status == 200, F.from_json(body, ENVELOPE_SCHEMA, _JSON_OPTIONS))
-    assessment = F.transform(F.array(env), _assessment(status, body))
+    listed = F.when(status == 200, F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
+    assessment = F.transform(F.array(listed), _assessment(status, body))
     return pages.select(*[F.col(c) for c in pages.columns], F.inline(assessment))
 
 
@@ -154,8 +151,9 @@ def numeric_value(raw: Column) -> Column:
 
 
 def flatten_observations(current: DataFrame) -> DataFrame:
-    """One row per observation of the given current pages."""
-    parts = observation_parts(current)
+    """One row per observation of the given current pages; numbers among the fields keep their own text."""
+    exact = F.when(F.col("body").rlike(_NESTED_FIELD), F.col("body")).otherwise(F.regexp_replace("body", _NUMBER, '$1"$2"'))
+    parts = observation_parts(current.select("url", "dataset", exact.alias("body")))
     return parts.select("url", "obs_index", "dataset", merged_fields(F.col("dims"), F.col("attrs")).alias("fields"),
                         numeric_value(F.col("raw_value")).alias("value"))
 
@@ -231,13 +229,26 @@ def observations_as_columns(obs: DataFrame, dataset: str | None = None) -> DataF
     The set of names is found by one distinct job over the map keys (a short
     list of names, not data); the spread itself is a projection. A field named
     ``url``, ``obs_index``, ``dataset`` or ``value`` becomes ``field_<name>``.
+    Tables ignore the case of names, so of fields that differ only in case, all
+    but the first in code-point order get a number: ``GEO``, ``Geo_2``.
     """
     if dataset is not None:
         obs = obs.where(F.col("dataset") == dataset)
     names = sorted(r[0] for r in obs.select(F.explode(F.map_keys("fields")).alias("k")).distinct().collect())
     # A field named like one of the fixed columns is prefixed rather than shadowing it.
     fixed = {"url", "obs_index", "dataset", "value"}
-    spread_cols = [F.col("fields")[n].alias(f"field_{n}" if n.lower() in fixed else n) for n in names]
+    taken, spread_cols = {*fixed, *(n.lower() for n in names)}, []
+    first = {n.lower(): n for n in reversed(names)}
+    for n in names:
+        column = n
+        if n.lower() in fixed or first[n.lower()] != n:
+            stem, number = f"field_{n}" if n.lower() in fixed else n, 1 + (first[n.lower()] != n)
+            column = stem if number == 1 else f"{stem}_{number}"
+            while column.lower() in taken:
+                number += 1
+                column = f"{stem}_{number}"
+            taken.add(column.lower())
+        spread_cols.append(F.col("fields")[n].alias(column))
     return obs.select("url", "obs_index", "dataset", *spread_cols, "value")
 
 

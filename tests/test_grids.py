@@ -26,7 +26,6 @@ def test_two_grids_and_revisions(spark):
     a = grid("x/f_2024T4_1.xls", ["Code", "Libellé", "T3_2024", "T4_2024"], [["01", "A", "5", "6"], ["", "B", "1", "1"]])
     b = grid("x/f_2025T1_2.xls", ["Libellé", "Code", "T4_2024", "T1_2025"],
              [["A", "1", "6.5", "nd"], ["C", "02", "4", "4"], [None, None, None, None]])
-    # One note line: the last four lines (note, blank, two data lines) are dropped.
     reg = grid("x/f_2025T1_2.xls", ["Code", "Libellé", "T4_2024"], [["84", "R", "9"], ["11", "S", "8"], ["24", "T", "7"]],
                sheet="Région", notes=1)
     df = spark.createDataFrame(a + b + reg, GRID_SCHEMA)
@@ -41,5 +40,8 @@ def test_two_grids_and_revisions(spark):
     rev = [(r.Code_departement, r.period, r.revision, r.n_releases) for r in unemployment_revisions(df).collect()]
     assert rev == [("01", "T4_2024", 0.5, 2)]
     cells = sheet_data_cells(df)
-    assert cells.where("sheet = 'Région'").count() == 3
+    assert sorted(tuple(r) for r in cells.where("sheet = 'Région'").select("row_idx", "position", "column", "value").collect()) == [
+        (4, 0, "Code", "84"), (4, 1, "Libellé", "R"), (4, 2, "T4_2024", "9"),
+        (5, 0, "Code", "11"), (5, 1, "Libellé", "S"), (5, 2, "T4_2024", "8"),
+        (6, 0, "Code", "24"), (6, 1, "Libellé", "T"), (6, 2, "T4_2024", "7")]
     assert cells.where("file = 'x/f_2025T1_2.xls' and sheet = 'Département'").count() == 3 * 4
