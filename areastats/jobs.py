@@ -63,16 +63,6 @@ def activity_by_status_age(spark: SparkSession, folder: str) -> DataFrame:
     return obs_plans.activity_by_status_age(_obs(spark, folder), read_table(spark, folder, STATUS_LOOKUP))
 
 
-SILVER_JOBS = {
-    "crime_by_area_year": crime_by_area_year,
-    "unemployment_by_area_year": unemployment_by_area_year,
-    "population_by_age_band": population_by_age_band,
-    "income_by_area_year": income_by_area_year,
-    "candidates_by_area_round": candidates_by_area_round,
-    "activity_by_status_age": activity_by_status_age,
-}
-
-
 def silver_root(spark: SparkSession) -> str:
     """The folder holding the silver tables under the session's shared folder."""
     from areastats.session import shared_root
@@ -80,23 +70,30 @@ def silver_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/silver"
 
 
+def _write_silver_layer(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+    records = metadata.document_columns(read_table(spark, folder, CRIME_RECORDS), read_table(spark, folder, CRIME_DICTIONARY))
+    return silver.write_layer(spark, silver.RawInputs(
+        records, read_table(spark, folder, ELECTION_RESULTS), read_grid_rows(spark, folder), _obs(spark, folder),
+        read_table(spark, folder, PARTY_LOOKUP), read_table(spark, folder, STATUS_LOOKUP)), root)
+
+
 def build_silver_layer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run the six jobs on the raw tables and replace each silver table.
+    """Build the six silver tables from the raw tables and replace the stored ones.
 
     Returns one row per table with the number of rows written. A failing job
     raises, so the run returns nothing. The crime table carries its data
     dictionary as column metadata.
     """
+    tables = _write_silver_layer(spark, folder, root or silver_root(spark))
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], "table string, row_count bigint")
+
+
+def silver_table_metadata(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The dictionary entry that each column of the stored silver tables carries, after building them."""
     root = root or silver_root(spark)
-    counts = []
-    for name, job in SILVER_JOBS.items():
-        df = job(spark, folder)
-        if name == "crime_by_area_year":
-            entries = metadata.dictionary_from_table(read_table(spark, folder, CRIME_DICTIONARY))
-            df = metadata.attach_metadata(df, entries)
-        written = silver.write_table(df, root, name)
-        counts.append((name, spark.read.parquet(written).count()))
-    return spark.createDataFrame(counts, "table string, row_count bigint")
+    names = _write_silver_layer(spark, folder, root)
+    rows = [(name, *entry) for name in names for entry in metadata.documented_columns(silver.read_table(spark, root, name))]
+    return spark.createDataFrame(rows, "table string, column string, nom string, type string, description string")
 
 
 # --- API pages ---------------------------------------------------------------

@@ -13,13 +13,14 @@ def group_measures(df: DataFrame, keys: list[str], sums: dict[str, str], means:
 
     ``sums`` and ``means`` map input columns to output names. A sum skips nulls
     and is 0 when every value is null; a mean skips null and NaN and is null
-    when nothing is left. Both aggregate map-side before the shuffle.
+    when nothing is left. Both aggregate map-side before the shuffle. An output
+    column keeps the metadata of the column it is made of.
     """
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    aggs = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(out) for c, out in sums.items()]
-    aggs += [F.avg(nan_to_null(c)).alias(out) for c, out in means.items()]
+    aggs = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(out, metadata=df.schema[c].metadata) for c, out in sums.items()]
+    aggs += [F.avg(nan_to_null(c)).alias(out, metadata=df.schema[c].metadata) for c, out in means.items()]
     return df.where(cond).groupBy(*keys).agg(*aggs)
 
 

@@ -2,9 +2,10 @@
 
 Each distinct url is fetched once by an executor (``mapInPandas`` over a
 hash-partitioned manifest) and streamed in chunks to shared storage through
-``pyarrow.fs`` (local paths, HDFS or object stores alike). A file is named by
-a hash of its url and a run id: a retried task of the same run rewrites its
-own file, and a later run never touches an earlier one. The body is written
+``pyarrow.fs`` (local paths, HDFS or object stores alike). Each run lands its
+files in a folder of its own, with one folder for each source name, so Spark can
+read all files of a source at once: a retried task rewrites its own file, and a
+later run never touches an earlier one. The body is written
 to a temporary name and renamed when complete. TLS is verified, every request
 has a timeout, and the status, stored path, size and error are reported per
 url rather than failing the job.
@@ -26,10 +27,14 @@ FETCH_SCHEMA = "name string, url string, format string, status int, path string,
 _CHUNK = 1 << 20
 
 
-def _target(dest_dir: str, url: str, fmt: str | None, run_id: str) -> str:
+def source_folder(run: str, name: str | None) -> str:
+    """Where the run that landed in ``run`` keeps the files of a source."""
+    return f"{run}/{urllib.parse.quote(name or '', safe='') or 'unnamed'}"
+
+
+def _target(run: str, name: str | None, url: str, fmt: str | None) -> str:
     digest = hashlib.sha256(url.encode("utf-8")).hexdigest()[:32]
-    suffix = f".{fmt}" if fmt else ""
-    return f"{dest_dir.rstrip('/')}/{digest}/{run_id}{suffix}"
+    return f"{source_folder(run, name)}/{digest}" + (f".{fmt}" if fmt else "")
 
 
 def arrow_location(path: str) -> str:
@@ -74,23 +79,41 @@ def fetch_one(url: str, dest: str, timeout: float) -> tuple[int | None, int | No
 
 
 def fetch_urls(manifest: DataFrame, dest_dir: str, timeout: float = 60.0, partitions: int | None = None) -> DataFrame:
-    """Fetch every distinct manifest url (columns ``name, url, format``) into ``dest_dir``."""
+    """Fetch every distinct manifest url (columns ``name, url, format``) into ``dest_dir`` and report on each."""
+    return _land(manifest.dropDuplicates(["url"]), dest_dir, timeout, partitions)[1]
+
+
+def land_sources(manifest: DataFrame, dest_dir: str, timeout: float = 60.0) -> str:
+    """Fetch the files of all sources (``name, url, format``) and return the run's folder; fails if one can't be had.
+
+    ``source_folder`` tells where in it a source's files are.
+    """
+    run, report = _land(manifest.dropDuplicates(["name", "url"]), dest_dir, timeout, None)
+    failed = report.where("path is null").select("url", "error").first()
+    if failed is not None:
+        raise OSError(f"could not fetch {failed.url}: {failed.error}")
+    return run
+
+
+def _land(manifest: DataFrame, dest_dir: str, timeout: float, partitions: int | None) -> tuple[str, DataFrame]:
+    """The folder of a new run and its report, which is stored, so reading it again fetches nothing."""
     from areastats.session import ship_package
 
-    ship_package(manifest.sparkSession)
-    urls = manifest.where(F.col("url").isNotNull()).dropDuplicates(["url"]).select("name", "url", "format")
-    n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
-    dest = dest_dir.rstrip("/")
-    run_id = uuid.uuid4().hex
+    spark = manifest.sparkSession
+    ship_package(spark)
+    urls = manifest.where(F.col("url").isNotNull()).select("name", "url", "format")
+    n = partitions or spark.sparkContext.defaultParallelism
+    run = f"{dest_dir.rstrip('/')}/{uuid.uuid4().hex}"
 
     def fetch(batches):
         for pdf in batches:
             out = []
             for name, url, fmt in zip(pdf["name"], pdf["url"], pdf["format"]):
-                target = _target(dest, url, fmt, run_id)
+                target = _target(run, name, url, fmt)
                 status, size, error = fetch_one(url, target, timeout)
                 out.append((name, url, fmt, status, target if error is None else None, size, error))
             yield pd.DataFrame(out, columns=["name", "url", "format", "status", "path", "n_bytes", "error"]).astype(
                 {"status": "Int32", "n_bytes": "Int64"})
 
-    return urls.repartition(n, "url").mapInPandas(fetch, FETCH_SCHEMA)
+    urls.repartition(n, "url").mapInPandas(fetch, FETCH_SCHEMA).write.parquet(f"{run}/_report")
+    return run, spark.read.parquet(f"{run}/_report")

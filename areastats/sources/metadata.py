@@ -1,14 +1,13 @@
 """Data dictionaries carried as Spark column metadata.
 
 A dictionary maps a column key to ``{nom, type, description}``. Attached with
-``withMetadata`` it travels with the column through projections, joins and
-Parquet files, so the silver crime table documents itself.
+``withMetadata`` it travels with the column through projections, joins, grouped
+measures and Parquet files. So entries are attached to the raw records, and the
+silver crime table documents itself under its own column names.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,24 +15,24 @@ from pyspark.sql import functions as F
 TYPE_FITS = {"string": {"string"}, "int": {"int", "bigint"}, "year": {"int", "bigint"}, "float": {"double", "float"}}
 
 
-def read_dictionary(spark, path_or_entries) -> dict:
-    """A dictionary from a JSON file path, or a dict passed through (``{}`` allowed)."""
-    if isinstance(path_or_entries, dict):
-        return path_or_entries
-    text = "\n".join(r[0] for r in spark.read.text(path_or_entries, wholetext=True).collect())
-    return json.loads(text)
+#: What an entry says of a column.
+ENTRY = ("nom", "type", "description")
 
 
-def dictionary_from_table(dictionary: DataFrame) -> dict:
-    """Dictionary entries from a ``column_key, nom, type, description`` table.
+def document_columns(df: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Attach to each column its entry of a ``column_key, nom, type, description`` table.
 
-    A dictionary has one entry per column of the table it documents, so it is
-    small; when a key repeats, the greatest entry is kept.
+    Keys match column names exactly; when one repeats, its greatest entry
+    counts. Only entries of these columns are collected. Missing texts are left out.
     """
-    rows = (dictionary.groupBy("column_key")
-            .agg(F.max(F.struct("nom", "type", "description")).alias("e")).collect())
-    return {r["column_key"]: {"nom": r["e"]["nom"], "type": r["e"]["type"], "description": r["e"]["description"]}
-            for r in rows}
+    rows = (dictionary.where(F.col("column_key").isin(df.columns)).groupBy("column_key")
+            .agg(F.max(F.struct(*ENTRY)).alias("e")).collect())
+    return attach_metadata(df, {r["column_key"]: {k: v for k, v in r["e"].asDict().items() if v is not None} for r in rows})
+
+
+def documented_columns(df: DataFrame) -> list[tuple]:
+    """Each column's name and the ``nom, type, description`` it carries (None where it has none)."""
+    return [(f.name, *(f.metadata.get(k) for k in ENTRY)) for f in df.schema.fields]
 
 
 def attach_metadata(df: DataFrame, entries: dict) -> DataFrame:

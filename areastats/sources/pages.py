@@ -163,18 +163,21 @@ def observations(pages: DataFrame) -> DataFrame:
     return flatten_observations(current_pages(pages))
 
 
-def scan_observation_files(spark, path: str, dataset: str | None = None) -> DataFrame:
+def scan_observation_files(spark, path: str, dataset: str | None = None, skip_invalid: bool = True) -> DataFrame:
     """Flat observations of API responses saved as files (one JSON response per file).
 
     Each file is read whole by one task (a response cannot be split) and
-    treated as a successful fetch whose url is the file path; responses that
-    are not valid pages are skipped.
+    treated as a successful fetch whose url is the file path. Responses that
+    are not valid pages are skipped, or fail the job without ``skip_invalid``.
     """
     text = spark.read.text(path, wholetext=True)
     log = text.select(F.col("_metadata.file_path").alias("url"), F.lit(dataset).cast("string").alias("dataset"),
                       F.lit(None).cast("bigint").alias("page"), F.col("_metadata.file_modification_time")
                       .alias("fetched_at"), F.lit(200).alias("http_status"), F.col("value").alias("body"))
-    return observations(log)
+    checked = check_fetches(log)
+    invalid = F.lit(False) if skip_invalid else F.raise_error(
+        F.concat(F.lit("areastats: not a page of observations: "), "url")).cast("boolean")
+    return flatten_observations(checked.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(invalid)))
 
 
 def observation_columns(obs: DataFrame) -> DataFrame:
