@@ -19,7 +19,7 @@ from areastats.plans import elections as election_plans
 from areastats.plans import observations as obs_plans
 from areastats.plans import panel as panel_plans
 from areastats.plans import unemployment as unemployment_plans
-from areastats.plans import silver
+from areastats.plans import profiles, silver
 from areastats.session import run_folder
 from areastats.sources import metadata, pages
 from areastats.sources.tables import (CRIME_DICTIONARY, CRIME_RECORDS, ELECTION_RESULTS, PARTY_LOOKUP,
@@ -96,6 +96,11 @@ def silver_table_metadata(spark: SparkSession, folder: str, root: str | None = N
     return spark.createDataFrame(rows, "table string, column string, nom string, type string, description string")
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace the stored table ``name`` beside the silver tables by ``df`` and return it as stored."""
+    return spark.read.parquet(silver.write_table(df, silver_root(spark), name))
+
+
 # --- API pages ---------------------------------------------------------------
 
 def latest_api_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,6 +280,11 @@ def crime_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return crime_plans.crime_rate_percentiles(_crime(spark, folder))
 
 
+def estimate_suppressed_crime_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Known and estimated offences per departement, year, indicator and counting unit."""
+    return crime_plans.estimate_suppressed_counts(_crime(spark, folder))
+
+
 def validate_crime_records(spark: SparkSession, folder: str) -> DataFrame:
     """Crime records that break a basic rule, with the first rule broken."""
     return crime_plans.crime_quarantine(_crime(spark, folder))
@@ -426,6 +436,20 @@ def unemployment_regression(spark: SparkSession, folder: str) -> DataFrame:
     return panel_plans.unemployment_regression(area_year_panel(spark, folder))
 
 
+def presidential_area_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The winner's family per area and presidential round, beside the area's social profile; stored as a table."""
+    obs = _stored(spark, silver.OBSERVATION_TABLE, _obs(spark, folder))
+    panel = panel_plans.area_year_panel(crime_by_area_year(spark, folder), unemployment_by_area_year(spark, folder),
+                                        obs_plans.population_by_age_band(obs), obs_plans.income_by_area_year(obs))
+    return _stored(spark, "presidential_area_profiles", profiles.presidential_area_profiles(
+        winner_by_area_round(spark, folder), _parties(spark, folder), panel, obs_plans.activity_by_status_code(obs)))
+
+
+def vote_share_by_income_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Presidential votes of each family in poor and in rich communes."""
+    return profiles.vote_share_by_income_decile(_results(spark, folder), _parties(spark, folder), _obs(spark, folder))
+
+
 # --- streams --------------------------------------------------------------------
 # Each runs its streaming job over everything in ``folder`` (resuming from its
 # checkpoint when started again on the same output) and returns the result

@@ -21,6 +21,39 @@ def crime_by_area_year(records: DataFrame) -> DataFrame:
                           {"taux_pour_mille": "delinquance_taux_pour_mille"})
 
 
+def estimate_suppressed_counts(records: DataFrame, weight: float = 20.0) -> DataFrame:
+    """Estimated offences of every cell: departement, year, indicator and counting unit.
+
+    ``nombre`` is null where the source withholds a count. The estimate takes the
+    indicator's offences per inhabitant in all other cells, the cell's
+    population, and how far the departement's other counts of that year lie above
+    or below what their own indicators suggest; ``weight`` is the number of
+    cells that speak for an average departement. A cell's own count takes no
+    part in its estimate, so errors on known cells tell how good the others are.
+    Rows without a departement are left out, identical rows count once.
+    """
+    cell = ["Code_departement", "annee", "indicateur", "unite_de_compte"]
+    rows = records.where(F.col("Code_departement").isNotNull()).dropDuplicates()
+    cells = rows.groupBy(*cell).agg(F.when(F.count("nombre") == F.count("*"), F.sum("nombre")).alias("nombre"),
+                                    F.max("insee_pop").cast("double").alias("people"))
+    known = cells.where(F.col("nombre").isNotNull())
+    kinds = known.groupBy("indicateur", "unite_de_compte").agg(F.sum("nombre").alias("all_counts"), F.sum("people").alias("all_people"))
+    both = cells.join(kinds, ["indicateur", "unite_de_compte"], "left")
+    suggested = F.col("people") * F.col("all_counts") / F.col("all_people")
+    both = both.withColumn("suggested", F.when(F.col("nombre").isNotNull() & (F.col("all_people") > 0), suggested))
+    areas = both.groupBy("Code_departement", "annee").agg(F.sum(F.when(F.col("suggested").isNotNull(), F.col("nombre"))).alias("area_counts"),
+                                                          F.sum("suggested").alias("area_suggested"), F.count("suggested").alias("area_cells"))
+    own, own_people = F.coalesce("nombre", F.lit(0)), F.when(F.col("nombre").isNotNull(), F.col("people")).otherwise(0.0)
+    others = F.col("all_people") - own_people
+    naive = F.when(others > 0, F.col("people") * (F.col("all_counts") - own) / others)
+    known_here = F.col("suggested").isNotNull()
+    counts = F.col("area_counts") - F.when(known_here, own).otherwise(0)
+    expected = F.col("area_suggested") - F.when(known_here, F.col("suggested")).otherwise(0.0)
+    n = F.col("area_cells") - F.when(known_here, 1).otherwise(0)
+    level = F.when((n > 0) & (expected > 0), (n * counts / expected + weight) / (n + weight)).otherwise(1.0)
+    return both.join(areas, ["Code_departement", "annee"]).select(*cell, "nombre", (naive * level).alias("estimate"))
+
+
 CRIME_BY_AREA_YEAR_SQL = """
 SELECT Code_departement, CAST(annee AS INTEGER) AS annee,
        CAST(COALESCE(SUM(nombre), 0) AS BIGINT) AS delinquance_nombre,

@@ -142,14 +142,19 @@ def activity_rows(obs: DataFrame) -> DataFrame:
                      & field_is("SEX", "_T") & field_is("EDUC", "_T"))
 
 
-def activity_by_status_age(obs: DataFrame, status_lookup: DataFrame) -> DataFrame:
-    """Departement x (year - 1) x status with three age bands (0 when absent) and a label."""
+def activity_by_status_code(obs: DataFrame) -> DataFrame:
+    """Departement x (year - 1) x status code with three age bands (0 when absent)."""
     rows = _with_year(activity_rows(obs).where(_f("EMPSTA_ENQ").isin(ACTIVITY_STATUSES) & geo_token(2).isNotNull()), -1).select(
         geo_token(2).alias("Code_departement"), "annee",
         _f("EMPSTA_ENQ").alias("EMPSTA_ENQ"), _f("AGE").alias("AGE"), "value")
     wide = pivot_unique(rows, ["Code_departement", "annee", "EMPSTA_ENQ"], "AGE", "value", ACTIVITY_BANDS,
                         "age band")
-    wide = wide.fillna(0.0, subset=list(ACTIVITY_BANDS.values()))
+    return wide.fillna(0.0, subset=list(ACTIVITY_BANDS.values()))
+
+
+def activity_by_status_age(obs: DataFrame, status_lookup: DataFrame) -> DataFrame:
+    """The activity table by status code, with the status's label in place of its code."""
+    wide = activity_by_status_code(obs)
     labels = build_lookup(status_lookup, "EMPSTA_ENQ", ["Statut_emploi"])
     labelled = lookup_join(wide, fold_text(F.col("EMPSTA_ENQ")), labels)
     return labelled.select("Code_departement", "annee", "Statut_emploi", *ACTIVITY_BANDS.values())
