@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,92 +26,128 @@ ASIDE = frozenset("nav header footer aside form button select menu dialog head s
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
           "option": ({"option"}, {"select"})}
-#: Words in a class, id or role that mark an element as page furniture.
+#: Elements that hold text rather than other blocks.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
+#: Names that mark an element as page furniture, as its class, id or role.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
     r"disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promoted|"
-    r"related|replies|respond|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"related|replies|respond|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)", re.I)
 #: Containers that are the whole of the page's main text by definition.
 WHOLE = frozenset(("article", "main"))
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_REST_OF_TAG = re.compile(r"((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>")
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _SPACE = re.compile(r"\s+")
 
 
 class Node:
     """An element: its texts and elements in order, and the sums over all text in it."""
 
-    __slots__ = ("tag", "parent", "parts", "furniture", "chars", "linked", "points")
+    __slots__ = ("tag", "parent", "parts", "furniture", "block", "chars", "linked", "points")
 
     def __init__(self, tag: str, parent: Node | None, furniture: bool):
         self.tag, self.parent, self.furniture = tag, parent, furniture
         self.parts: list[Node | str] = []
+        #: The innermost block that the element is or lies in.
+        self.block: Node = self if parent is None or tag in BLOCKS else parent.block
         self.chars = self.linked = 0
         self.points = 0.0
 
 
+def _names_furniture(tag: str, value: str) -> bool:
+    """Whether one of the names in a class, id or role is that of page furniture.
+
+    Containers are often named by several words (``site-header``), so one of them
+    is enough there. In the name of a paragraph or of inline text it may stand for
+    what the text is about (``share-price``), so there the whole name counts.
+    """
+    container = tag in BLOCKS and tag not in TEXT_BLOCKS
+    return any(FURNITURE.fullmatch(word) for name in value.split() for word in (re.split("[_-]", name) if container else (name,)))
+
+
 def _is_furniture(tag: str, attributes: str) -> bool:
     if tag in ASIDE:
         return True
     if tag in ("body", "html") or not attributes:
         return False
     for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
+        name, value = name.lower(), value.strip("\"'").lower()
         if name in ("class", "id", "role"):
-            if FURNITURE.search(value) and tag not in WHOLE:
-                return True
-        elif name == "style":
-            if re.search(r"display\s*:\s*none", value, re.I):
+            if tag not in WHOLE and _names_furniture(tag, value):
                 return True
-        elif name == "hidden" or value.lower() == "true":
+        elif name == "hidden" or (name == "aria-hidden" and value == "true"):
+            return True
+        elif name == "style" and re.search(r"display\s*:\s*none", value):
             return True
     return False
 
 
+class _Tree:
+    """The element tree of a page as it grows, with how many elements of each tag are open."""
+
+    def __init__(self):
+        self.top = self.node = Node("", None, False)
+        self.open = Counter()
+
+    def close(self, tags: frozenset[str] | set[str], within: frozenset[str] | set[str] = frozenset()) -> None:
+        """End the innermost open element of some ``tags`` and all in it, unless one of ``within`` lies between."""
+        if not any(self.open[t] for t in tags):
+            return
+        holder = self.node
+        while holder is not self.top and holder.tag not in tags and holder.tag not in within:
+            holder = holder.parent
+        if holder.tag in tags:
+            while self.node is not holder.parent:
+                self.open[self.node.tag] -= 1
+                self.node = self.node.parent
+
+    def begin(self, tag: str, attributes: str) -> None:
+        if tag in BLOCKS and self.node.block.tag == "p":
+            # An open paragraph, with the inline elements in it, ends where a block begins.
+            self.close({"p"})
+        if tag in CLOSES:
+            self.close(*CLOSES[tag])
+        child = Node(tag, self.node, _is_furniture(tag, attributes))
+        self.node.parts.append(child)
+        if tag not in VOID and tag not in RAW and not attributes.endswith("/"):
+            self.open[tag] += 1
+            self.node = child
+
+
 def parse(page: str) -> Node:
-    """Element tree of a page; end tags that are left out or do not match are tolerated."""
-    top = node = Node("", None, False)
-    at = 0
-    while True:
-        token = _TOKEN.search(page, at)
-        if token is None:
-            node.parts.append(html.unescape(page[at:]))
-            return top
-        if token.start() > at:
-            node.parts.append(html.unescape(page[at:token.start()]))
-        at = token.end()
-        if not token[2]:
+    """Element tree of a page; end tags that are left out or do not match are tolerated, and so are tags without an end."""
+    tree = _Tree()
+    at = for_text = 0
+    while (found := _MARKUP.search(page, at)) is not None:
+        attributes = ""
+        if found[1]:
+            end = page.find("-->", found.end())
+            end = len(page) if end < 0 else end + 3
+        elif found[3] and (rest := _REST_OF_TAG.match(page, found.end())):
+            end, attributes = rest.end(), rest[1]
+        else:
+            # A declaration, or a tag with an odd quote.
+            end = page.find(">", found.end()) + 1
+            if not end:
+                break
+            attributes = page[found.end():end - 1]
+        if found.start() > for_text:
+            tree.node.parts.append(html.unescape(page[for_text:found.start()]))
+        at = for_text = end
+        if not found[3]:
             continue
-        tag = token[2].lower()
-        if token[1]:
-            holder = node
-            while holder is not top and holder.tag != tag:
-                holder = holder.parent
-            if holder is not top:
-                node = holder.parent
+        tag = found[3].lower()
+        if found[2]:
+            tree.close({tag})
             continue
-        if tag in BLOCKS:
-            # An open paragraph, with the inline elements in it, ends where a block begins.
-            holder = node
-            while holder is not top and holder.tag not in BLOCKS:
-                holder = holder.parent
-            if holder.tag == "p":
-                node = holder.parent
-        if tag in CLOSES:
-            closed, within = CLOSES[tag]
-            holder = node
-            while holder is not top and holder.tag not in within | closed:
-                holder = holder.parent
-            if holder.tag in closed:
-                node = holder.parent
-        child = Node(tag, node, _is_furniture(tag, token[3]))
-        node.parts.append(child)
+        tree.begin(tag, attributes)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif tag not in VOID and not token[3].endswith("/"):
-            node = child
+            at = for_text = end.end() if end else len(page)
+    tree.node.parts.append(html.unescape(page[for_text:]))
+    return tree.top
 
 
 def score(top: Node) -> list[Node]:
@@ -138,11 +175,8 @@ def score(top: Node) -> list[Node]:
         text = "".join(c if isinstance(c, str) else "" for c in node.parts).strip()
         if not text or node.tag == "a":
             continue
-        holder = node
-        while holder.parent is not None and holder.tag not in BLOCKS:
-            holder = holder.parent
         points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1.0
-        holder = holder.parent or holder
+        holder = node.block.parent or node.block
         while holder is not None and share > 0.01:
             holder.points += points * share
             holder, share = holder.parent, share / 2

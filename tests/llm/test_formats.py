@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
@@ -19,6 +20,23 @@ def test_main_text_leaves_out_page_furniture():
     assert [main_text.main_text(p) for p in ("", "just text", "<p>a", "a < b", "<nav>x</nav>")] == ["", "just text", "a", "a < b", ""]
 
 
+def test_only_real_attributes_and_whole_names_hide_text():
+    shown = ['<p><a href="/posts/hidden-costs">one</a> more words here</p>', '<p title="A hidden gem">two</p>', '<p data-hidden="false">three</p>',
+             '<p class="share-price">four</p>', '<div aria-hidden="false">five</div>', '<p data-class="ad">six</p>', "<p title='class=ad'>seven</p>"]
+    gone = ['<div class="site-header">x</div>', '<p class="big ad">x</p>', "<div hidden>x</div>", '<p STYLE="display: none">x</p>',
+            '<section id="cookie_consent">x</section>', '<div aria-hidden=true>x</div>', '<ul role="navigation">x</ul>']
+    page = "<body><article>" + "".join(a + b for a, b in zip(shown, gone)) + "</article>"
+    assert main_text.main_text(page) == "one more words here two three four five six seven"
+
+
+@pytest.mark.parametrize("piece", ["<script", "<a ", '<a "', "<div>", "</b>", "<b>x", "<p>x", "<!-- ", "<li>", "<", "<div></x>", "<?", "<td><b>"])
+def test_time_grows_with_the_length_of_broken_markup(piece):
+    began = time.process_time()
+    main_text.main_text(piece * 100_000)
+    main_text.main_text("<div>a" * 50_000 + piece * 50_000)
+    assert time.process_time() - began < 10
+
+
 def test_main_text_keeps_all_parts_around_the_best_container():
     long, short = "word " * 70, "plain words " * 25
     page = f"""<body><ul><li><a href=x>Home</a> <li><a href=y>About us</a></ul><div><div class=post><h2>Head</h2>bare <b>bold</b> text, <a href=z>link</a>
