@@ -45,14 +45,18 @@ class WordTokenizer:
 
     Reads the vocabulary and merges of a ``tokenizers`` JSON file and merges
     bytes with ``tiktoken``, which gives the same ids in a fraction of the time.
-    Strings that look like special tokens are ordinary text.
+    The file's added tokens, such as the one that ends a text, are found in the
+    text first and are one id each.
     """
 
     def __init__(self, path: str, most_words: int = 400_000):
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            content = json.load(file)
+        model = content["model"]
+        self.added = {t["content"]: t["id"] for t in content.get("added_tokens", ())}
+        self.find_added = re.compile("(" + "|".join(re.escape(t) for t in sorted(self.added, key=len, reverse=True)) + ")").split
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         letters = _byte_letters()
         tokens = [*letters, *("".join(m) for m in merges)]
@@ -65,6 +69,12 @@ class WordTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text as unsigned 32-bit little-endian integers."""
+        if any(token in text for token in self.added):
+            parts = self.find_added(text)
+            return np.concatenate([np.array([self.added[part]], "<u4") if i % 2 else self._encode_plain(part) for i, part in enumerate(parts)])
+        return self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> np.ndarray:
         head, *rest = _CUT.split(text) if _DOUBLE_SPACE.search(text) else text.split(" ")
         first = array("I", self.encode_ranks(head)).tobytes()
         return self.ids[np.frombuffer(first + b"".join(map(self.known.__getitem__, rest)), np.uint32)]

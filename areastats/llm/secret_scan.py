@@ -50,6 +50,11 @@ def find_spans(blobs: DataFrame) -> DataFrame:
     return found.groupBy("blob").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
+def blob_of(text: Column) -> Column:
+    """The address of a text, by which the ledger knows it; a null text counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
 def scan(documents: DataFrame, ledger: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Findings of every document, scanning only blobs that ``ledger`` does not know for the current rules.
 
@@ -57,17 +62,19 @@ def scan(documents: DataFrame, ledger: str, key: str = "doc_id", text: str = "te
     when it does not exist. Returns ``key``, ``blob`` and ``spans`` (start, rule
     place, end, kind; by start, end exclusive, in characters), an empty array
     where nothing was found. A null text counts as empty; documents with equal
-    texts, repeated rows among them, share one blob; other columns are dropped.
+    texts, repeated rows and rows without a key among them, share one blob; other
+    columns are dropped.
     """
     spark = documents.sparkSession
     versions = documents.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
-        "blob", F.sha2("text", 256))
+        "blob", blob_of(F.col("text")))
     # The ledger must exist before it can be read; writing no rows creates it.
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
     known = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == RULE_VERSION)
     # One document stands for each new blob. Only ids and digests are grouped; its text then moves once, by its own key.
-    new = versions.groupBy("blob").agg(F.min("_key").alias("_key")).join(known.select("blob"), "blob", "left_anti")
-    texts = versions.join(new, ["_key", "blob"]).dropDuplicates(["_key", "blob"])
+    new = versions.groupBy("blob").agg(F.min("_key").alias("_first")).join(known.select("blob"), "blob", "left_anti")
+    stands_in = (versions["blob"] == new["blob"]) & versions["_key"].eqNullSafe(new["_first"])
+    texts = versions.join(new, stands_in, "left_semi").dropDuplicates(["_key", "blob"])
     scanned = new.select("blob").join(find_spans(texts), "blob", "left")
     scanned.select("blob", F.lit(RULE_VERSION).alias("rule_version"), "spans").write.mode("append").parquet(ledger)
 

@@ -102,6 +102,16 @@ def test_secrets_match_a_plain_search_and_are_scanned_once(spark, tmp_path):
     assert {r.doc_id: r.t for r in red.collect()}[5] == "[SECRET],[SECRET]"
 
 
+def test_secrets_of_rows_without_an_id_are_found(spark, tmp_path):
+    # A made-up credential for the test.
+    texts = "doc_id long, text string"
+    ledger = str(tmp_path / "ledger")
+    first = spark.createDataFrame([(None, "api_key: 123456789"), (None, "api_key: 123456789"), (None, None)], texts)
+    assert sorted(len(r.spans) for r in secret_scan.scan(first, ledger).collect()) == [0, 1, 1]
+    later = spark.createDataFrame([(5, "api_key: 123456789")], texts)
+    assert [len(r.spans) for r in secret_scan.scan(later, ledger).collect()] == [1]
+
+
 def test_ngrams_do_not_depend_on_the_block_size(monkeypatch):
     texts = pa.array(["one two three", None, "", "é", "a longer text " * 9, "one two three"])
     whole = linear.character_ngrams(texts, (1, 3, 6), True)

@@ -100,9 +100,8 @@ def test_word_tokenizer_gives_the_tokenizer_files_ids():
     from tokenizers import Tokenizer
 
     full = Tokenizer.from_file(TOKENIZER)
-    full.encode_special_tokens = True
     ours = packing.WordTokenizer(TOKENIZER)
-    for text in ["a  b", "a   b c", " a", "a ", "  ", "", "\n b", "a \n b", "a\x1cb !\x1c x", "<|endoftext|> a", "é\u3000 b", "don't  've", "x \n\n  y z"]:
+    for text in ["a  b", "a   b c", " a", "a ", "  ", "", "\n b", "a \n b", "a\x1cb !\x1c x", "<|endoftext|> a", "a b<|endoftext|><|endoftext|>  c <|endoftext|", "é\u3000 b", "don't  've", "x \n\n  y z"]:
         assert ours.encode(text).tolist() == full.encode(text, add_special_tokens=False).ids, repr(text)
 
 
