@@ -23,9 +23,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi")
+    """Keep the document with the smallest doc_id of each group of near duplicates, and one of identical rows.
+
+    Rows without doc_id belong to no group and stay.
+    """
+    firsts = near_duplicates.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates().unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,10 +40,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
     found = secret_scan.scan(docs, run_folder(spark, "secret-ledger")).where(F.size("spans") > 0)
-    found = found.select("doc_id", "spans").dropDuplicates(["doc_id"])
-    clean = docs.join(found, "doc_id", "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans"))))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = found.select("blob", "spans").dropDuplicates(["blob"])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), secret_scan.blob_of(F.col("text")).alias("blob")).join(found, "blob", "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(secret_scan.redact(F.col("row.text"), F.col("spans")))
+    return rows.withColumn("row", F.col("row").withField("text", text)).select("row.*").withColumn(
+        "n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
