@@ -153,10 +153,24 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         _enough(F.size(F.array_intersect("src_set", "dst_set")), F.size("src_set"), F.size("dst_set"))).select("src", "dst")
 
 
+def _early(place: Column, size: Column) -> Column:
+    """Whether a set of ``size`` must share one of the shingles up to this place with any larger set that is similar.
+
+    A larger set needs more in common, so the smaller one of a pair may look at
+    about half as many shingles: all common ones are at least this share of it.
+    """
+    return (size - place) * (100 + PERCENT) >= size * 2 * PERCENT
+
+
 def _meetings(profiles: DataFrame) -> DataFrame:
-    """Prefix shingles that at least two documents have: shingle, doc_id, size, and its place in the document's order."""
+    """Prefix shingles at which documents may meet: shingle, doc_id, size, and its place in the document's order.
+
+    At least two documents have each, and for one of them it comes early enough.
+    """
     rows = profiles.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "shingle"))
-    return rows.withColumn("met", F.count("*").over(Window.partitionBy("shingle"))).where("met > 1").drop("met")
+    every = Window.partitionBy("shingle")
+    rows = rows.withColumn("met", F.count("*").over(every)).withColumn("early", F.max(_early(F.col("place"), F.col("size"))).over(every))
+    return rows.where("met > 1 and early").drop("met", "early")
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -217,7 +231,8 @@ def _remaining_pairs(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
     # At the first shingle that both have, only it and what follows it in both can be shared.
     most = F.least(size_a - F.col("a.place"), size_b - F.col("b.place"))
-    met = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
+    early = ((size_a <= size_b) & _early(F.col("a.place"), size_a)) | ((size_b <= size_a) & _early(F.col("b.place"), size_b))
+    met = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & early
            & _enough(most, size_a, size_b) & _may_link("a", "b"))
     ends = F.col("a.doc_id"), F.col("b.doc_id")
     return a.join(b, met).select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
