@@ -27,8 +27,10 @@ LONGEST = 5
 BLOCK = 8_000_000
 #: Frequent phrases are recognised by this many bits of a hash. Others that share one are counted in vain, not kept.
 SIEVE_BITS = 26
-#: Many different words follow a short prefix, so its stripe is cut into this many parts.
+#: The stripe of a common prefix is cut into this many parts, as many different words follow it.
 STRIPE_PARTS = 64
+#: A prefix is common if it occurs more than once in this many words, which fewer prefixes than that can do.
+COMMON = 1_000
 #: Phrases of one language are ranked in this many parts first.
 RANK_PARTS = 64
 
@@ -108,24 +110,31 @@ def _phrase_text(block: _Block, at: np.ndarray, size: int) -> pa.Array:
     return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string()))
 
 
-def _stripes(documents: DataFrame, size: int, sieve: np.ndarray | None) -> DataFrame:
-    """Stripes of phrases of ``size`` words (lang, prefix, part, next: word to count), one for each block that has the prefix."""
-    shared = documents.sparkSession.sparkContext.broadcast(sieve)
+def _stripes(documents: DataFrame, size: int, sieve: np.ndarray | None, common: np.ndarray | None) -> DataFrame:
+    """Stripes of phrases of ``size`` words (lang, prefix, part, next: word to count), one for each block that has the prefix.
+
+    ``sieve`` has the slots of frequent phrases of one word less, and ``common``
+    lists those of common ones. The empty prefix is the most common of all.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((sieve, common))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, languages in _blocks(batches):
             if size == 1:
                 at = np.arange(len(block.words))
+                cut = np.ones(len(at), bool)
             else:
-                known = _known(shared.value, block.slots(_language_names(languages), size - 1))
+                slots = block.slots(_language_names(languages), size - 1)
+                known = _known(shared.value[0], slots)
                 at = np.flatnonzero(known[:-1] & known[1:] & (block.pieces[:len(known) - 1] == block.pieces[size - 1:]))
+                cut = np.isin(slots[at], shared.value[1])
             # Number the distinct prefixes, one more word at a time, and then what follows them.
             every = len(block.vocabulary)
             prefix = block.owners[at].astype(np.int64)
             for k in range(size - 1):
                 prefix = np.unique(prefix * every + block.words[at + k], return_inverse=True)[1]
             last = block.words[at + size - 1]
-            part = (block.names[last] % np.uint64(STRIPE_PARTS)).astype(np.int64) if size <= 2 else np.zeros(len(at), np.int64)
+            part = np.where(cut, (block.names[last] % np.uint64(STRIPE_PARTS)).astype(np.int64), 0)
             key = (prefix * STRIPE_PARTS + part) * every + last
             key, first, counts = np.unique(key, return_index=True, return_counts=True)
             stripe = key // max(every, 1)
@@ -151,17 +160,20 @@ def _merged(stripes: DataFrame) -> DataFrame:
         "lang", "prefix", "part", "word").agg(F.sum("n").alias("n")).drop("part")
 
 
-def _sieve(phrases: DataFrame) -> np.ndarray:
-    """One bit for each slot that a phrase (lang, phrase) falls in."""
+def _slots(phrases: DataFrame) -> DataFrame:
+    """The slots that phrases (lang, phrase) fall in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.add(pc.count_substring(batch.column("text"), " "), 1).to_numpy()
             for size in np.unique(sizes):
                 for block, languages in _blocks(iter([batch.filter(pa.array(sizes == size))])):
-                    slots = np.unique(block.slots(_language_names(languages), size)[::size])
-                    yield pa.RecordBatch.from_arrays([pa.array(slots)], ["slot"])
+                    yield pa.RecordBatch.from_arrays([pa.array(block.slots(_language_names(languages), size)[::size])], ["slot"])
+
+    return map_batches(phrases.select("lang", F.col("phrase").alias("text")), run, "slot long")
+
 
-    slots = map_batches(phrases.select("lang", F.col("phrase").alias("text")), run, "slot long")
+def _sieve(slots: DataFrame) -> np.ndarray:
+    """Bytes with one bit for each slot, set for the given ones."""
     table = slots.groupBy(F.expr("slot div 64").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
     sieve = np.zeros(2**SIEVE_BITS // 64, np.int64)
     sieve[table["place"].to_numpy()] = table["bits"].to_numpy()
@@ -178,18 +190,20 @@ def count_phrases(documents: DataFrame, least: int = 100) -> tuple[DataFrame, Da
     documents = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     folder = run_folder(spark, "phrase-counts")
     totals = f"{folder}/totals"
-    sieve = None
+    sieve = common = None
     for size in range(1, LONGEST + 1):
-        merged = _merged(_stripes(documents, size, sieve))
+        merged = _merged(_stripes(documents, size, sieve, common))
         if size == 1:
             # The stripe of the empty prefix is kept whole, as all its words make up the total.
             merged.write.parquet(f"{folder}/words")
             merged = spark.read.parquet(f"{folder}/words")
             merged.groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(totals)
+            words = spark.read.parquet(totals).agg(F.sum("n")).first()[0] or 0
         merged.where(F.col("n") >= least).write.parquet(f"{folder}/phrases/size={size}")
         if size < LONGEST:
-            found = spark.read.parquet(f"{folder}/phrases/size={size}")
-            sieve = _sieve(found.select("lang", _joined("prefix", "word").alias("phrase")))
+            found = spark.read.parquet(f"{folder}/phrases/size={size}").withColumn("phrase", _joined("prefix", "word"))
+            sieve = _sieve(_slots(found))
+            common = _slots(found.where(F.col("n") * COMMON > words)).toArrow()["slot"].to_numpy()
     return spark.read.parquet(f"{folder}/phrases").drop("size"), spark.read.parquet(totals)
 
 
