@@ -94,11 +94,6 @@ def ngram_table(texts: pa.Array, sizes: tuple[int, ...], lower: bool, slots: np.
     return table[:, :-1]
 
 
-def table_rows(table: np.ndarray) -> Rows:
-    """The columns that are set in each row of a table."""
-    return Rows(np.nonzero(table)[1], np.cumsum([0, *np.count_nonzero(table, axis=1)]))
-
-
 def hashed_words(words: list[str]) -> np.ndarray:
     """Slots of feature names."""
     return np.array([int(mix(np.frombuffer(w.encode().ljust(8 * (len(w.encode()) // 8 + 1), b"\0"), "<u8")).sum()
@@ -109,26 +104,38 @@ def logistic(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(z / 2))
 
 
-def fit(rows: Rows, labels: np.ndarray, size: int, decay: float = 1e-4, steps: int = 100,
-        values: np.ndarray | None = None) -> tuple[np.ndarray, float]:
-    """Logistic regression by full-batch Adam; ``values`` are the values of the slots (1 by default).
+def fit(rows: Rows, labels: np.ndarray, size: int, values: np.ndarray | None = None) -> tuple[np.ndarray, float]:
+    """Logistic regression on sparse rows; ``values`` are the values of the slots (1 by default).
 
     Returns a weight for each slot, its value multiplied in, and the intercept.
     """
     used, slots = np.unique(rows.slots, return_inverse=True)
     values = np.ones(len(used)) if values is None else values[used]
-    w, b, owners, n = np.zeros(len(used)), 0.0, rows.owners, max(len(labels), 1)
-    m, v, mb, vb = np.zeros(len(used)), np.zeros(len(used)), 0.0, 0.0
+    owners = rows.owners
+    weights = np.zeros(size)
+    weights[used], intercept = _descend(lambda w: np.bincount(owners, w[slots], len(labels)),
+                                        lambda error: np.bincount(slots, error[owners], len(used)), values, labels, 100)
+    return weights, intercept
+
+
+def fit_table(table: np.ndarray, labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
+    """The same for rows of a table (float32) that tells which features each row has."""
+    return _descend(lambda w: table @ w.astype(np.float32), lambda error: error.astype(np.float32) @ table, values, labels, 60)
+
+
+def _descend(sums: Callable[[np.ndarray], np.ndarray], totals: Callable[[np.ndarray], np.ndarray], values: np.ndarray,
+             labels: np.ndarray, steps: int, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Full-batch Adam: ``sums`` adds up weights by row, ``totals`` the rows' errors by feature."""
+    w, b, n = np.zeros(len(values)), 0.0, max(len(labels), 1)
+    m, v, mb, vb = np.zeros(len(w)), np.zeros(len(w)), 0.0, 0.0
     for step in range(1, steps + 1):
-        error = (logistic(np.bincount(owners, (w * values)[slots], len(labels)) + b) - labels) / n
-        g, gb = values * np.bincount(slots, error[owners], len(used)) + decay * w, error.sum()
+        error = (logistic(sums(w * values) + b) - labels) / n
+        g, gb = values * totals(error) + decay * w, error.sum()
         m, v, mb, vb = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g, 0.9 * mb + 0.1 * gb, 0.99 * vb + 0.01 * gb * gb
         near, far = 1 - 0.9**step, 1 - 0.99**step
         w -= 0.1 * (m / near) / (np.sqrt(v / far) + 1e-8)
         b -= 0.1 * (mb / near) / (np.sqrt(vb / far) + 1e-8)
-    weights = np.zeros(size)
-    weights[used] = w * values
-    return weights, float(b)
+    return w * values, float(b)
 
 
 def calibrate(values: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -137,11 +137,11 @@ def _unpack(bits: pa.Array, slots: pa.Array, n: int) -> tuple[np.ndarray, np.nda
 
 
 class _Counts:
-    """Good and bad documents that have each feature of the text, all of them last, and each slot of the metadata."""
+    """Bad and good documents that have each feature of the text, all of them last, and each of the metadata's ``slots``."""
 
     def __init__(self, n: int):
         self.text = np.zeros((2, n + 1), np.int64)
-        self.metadata = np.zeros((2, 4 << linear.SLOT_BITS), np.int64)
+        self.slots, self.metadata = np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
 
     def add(self, table: np.ndarray, slots: np.ndarray, for_text: np.ndarray, for_metadata: np.ndarray) -> None:
         """Count documents under the labels that each view is to learn; -1 stands for none."""
@@ -150,7 +150,22 @@ class _Counts:
             self.text[label, :-1] += table[rows].sum(axis=0, dtype=np.int64)
             self.text[label, -1] += rows.sum()
             found, times = np.unique(slots[for_metadata == label], return_counts=True)
-            self.metadata[label, found] += times
+            self.add_metadata(found, np.stack([times * (label == 0), times * (label == 1)]))
+
+    def add_metadata(self, slots: np.ndarray, counts: np.ndarray) -> None:
+        """Add counts, bad ones first, of distinct slots; only slots that occur are kept."""
+        merged, at = np.unique(np.append(self.slots, slots), return_inverse=True)
+        total = np.zeros((2, len(merged)), np.int64)
+        total[:, at[:len(self.slots)]] = self.metadata
+        total[:, at[len(self.slots):]] += counts
+        self.slots, self.metadata = merged, total
+
+    def __add__(self, other: _Counts) -> _Counts:
+        both = _Counts(self.text.shape[1] - 1)
+        both.text = self.text + other.text
+        for part in (self, other):
+            both.add_metadata(part.slots, part.metadata)
+        return both
 
 
 def _sure(odds: np.ndarray) -> np.ndarray:
@@ -172,17 +187,17 @@ def _count_sure(features: DataFrame, text: TextView, metadata: MetadataView) ->
                 batch = large.slice(i, _TABLE_ROWS)
                 table, slots = _unpack(batch.column("bits"), batch.column("slots"), n)
                 counts.add(table, slots, _sure(metadata.odds(slots)), _sure(text.odds(table)))
-        for view, found in enumerate((counts.text, counts.metadata)):
-            seen = np.flatnonzero(found.any(axis=0))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), view)), pa.array(seen), pa.array(found[0, seen]),
-                                              pa.array(found[1, seen])], ["view", "slot", "zeros", "ones"])
+        for view, slots, found in ((0, np.arange(n + 1), counts.text), (1, counts.slots, counts.metadata)):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slots), view)), pa.array(slots), pa.array(found[0]), pa.array(found[1])],
+                                             ["view", "slot", "zeros", "ones"])
 
     found = map_batches(features.select("bits", "slots"), run, "view long, slot long, zeros long, ones long").groupBy("view", "slot").agg(
         F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
+    shared.destroy()
     view, slot, zeros, ones = (found[c].to_numpy() for c in ("view", "slot", "zeros", "ones"))
     counts = _Counts(n)
-    for k, into in enumerate((counts.text, counts.metadata)):
-        into[:, slot[view == k]] = zeros[view == k], ones[view == k]
+    counts.text[:, slot[view == 0]] = zeros[view == 0], ones[view == 0]
+    counts.add_metadata(slot[view == 1], np.stack([zeros[view == 1], ones[view == 1]]))
     return counts
 
 
@@ -202,21 +217,21 @@ def train(documents: DataFrame, labels: DataFrame, rounds: int = 3, most_labelle
     table, metadata = _unpack(found["bits"], found["slots"], len(slots))
     known = found["quality"].to_numpy()
     held = np.arange(len(known)) % 4 == 3
-    learned = linear.table_rows(table[~held])
+    learned = table[~held].astype(np.float32)
     own = _Counts(len(slots))
     own.add(table[~held], metadata[~held], known[~held], known[~held])
 
     def learn(more: _Counts) -> tuple[TextView, MetadataView]:
         """Fit both views to the labelled documents, with features valued by all counts."""
-        zeros, ones = own.text + more.text
-        weights, intercept = linear.fit(learned, known[~held].astype(float), len(slots), steps=60,
-                                        values=_ratios(ones[:-1], zeros[:-1], ones[-1], zeros[-1]))
+        both = own + more
+        zeros, ones = both.text
+        weights, intercept = linear.fit_table(learned, known[~held].astype(np.float32), _ratios(ones[:-1], zeros[:-1], ones[-1], zeros[-1]))
         slope, shift = linear.calibrate(table[held] @ weights + intercept, known[held])
         text = TextView(slots, slope * weights, slope * intercept + shift)
-        zeros, ones = own.metadata + more.metadata
-        seen = np.flatnonzero(zeros + ones)
-        every = 1 << linear.SLOT_BITS
-        view = MetadataView(seen, _ratios(ones[seen], zeros[seen], ones[:every].sum(), zeros[:every].sum()), np.zeros(5))
+        zeros, ones = both.metadata
+        # Every document has one slot of the first column.
+        first = both.slots < 1 << linear.SLOT_BITS
+        view = MetadataView(both.slots, _ratios(ones, zeros, ones[first].sum(), zeros[first].sum()), np.zeros(5))
         view.shares = linear.calibrate(view.columns(metadata[held]), known[held])
         return text, view
 
