@@ -105,10 +105,14 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Number and places of the secrets of each kind in every document, scanned with a ledger of this run's own."""
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Number and places of the secrets of each kind in every document.
+
+    With the ``ledger`` folder of earlier runs only new texts are scanned;
+    without one, the run starts a ledger of its own.
+    """
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    found = scan(documents, run_folder(spark, "secret-ledger"))
+    found = scan(documents, ledger or run_folder(spark, "secret-ledger"))
     kinds = F.col("spans.kind")
     counts = [F.size(kinds).cast("long") - F.size(F.array_remove(kinds, kind)) for kind, *_ in RULES]
     counts = [n.alias(f"n_{kind}") for n, (kind, *_) in zip(counts, RULES)]

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -76,11 +77,51 @@ def test_reordered_benchmark_passages_are_found(spark):
             (4, " ".join(item).upper()), (4, " ".join(item).upper()), (5, "")]
     found = decontamination.find_contamination(
         spark.createDataFrame(docs, "doc_id long, text string"),
-        spark.createDataFrame([(7, " ".join(item)), (8, "w1 w2"), (9, None)], "item_id long, text string"))
+        spark.createDataFrame([(7, " ".join(item)), (8, "w20 and"), (9, None)], "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id, r.coverage, r.matches, r.longest) for r in found.collect()) == [
         (1, 7, 1.0, 2, 15), (4, 7, 1.0, 1, 30)]
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    docs = [(1, "he said Forty Two."), (2, "two forty"), (3, "forty two. forty"), (4, "a b c d"), (5, "x a b c d e")]
+    found = decontamination.find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(1, "forty two."), (2, "a b c d"), (3, ""), (4, "a b c d e f")], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.matches, r.longest) for r in found.collect()) == [
+        (1, 1, 1, 2), (3, 1, 1, 2), (4, 2, 1, 4), (5, 2, 1, 4), (5, 4, 1, 5)]
+
+
+def plain_tiling(item, text, least):
+    """Sizes of the matches by comparing every place with every other, longest first."""
+    used, taken, sizes = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(text)):
+                n = 0
+                while (a + n < len(item) and b + n < len(text) and item[a + n] == text[b + n]
+                       and a + n not in used and b + n not in taken):
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < least:
+            return sizes
+        used |= set(range(a, a + n))
+        taken |= set(range(b, b + n))
+        sizes.append(n)
+
+
+def test_tiling_matches_a_place_by_place_search(monkeypatch):
+    rnd = np.random.default_rng(3)
+    for hits in (1, 7, 1_000_000):
+        monkeypatch.setattr(decontamination, "HITS", hits)
+        for letters in (1, 2, 4):
+            item, text = (rnd.integers(0, letters, n).astype(np.uint64) for n in rnd.integers(0, 30, 2))
+            tiles = decontamination.longest_matches(item, text, 3)
+            assert [n for *_, n in tiles] == plain_tiling(item.tolist(), text.tolist(), 3)
+            assert all((item[a:a + n] == text[b:b + n]).all() for a, b, n in tiles)
+
+
 def test_secrets_match_a_plain_search_and_are_scanned_once(spark, tmp_path):
     # Made-up credentials for the test.
     texts = [None, "", "token: secret: abcdefghij", 'ééPASSWORD="abcdefgh1" token=a', "AKIA" + "A" * 12 + " " + "0123456789abcdef" * 3,
