@@ -19,7 +19,7 @@ from areastats.plans import elections as election_plans
 from areastats.plans import observations as obs_plans
 from areastats.plans import panel as panel_plans
 from areastats.plans import unemployment as unemployment_plans
-from areastats.plans import profiles, silver
+from areastats.plans import profiles, silver, transfers
 from areastats.session import run_folder
 from areastats.sources import metadata, pages
 from areastats.sources.tables import (CRIME_DICTIONARY, CRIME_RECORDS, ELECTION_RESULTS, PARTY_LOOKUP,
@@ -365,6 +365,11 @@ def turnout_by_area_round(spark: SparkSession, folder: str) -> DataFrame:
     return election_plans.turnout_by_area_round(_results(spark, folder))
 
 
+def vote_transfer_between_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated split of each first-round choice's voters over the second-round choices, per presidential year."""
+    return transfers.vote_transfer_between_rounds(_results(spark, folder))
+
+
 def validate_election_results(spark: SparkSession, folder: str) -> DataFrame:
     """Result rows that break a basic rule, with the first rule broken."""
     return election_plans.election_quarantine(_results(spark, folder))
