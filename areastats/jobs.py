@@ -19,7 +19,7 @@ from areastats.plans import elections as election_plans
 from areastats.plans import observations as obs_plans
 from areastats.plans import panel as panel_plans
 from areastats.plans import unemployment as unemployment_plans
-from areastats.plans import profiles, silver, transfers
+from areastats.plans import profiles, silver, transfers, vote_shares
 from areastats.session import run_folder
 from areastats.sources import metadata, pages
 from areastats.sources.tables import (CRIME_DICTIONARY, CRIME_RECORDS, ELECTION_RESULTS, PARTY_LOOKUP,
@@ -450,6 +450,11 @@ def presidential_area_profiles(spark: SparkSession, folder: str) -> DataFrame:
         winner_by_area_round(spark, folder), _parties(spark, folder), panel, obs_plans.activity_by_status_code(obs)))
 
 
+def predict_family_vote_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote shares per area, round and family, beside those predicted from the area's profile by a model of the other areas."""
+    return vote_shares.predict_family_vote_share(vote_share_by_family(spark, folder), presidential_area_profiles(spark, folder))
+
+
 def vote_share_by_income_decile(spark: SparkSession, folder: str) -> DataFrame:
     """Presidential votes of each family in poor and in rich communes."""
     return profiles.vote_share_by_income_decile(_results(spark, folder), _parties(spark, folder), _obs(spark, folder))
