@@ -101,21 +101,27 @@ def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return spark.read.parquet(silver.write_table(df, silver_root(spark), name))
 
 
+def _split(spark: SparkSession, name: str, checked: DataFrame) -> DataFrame:
+    """Store rows without a ``reason`` as ``clean_<name>`` and the others as ``quarantined_<name>``; return the latter."""
+    _stored(spark, f"clean_{name}", checked.where("reason is null").drop("reason"))
+    return _stored(spark, f"quarantined_{name}", checked.where("reason is not null"))
+
+
 # --- API pages ---------------------------------------------------------------
 
 def latest_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The current (latest valid) fetch of every API page, without its body."""
-    return pages.latest_api_pages(read_page_log(spark, folder))
+    return _stored(spark, "current_pages", pages.latest_api_pages(read_page_log(spark, folder)))
 
 
 def quarantine_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every fetch that failed or cannot be parsed, with the reason."""
-    return pages.quarantine_api_pages(read_page_log(spark, folder))
+    return _stored(spark, "quarantined_fetches", pages.quarantine_api_pages(read_page_log(spark, folder)))
 
 
 def flatten_observations(spark: SparkSession, folder: str) -> DataFrame:
     """One row per observation of the current pages: merged fields and numeric value."""
-    return _obs(spark, folder)
+    return _stored(spark, silver.OBSERVATION_TABLE, _obs(spark, folder))
 
 
 def observation_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +232,7 @@ def quarterly_rates_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_unemployment_by_area_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """The rate of the most recent workbook release per area and quarter."""
-    return unemployment_plans.latest_unemployment_by_area_quarter(read_grid_rows(spark, folder))
+    return _stored(spark, "current_rates", unemployment_plans.latest_unemployment_by_area_quarter(read_grid_rows(spark, folder)))
 
 
 def unemployment_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,8 +292,8 @@ def estimate_suppressed_crime_counts(spark: SparkSession, folder: str) -> DataFr
 
 
 def validate_crime_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Crime records that break a basic rule, with the first rule broken."""
-    return crime_plans.crime_quarantine(_crime(spark, folder))
+    """Crime records that break a basic rule, with the first rule broken; the others are stored as the clean table."""
+    return _split(spark, "crime_records", crime_plans.validate_crime_records(_crime(spark, folder)))
 
 
 def crime_dictionary_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +328,7 @@ def presidential_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def election_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Result rows that occur more than once, with their number of copies."""
-    return election_plans.election_duplicate_rows(_results(spark, folder))
+    return _stored(spark, "repeated_election_rows", election_plans.election_duplicate_rows(_results(spark, folder)))
 
 
 def vote_totals_by_candidate(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,7 +353,7 @@ def commune_vote_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def polling_station_share_check(spark: SparkSession, folder: str) -> DataFrame:
     """Polling stations whose vote shares do not add up to 100, or have gaps."""
-    return election_plans.polling_station_share_check(_results(spark, folder))
+    return _stored(spark, "flagged_polling_stations", election_plans.polling_station_share_check(_results(spark, folder)))
 
 
 def candidate_family_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,8 +377,8 @@ def vote_transfer_between_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_election_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Result rows that break a basic rule, with the first rule broken."""
-    return election_plans.election_quarantine(_results(spark, folder))
+    """Result rows that break a basic rule, with the first rule broken; the others are stored as the clean table."""
+    return _split(spark, "election_results", election_plans.validate_election_results(_results(spark, folder)))
 
 
 def approx_bureaux_per_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,8 +409,9 @@ def area_year_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Crime, unemployment, age bands and income side by side per departement and year."""
     # Both page-derived inputs come from one flat-observation plan of the page log.
     obs = _obs(spark, folder)
-    return panel_plans.area_year_panel(crime_by_area_year(spark, folder), unemployment_by_area_year(spark, folder),
-                                       obs_plans.population_by_age_band(obs), obs_plans.income_by_area_year(obs))
+    return _stored(spark, "area_year_panel", panel_plans.area_year_panel(
+        crime_by_area_year(spark, folder), unemployment_by_area_year(spark, folder),
+        obs_plans.population_by_age_band(obs), obs_plans.income_by_area_year(obs)))
 
 
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:

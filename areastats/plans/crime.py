@@ -212,10 +212,6 @@ def validate_crime_records(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", reason)
 
 
-def crime_quarantine(records: DataFrame) -> DataFrame:
-    return validate_crime_records(records).where(F.col("reason").isNotNull())
-
-
 VALIDATE_CRIME_RECORDS_SQL = """
 SELECT * FROM (
   SELECT *, CASE WHEN Code_departement IS NULL THEN 'null_code'

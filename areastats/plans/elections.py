@@ -226,10 +226,6 @@ def validate_election_results(results: DataFrame) -> DataFrame:
     return results.withColumn("reason", reason)
 
 
-def election_quarantine(results: DataFrame) -> DataFrame:
-    return validate_election_results(results).where(F.col("reason").isNotNull())
-
-
 def approx_bureaux_per_area(results: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct polling stations per election and departement."""
     rows = results.where(F.col("id_election").isNotNull() & F.col("code_departement").isNotNull()
