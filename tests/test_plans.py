@@ -3,6 +3,8 @@
 import pytest
 
 from areastats import jobs
+from areastats.plans import elections
+from areastats.sources.tables import ELECTION_RESULTS, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -28,7 +30,7 @@ def test_candidates_read_four_columns_and_push_the_filter(spark, sf001):
 
 
 def test_polling_check_shuffles_once(spark, sf001):
-    plan = executed(jobs.polling_station_share_check(spark, sf001))
+    plan = executed(elections.polling_station_share_check(read_table(spark, sf001, ELECTION_RESULTS)))
     assert plan.count("Exchange hashpartitioning") == 1
 
 
