@@ -24,7 +24,7 @@ from areastats.session import run_folder
 
 LONGEST = 5
 #: Bytes of text counted at a time; a longer piece is counted whole.
-BLOCK = 8_000_000
+BLOCK = 16_000_000
 #: Frequent phrases are recognised by this many bits of a hash. Others that share one are counted in vain, not kept.
 SIEVE_BITS = 26
 #: The stripe of a common prefix is cut into this many parts, as many different words follow it.
@@ -93,7 +93,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, list[st
         data, ends = text_bytes(pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())))
         begin = 0
         while begin < len(data):
-            end = _next_border(data, min(begin + BLOCK, len(data)))
+            left = len(data) - begin
+            end = _next_border(data, begin + -(-left // -(-left // BLOCK)))
             yield _Block(_LOWER[data[begin:end]], owners, ends[1:] - begin), languages.dictionary.to_pylist()
             begin = end
 
@@ -111,8 +112,10 @@ def _phrase_text(block: _Block, at: np.ndarray, size: int) -> pa.Array:
 
 
 def _stripes(documents: DataFrame, size: int, sieve: np.ndarray | None, common: np.ndarray | None) -> DataFrame:
-    """Stripes of phrases of ``size`` words (lang, prefix, part, next: word to count), one for each block that has the prefix.
+    """Stripes of phrases of ``size`` words, one for each block that has the prefix: lang, prefix, part, words, counts.
 
+    ``words`` are the next words, joined by spaces, and ``counts`` how often each
+    follows, which takes half the room of a map.
     ``sieve`` has the slots of frequent phrases of one word less, and ``common``
     lists those of common ones. The empty prefix is the most common of all.
     """
@@ -140,14 +143,15 @@ def _stripes(documents: DataFrame, size: int, sieve: np.ndarray | None, common:
             stripe = key // max(every, 1)
             begins = np.flatnonzero(np.append(True, stripe[1:] != stripe[:-1])) if len(key) else np.zeros(0, np.int64)
             heads = first[begins]
-            following = pa.MapArray.from_arrays(
-                pa.array(np.append(begins, len(key)), pa.int32()), block.vocabulary.take(pa.array(last[first])).cast(pa.string()), pa.array(counts, pa.int64()))
+            borders = pa.array(np.append(begins, len(key)), pa.int32())
+            following = pa.ListArray.from_arrays(borders, block.vocabulary.take(pa.array(last[first])).cast(pa.string()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(languages, pa.string()).take(pa.array(block.owners[at[heads]])),
-                 _phrase_text(block, at[heads], size - 1).cast(pa.string()), pa.array(part[heads], pa.int32()), following],
-                ["lang", "prefix", "part", "next"])
+                 _phrase_text(block, at[heads], size - 1).cast(pa.string()), pa.array(part[heads], pa.int32()),
+                 pc.binary_join(following, " "), pa.ListArray.from_arrays(borders, pa.array(counts, pa.int32()))],
+                ["lang", "prefix", "part", "words", "counts"])
 
-    return map_batches(documents, run, "lang string, prefix string, part int, next map<string, long>")
+    return map_batches(documents, run, "lang string, prefix string, part int, words string, counts array<int>")
 
 
 def _merged(stripes: DataFrame) -> DataFrame:
@@ -156,7 +160,8 @@ def _merged(stripes: DataFrame) -> DataFrame:
     Stripes of one prefix meet in one task and are added up there word by word.
     """
     dealt = stripes.repartition("lang", "prefix", "part")
-    return dealt.select("lang", "prefix", "part", F.explode("next").alias("word", "n")).groupBy(
+    counters = F.arrays_zip(F.split("words", " ").alias("word"), F.col("counts").alias("n"))
+    return dealt.select("lang", "prefix", "part", F.inline(counters).alias("word", "n")).groupBy(
         "lang", "prefix", "part", "word").agg(F.sum("n").alias("n")).drop("part")
 
 
