@@ -19,7 +19,7 @@ from areastats.plans import elections as election_plans
 from areastats.plans import observations as obs_plans
 from areastats.plans import panel as panel_plans
 from areastats.plans import unemployment as unemployment_plans
-from areastats.plans import profiles, silver, transfers, vote_shares
+from areastats.plans import profiles, refresh, silver, transfers, vote_shares
 from areastats.session import run_folder
 from areastats.sources import metadata, pages
 from areastats.sources.tables import (CRIME_DICTIONARY, CRIME_RECORDS, ELECTION_RESULTS, PARTY_LOOKUP,
@@ -107,6 +107,21 @@ def _split(spark: SparkSession, name: str, checked: DataFrame) -> DataFrame:
     return _stored(spark, f"quarantined_{name}", checked.where("reason is not null"))
 
 
+def silver_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the silver tables of the statistics API up to date and log what each day's fetches changed in them.
+
+    Replaces the tables and their log ``silver_changes``, so running it again on
+    the same pages leaves both as they are. Nothing is replaced if a table can't
+    be built for the end of one of the days.
+    """
+    statuses = read_table(spark, folder, STATUS_LOOKUP)
+    dated = _stored(spark, "dated_observations", refresh.dated_observations(read_page_log(spark, folder)))
+    changes = _stored(spark, "silver_changes", refresh.daily_changes(dated, statuses))
+    for name, table in refresh.silver_tables(dated.where("until is null"), statuses).items():
+        _stored(spark, name, table)
+    return changes
+
+
 # --- API pages ---------------------------------------------------------------
 
 def latest_api_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,11 +43,11 @@ def population_totals(obs: DataFrame) -> DataFrame:
     return obs.where((F.col("dataset") == "population_age") & field_is("SEX", "_T") & field_is("PCS", "_T"))
 
 
-def population_by_age_band(obs: DataFrame) -> DataFrame:
-    """Departement x census year with the three age-band counts (no aggregation)."""
+def population_by_age_band(obs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Departement x census year with the three age-band counts (no aggregation), for each value of the columns ``by``."""
     dep = _with_year(population_totals(obs).where(has_geo_token("DEP"))).select(
-        F.element_at(F.split(_f("GEO"), "-"), -1).alias("Code_departement"), "annee", _f("AGE").alias("AGE"), "value")
-    return pivot_unique(dep, ["Code_departement", "annee"], "AGE", "value", AGE_BANDS, "age band")
+        *by, F.element_at(F.split(_f("GEO"), "-"), -1).alias("Code_departement"), "annee", _f("AGE").alias("AGE"), "value")
+    return pivot_unique(dep, [*by, "Code_departement", "annee"], "AGE", "value", AGE_BANDS, "age band")
 
 
 def pivot_age_bands_all_levels(obs: DataFrame) -> DataFrame:
@@ -75,10 +75,10 @@ def income_rows(obs: DataFrame) -> DataFrame:
                      & field_is("TPH_FISCAL", "_T") & field_is("UNIT_MEASURE", "EUR_YR"))
 
 
-def income_by_area_year(obs: DataFrame) -> DataFrame:
-    """Median standard of living per departement observation (repeats kept)."""
+def income_by_area_year(obs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Median standard of living per departement observation (repeats kept), with the columns ``by``."""
     return _with_year(income_rows(obs).where(has_geo_token("DEP"))).select(
-        geo_token(2).alias("Code_departement"), "annee", F.col("value").alias("revenu_moyen"))
+        *by, geo_token(2).alias("Code_departement"), "annee", F.col("value").alias("revenu_moyen"))
 
 
 def income_interdecile_ratio(obs: DataFrame) -> DataFrame:
@@ -142,22 +142,22 @@ def activity_rows(obs: DataFrame) -> DataFrame:
                      & field_is("SEX", "_T") & field_is("EDUC", "_T"))
 
 
-def activity_by_status_code(obs: DataFrame) -> DataFrame:
-    """Departement x (year - 1) x status code with three age bands (0 when absent)."""
+def activity_by_status_code(obs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Departement x (year - 1) x status code with three age bands (0 when absent), for each value of the columns ``by``."""
     rows = _with_year(activity_rows(obs).where(_f("EMPSTA_ENQ").isin(ACTIVITY_STATUSES) & geo_token(2).isNotNull()), -1).select(
-        geo_token(2).alias("Code_departement"), "annee",
+        *by, geo_token(2).alias("Code_departement"), "annee",
         _f("EMPSTA_ENQ").alias("EMPSTA_ENQ"), _f("AGE").alias("AGE"), "value")
-    wide = pivot_unique(rows, ["Code_departement", "annee", "EMPSTA_ENQ"], "AGE", "value", ACTIVITY_BANDS,
+    wide = pivot_unique(rows, [*by, "Code_departement", "annee", "EMPSTA_ENQ"], "AGE", "value", ACTIVITY_BANDS,
                         "age band")
     return wide.fillna(0.0, subset=list(ACTIVITY_BANDS.values()))
 
 
-def activity_by_status_age(obs: DataFrame, status_lookup: DataFrame) -> DataFrame:
+def activity_by_status_age(obs: DataFrame, status_lookup: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The activity table by status code, with the status's label in place of its code."""
-    wide = activity_by_status_code(obs)
+    wide = activity_by_status_code(obs, by)
     labels = build_lookup(status_lookup, "EMPSTA_ENQ", ["Statut_emploi"])
     labelled = lookup_join(wide, fold_text(F.col("EMPSTA_ENQ")), labels)
-    return labelled.select("Code_departement", "annee", "Statut_emploi", *ACTIVITY_BANDS.values())
+    return labelled.select(*by, "Code_departement", "annee", "Statut_emploi", *ACTIVITY_BANDS.values())
 
 
 def activity_long_by_band(wide: DataFrame) -> DataFrame:

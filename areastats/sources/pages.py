@@ -118,17 +118,17 @@ def _observation_from_variant(o: Column) -> Column:
         .alias("measures"))
 
 
-def observation_parts(pages: DataFrame) -> DataFrame:
-    """One row per observation: url, dataset, obs_index, dims, attrs and raw value."""
+def observation_parts(pages: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per observation: url, dataset, obs_index, dims, attrs, raw value, and the page's columns ``also``."""
     typed = F.from_json("body", OBSERVATION_SCHEMA, _JSON_OPTIONS)
     loose = F.from_json("body", ENVELOPE_SCHEMA, _JSON_OPTIONS)
     obs = bind(typed, lambda t: F.when(t["_corrupt"].isNull(), t["observations"]).otherwise(
         F.transform(loose["observations"], _observation_from_variant)))
-    exploded = pages.select("url", "dataset", F.posexplode(obs).alias("obs_index", "o"))
+    exploded = pages.select("url", "dataset", *also, F.posexplode(obs).alias("obs_index", "o"))
     return exploded.select(
         "url", "dataset", F.col("obs_index").cast("int").alias("obs_index"),
         F.col("o.dimensions").alias("dims"), F.col("o.attributes").alias("attrs"),
-        F.col("o.measures.OBS_VALUE_NIVEAU.value").alias("raw_value"))
+        F.col("o.measures.OBS_VALUE_NIVEAU.value").alias("raw_value"), *also)
 
 
 def merged_fields(dims: Column, attrs: Column) -> Column:
@@ -150,12 +150,12 @@ def numeric_value(raw: Column) -> Column:
             .when(t == "STRING", to_number(F.try_variant_get(raw, "$", "string"))))
 
 
-def flatten_observations(current: DataFrame) -> DataFrame:
-    """One row per observation of the given current pages; numbers among the fields keep their own text."""
+def flatten_observations(current: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per observation of the given pages, with their columns ``also``; numbers among the fields keep their own text."""
     exact = F.when(F.col("body").rlike(_NESTED_FIELD), F.col("body")).otherwise(F.regexp_replace("body", _NUMBER, '$1"$2"'))
-    parts = observation_parts(current.select("url", "dataset", exact.alias("body")))
+    parts = observation_parts(current.select("url", "dataset", exact.alias("body"), *also), also)
     return parts.select("url", "obs_index", "dataset", merged_fields(F.col("dims"), F.col("attrs")).alias("fields"),
-                        numeric_value(F.col("raw_value")).alias("value"))
+                        numeric_value(F.col("raw_value")).alias("value"), *also)
 
 
 def observations(pages: DataFrame) -> DataFrame:
