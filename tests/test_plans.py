@@ -37,3 +37,15 @@ def test_polling_check_shuffles_once(spark, sf001):
 def test_winner_limits_before_the_shuffle(spark, sf001):
     plan = executed(jobs.winner_by_area_round(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_duplicate_search_shuffles_few_whole_rows(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As for a table too large to be broadcast.
+    try:
+        rows = spark.range(20_000).selectExpr("if(id < 10, 0, id) as id", "nullif(id % 2, 1) as other")
+        found = elections.election_duplicate_rows(rows)
+        assert "SortMergeJoin" not in executed(found)
+        assert sorted(map(tuple, found.collect()), key=str) == [(0, 0, 5), (0, None, 5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
