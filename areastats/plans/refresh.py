@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from areastats.plans import observations as obs_plans
-from areastats.sources.pages import flatten_observations, geo_token, has_geo_token, valid_fetches
+from areastats.sources.pages import fetch_times, fetches_at, flatten_observations, geo_token, has_geo_token
 
 #: Table, its dataset, and how many years before the observed one its rows stand.
 TABLES = {"population_by_age_band": ("population_age", 0), "income_by_area_year": ("living_standard", 0),
@@ -30,10 +30,11 @@ def dated_observations(pages: DataFrame) -> DataFrame:
     ``until`` is the first day on which they are no longer current, null for
     those that still are. Fetches without a time belong to no day and are left out.
     """
-    valid = valid_fetches(pages.where("fetched_at is not null")).withColumn("since", _utc_day(F.col("fetched_at")))
-    last = valid.groupBy("url", "since").agg(F.max_by(F.struct("dataset", "body"), F.struct("fetched_at", "body")).alias("w"))
+    timed = pages.where("fetched_at is not null")
+    last = fetch_times(timed).groupBy("url", _utc_day(F.timestamp_micros("time")).alias("since")).agg(
+        F.max("time").alias("time"), F.max_by("n_observations", "time").alias("n_observations"))
     until = F.lead("since").over(Window.partitionBy("url").orderBy("since"))
-    versions = last.select("url", "since", "w.*", until.alias("until"))
+    versions = fetches_at(timed, last.withColumn("until", until))
     return flatten_observations(versions, ("since", "until")).where(has_geo_token("DEP"))
 
 

@@ -4,7 +4,9 @@ import pytest
 
 from areastats import jobs
 from areastats.plans import elections
+from areastats.sources.pages import current_pages
 from areastats.sources.tables import ELECTION_RESULTS, read_table
+from tests.pagebuild import at, body, obs, page_log
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -49,3 +51,22 @@ def test_duplicate_search_shuffles_few_whole_rows(spark):
         assert sorted(map(tuple, found.collect()), key=str) == [(0, 0, 5), (0, None, 5)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _made_up_log(spark):
+    """Invented pages: fetched once, at two times, and several times at once with valid and broken bodies."""
+    def page(*values):
+        return body([obs({"GEO": "x"}, v) for v in values])
+
+    return page_log(spark, [
+        ("once", "demo", 1, at(1), 200, page(1)), ("twice", "demo", 1, at(1), 200, page(1, 2)), ("twice", "demo", 1, at(2), 200, page(1, 3)),
+        ("tied", "demo", 1, at(1), 200, page(5)), ("tied", "demo", 1, at(1), 200, page(4)), ("tied", "demo", 1, at(1), 200, page(4)),
+        ("tied", "demo", 1, at(2), 200, page(7)), ("tied", "demo", 1, at(2), 200, page(8)), ("tied", "demo", 1, at(2), 200, "{z"),
+        ("timeless", "demo", 1, None, 200, page(1)), ("broken", "demo", 1, at(1), 500, page(1)), (None, "demo", 1, at(1), 200, page(6, 6))])
+
+
+def test_current_pages_are_not_sorted_with_their_bodies(spark):
+    found = current_pages(_made_up_log(spark))
+    assert "ShuffledHashJoin" in executed(found)
+    got = {r.url: (r.fetched_at and r.fetched_at.day, r.n_observations, '"value": 8' in r.body) for r in found.collect()}
+    assert got == {"once": (1, 1, False), "twice": (2, 2, False), "tied": (2, 1, True), "timeless": (None, 1, False), None: (1, 2, False)}
