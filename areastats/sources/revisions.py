@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areastats.sources.pages import flatten_observations, valid_fetches
+from areastats.sources.pages import NO_TIME, fetch_times, fetches_at, flatten_observations
 
 
 def page_revision_changes(pages: DataFrame) -> DataFrame:
     """Per url fetched validly at two or more times, observations whose value changed."""
-    valid = valid_fetches(pages)
-    order = F.struct("fetched_at", "body")
-    keep = F.struct("dataset", "fetched_at", "body")
-    ends = valid.groupBy("url").agg(F.min_by(keep, order).alias("first"), F.max_by(keep, order).alias("latest"),
-                                    F.min("fetched_at").alias("_from"), F.max("fetched_at").alias("_to")).where("_from < _to")
-    first = flatten_observations(ends.select("url", "first.dataset", "first.body")).select(
-        "url", "obs_index", F.col("value").alias("old_value"))
-    latest = flatten_observations(ends.select("url", "latest.dataset", "latest.body")).select(
-        "url", "obs_index", "fields", F.col("value").alias("new_value"))
-    times = ends.select("url", F.col("first.fetched_at").alias("first_fetched_at"),
-                        F.col("latest.fetched_at").alias("latest_fetched_at"))
-    changed = first.join(latest, ["url", "obs_index"]).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-    return changed.join(times, "url").select("url", "obs_index", "fields", "old_value", "new_value",
-                                             "first_fetched_at", "latest_fetched_at")
+    known = F.nullif("time", F.lit(NO_TIME))
+    ends = fetch_times(pages).groupBy("url").agg(
+        F.min("time").alias("first"), F.min_by("n_observations", "time").alias("n_first"),
+        F.max("time").alias("latest"), F.max_by("n_observations", "time").alias("n_latest"),
+        F.min(known).alias("_from"), F.max(known).alias("_to")).where("_from < _to")
+
+    def observations_at(end: str, best: Callable[..., Column]) -> DataFrame:
+        chosen = ends.select("url", F.col(end).alias("time"), F.col(f"n_{end}").alias("n_observations"))
+        return flatten_observations(fetches_at(pages, chosen, best), ("fetched_at",))
+
+    first = observations_at("first", F.min_by).select(
+        "url", "obs_index", F.col("value").alias("old_value"), F.col("fetched_at").alias("first_fetched_at"))
+    latest = observations_at("latest", F.max_by).select(
+        "url", "obs_index", "fields", F.col("value").alias("new_value"), F.col("fetched_at").alias("latest_fetched_at"))
+    changed = latest.join(first.hint("shuffle_hash"), ["url", "obs_index"]).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return changed.select("url", "obs_index", "fields", "old_value", "new_value", "first_fetched_at", "latest_fetched_at")

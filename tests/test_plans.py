@@ -5,6 +5,7 @@ import pytest
 from areastats import jobs
 from areastats.plans import elections
 from areastats.sources.pages import current_pages
+from areastats.sources.revisions import page_revision_changes
 from areastats.sources.tables import ELECTION_RESULTS, read_table
 from tests.pagebuild import at, body, obs, page_log
 
@@ -70,3 +71,9 @@ def test_current_pages_are_not_sorted_with_their_bodies(spark):
     assert "ShuffledHashJoin" in executed(found)
     got = {r.url: (r.fetched_at and r.fetched_at.day, r.n_observations, '"value": 8' in r.body) for r in found.collect()}
     assert got == {"once": (1, 1, False), "twice": (2, 2, False), "tied": (2, 1, True), "timeless": (None, 1, False), None: (1, 2, False)}
+
+
+def test_revisions_are_not_sorted_with_their_bodies(spark):
+    found = page_revision_changes(_made_up_log(spark))
+    assert "ShuffledHashJoin" in executed(found)
+    assert sorted((r.url, r.obs_index, r.old_value, r.new_value) for r in found.collect()) == [("tied", 0, 4.0, 8.0), ("twice", 1, 2.0, 3.0)]
