@@ -4,7 +4,7 @@ import pytest
 
 from areastats import jobs
 from areastats.plans import elections
-from areastats.sources.pages import current_pages
+from areastats.sources.pages import current_pages, valid_fetches
 from areastats.sources.revisions import page_revision_changes
 from areastats.sources.tables import ELECTION_RESULTS, read_table
 from tests.pagebuild import at, body, obs, page_log
@@ -77,3 +77,8 @@ def test_revisions_are_not_sorted_with_their_bodies(spark):
     found = page_revision_changes(_made_up_log(spark))
     assert "ShuffledHashJoin" in executed(found)
     assert sorted((r.url, r.obs_index, r.old_value, r.new_value) for r in found.collect()) == [("tied", 0, 4.0, 8.0), ("twice", 1, 2.0, 3.0)]
+
+
+def test_checking_a_fetch_lists_its_observations_once(spark):
+    plan = executed(valid_fetches(_made_up_log(spark)))
+    assert plan.count("[0].observations") == 1
