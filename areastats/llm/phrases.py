@@ -1,10 +1,11 @@
-"""Phrases whose words belong together, found by counting what follows every frequent phrase.
-
-The counts are kept in stripes: each phrase, as a prefix, has a counter of its
-next words. One pass over the texts makes the stripes of one phrase length;
-those of the same prefix are merged word by word. A longer phrase is counted only
-where the phrase without its last word and that without its first are frequent,
-which no frequent phrase fails.
+"""Phrases whose words belong together, found by counting ever longer phrases.
+
+Words that occur often enough are numbered, and so are the frequent phrases of
+each length. A longer phrase is counted only where the phrase without its last
+word and that without its first are frequent, which no frequent phrase fails.
+It is counted as a pair of numbers: that of the phrase without its last word, and
+that of the last word. What a stretch of text adds to the counts is thus bounded by
+its own words, however many phrases are frequent.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,12 +27,10 @@ from areastats.session import run_folder
 LONGEST = 5
 #: Bytes of text counted at a time; a longer piece is counted whole.
 BLOCK = 16_000_000
-#: Frequent phrases are recognised by this many bits of a hash. Others that share one are counted in vain, not kept.
-SIEVE_BITS = 26
-#: The stripe of a common prefix is cut into this many parts, as many different words follow it.
-STRIPE_PARTS = 64
-#: A prefix is common if it occurs more than once in this many words, which fewer prefixes than that can do.
-COMMON = 1_000
+#: The words of one language are added up in this many parts.
+WORD_PARTS = 64
+#: Phrases of one length are added up in this many parts, at most 65,536.
+PHRASE_PARTS = 2_048
 #: Phrases of one language are ranked in this many parts first.
 RANK_PARTS = 64
 
@@ -40,7 +40,8 @@ _KIND[[0x20, 0x09]] = _BLANK
 _KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = _BORDER
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-_PLACE_VALUES = mix(np.arange(2001, 2001 + LONGEST, dtype=np.uint64)) | np.uint64(1)
+#: Ends each list of keys, so that every search in it finds a place.
+_END = np.iinfo(np.int64).max
 
 
 class _Block:
@@ -59,19 +60,18 @@ class _Block:
         self.words = words.indices.to_numpy().astype(np.int64)
         self.pieces = np.cumsum(kind == _BORDER, dtype=np.int32)[starts]
         self.owners = owners[np.searchsorted(ends, starts, "right")]
-        self.names = pd.util.hash_array(self.vocabulary.to_numpy(zero_copy_only=False), categorize=False)
 
-    def slots(self, languages: np.ndarray, size: int) -> np.ndarray:
-        """Place in the sieve of the phrase of ``size`` words that begins at each word, whatever its pieces."""
-        names, count = self.names[self.words], max(len(self.words) - size + 1, 0)
-        total = languages[self.owners[:count]]
-        for k in range(size):
-            total = total + names[k:k + count] * _PLACE_VALUES[k]
-        return (mix(total) >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+    def numbers(self, languages: list[str], frequent: pa.Array) -> np.ndarray:
+        """The place of each word among the frequent ones of its language, or -1."""
+        every = max(len(self.vocabulary), 1)
+        which, distinct = pd.factorize(self.owners * np.int64(every) + self.words)
+        labels = _labels(pa.array(languages, pa.large_string()).take(pa.array(distinct // every)), self.vocabulary.take(pa.array(distinct % every)))
+        return pc.index_in(labels, value_set=frequent).fill_null(-1).to_numpy().astype(np.int64)[which]
 
 
-def _language_names(languages: list[str]) -> np.ndarray:
-    return pd.util.hash_array(np.array(languages, object), categorize=False)
+def _labels(languages: pa.Array, words: pa.Array) -> pa.Array:
+    """Languages and words as one text; words have no spaces, so no two pairs look the same."""
+    return pc.binary_join_element_wise(languages, words, pa.scalar(" ", pa.large_string()))
 
 
 def _next_border(data: np.ndarray, end: int) -> int:
@@ -99,90 +99,93 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, list[st
             begin = end
 
 
-def _known(sieve: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (sieve[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-
-
-def _phrase_text(block: _Block, at: np.ndarray, size: int) -> pa.Array:
-    """The ``size`` words from each place on, joined by spaces."""
-    if not size:
-        return pa.array([""] * len(at), pa.large_string())
-    words = [block.vocabulary.take(pa.array(block.words[at + k])) for k in range(size)]
-    return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string()))
-
-
-def _stripes(documents: DataFrame, size: int, sieve: np.ndarray | None, common: np.ndarray | None) -> DataFrame:
-    """Stripes of phrases of ``size`` words, one for each block that has the prefix: lang, prefix, part, words, counts.
+def _word_counts(documents: DataFrame) -> DataFrame:
+    """How often each word occurs: lang, word, n.
 
-    ``words`` are the next words, joined by spaces, and ``counts`` how often each
-    follows, which takes half the room of a map.
-    ``sieve`` has the slots of frequent phrases of one word less, and ``common``
-    lists those of common ones. The empty prefix is the most common of all.
+    Each block sends its words in a few parts, joined by spaces, with their counts.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((sieve, common))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, languages in _blocks(batches):
-            if size == 1:
-                at = np.arange(len(block.words))
-                cut = np.ones(len(at), bool)
-            else:
-                slots = block.slots(_language_names(languages), size - 1)
-                known = _known(shared.value[0], slots)
-                at = np.flatnonzero(known[:-1] & known[1:] & (block.pieces[:len(known) - 1] == block.pieces[size - 1:]))
-                cut = np.isin(slots[at], shared.value[1])
-            # Number the distinct prefixes, one more word at a time, and then what follows them.
-            every = len(block.vocabulary)
-            prefix = block.owners[at].astype(np.int64)
-            for k in range(size - 1):
-                prefix = np.unique(prefix * every + block.words[at + k], return_inverse=True)[1]
-            last = block.words[at + size - 1]
-            part = np.where(cut, (block.names[last] % np.uint64(STRIPE_PARTS)).astype(np.int64), 0)
-            key = (prefix * STRIPE_PARTS + part) * every + last
-            key, first, counts = np.unique(key, return_index=True, return_counts=True)
-            stripe = key // max(every, 1)
-            begins = np.flatnonzero(np.append(True, stripe[1:] != stripe[:-1])) if len(key) else np.zeros(0, np.int64)
-            heads = first[begins]
-            borders = pa.array(np.append(begins, len(key)), pa.int32())
-            following = pa.ListArray.from_arrays(borders, block.vocabulary.take(pa.array(last[first])).cast(pa.string()))
+            every = max(len(block.vocabulary), 1)
+            part = (pd.util.hash_array(block.vocabulary.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(WORD_PARTS)).astype(np.int64)
+            key, counts = np.unique((block.owners * np.int64(WORD_PARTS) + part[block.words]) * every + block.words, return_counts=True)
+            heads, borders = _runs(key // every)
+            following = pa.ListArray.from_arrays(borders, block.vocabulary.take(pa.array(key % every)).cast(pa.string()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(languages, pa.string()).take(pa.array(block.owners[at[heads]])),
-                 _phrase_text(block, at[heads], size - 1).cast(pa.string()), pa.array(part[heads], pa.int32()),
+                [pa.array(languages, pa.string()).take(pa.array(heads // WORD_PARTS)), pa.array(heads % WORD_PARTS, pa.int32()),
                  pc.binary_join(following, " "), pa.ListArray.from_arrays(borders, pa.array(counts, pa.int32()))],
-                ["lang", "prefix", "part", "words", "counts"])
+                ["lang", "part", "words", "counts"])
 
-    return map_batches(documents, run, "lang string, prefix string, part int, words string, counts array<int>")
+    dealt = map_batches(documents, run, "lang string, part int, words string, counts array<int>").repartition("lang", "part")
+    counters = F.arrays_zip(F.split("words", " ").alias("word"), F.col("counts").alias("n"))
+    return dealt.select("lang", "part", F.inline(counters).alias("word", "n")).groupBy("lang", "part", "word").agg(F.sum("n").alias("n")).drop("part")
 
 
-def _merged(stripes: DataFrame) -> DataFrame:
-    """How often each word follows each prefix: lang, prefix, word, n.
+def _runs(values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The value of each run of equal values, and where the runs begin and the last ends."""
+    begins = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+    return values[begins], pa.array(np.append(begins, len(values)), pa.int32())
 
-    Stripes of one prefix meet in one task and are added up there word by word.
-    """
-    dealt = stripes.repartition("lang", "prefix", "part")
-    counters = F.arrays_zip(F.split("words", " ").alias("word"), F.col("counts").alias("n"))
-    return dealt.select("lang", "prefix", "part", F.inline(counters).alias("word", "n")).groupBy(
-        "lang", "prefix", "part", "word").agg(F.sum("n").alias("n")).drop("part")
 
+def _longer_phrases(block: _Block, words: np.ndarray, count: int, known_keys: list[np.ndarray]) -> np.ndarray:
+    """Keys of the phrases in a block that are one word longer than the longest known ones and may be frequent.
 
-def _slots(phrases: DataFrame) -> DataFrame:
-    """The slots that phrases (lang, phrase) fall in."""
+    ``words`` has the numbers of the block's words, of which there are ``count``.
+    The key of a phrase is the number of the phrase without its last word, times
+    ``count``, plus the number of that word; its own number is the place of its
+    key in the sorted ``known_keys`` of its length.
+    """
+    known = words
+    for size, keys in enumerate([*known_keys, None], 2):
+        places = max(len(known) - 1, 0)
+        at = np.flatnonzero((known[:-1] >= 0) & (known[1:] >= 0) & (block.pieces[:places] == block.pieces[size - 1:]))
+        found = known[at] * count + words[at + size - 1]
+        if keys is None:
+            return found
+        number = np.searchsorted(keys, found)
+        known = np.full(places, -1)
+        known[at] = np.where(keys[number] == found, number, -1)
+
+
+def _phrase_counts(documents: DataFrame, shared: Broadcast) -> DataFrame:
+    """How often each phrase occurs that is one word longer than the longest known ones: key, n.
+
+    Takes the frequent words and the keys of frequent phrases of each length.
+    Each block sends its distinct phrases and their counts in a fixed number of
+    parts, so that it sends no more than it has words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.add(pc.count_substring(batch.column("text"), " "), 1).to_numpy()
-            for size in np.unique(sizes):
-                for block, languages in _blocks(iter([batch.filter(pa.array(sizes == size))])):
-                    yield pa.RecordBatch.from_arrays([pa.array(block.slots(_language_names(languages), size)[::size])], ["slot"])
+        frequent, known_keys = shared.value
+        labels = _labels(frequent["lang"], frequent["word"])
+        for block, languages in _blocks(batches):
+            key, counts = np.unique(_longer_phrases(block, block.numbers(languages, labels), len(labels), known_keys), return_counts=True)
+            part = (mix(key.astype(np.uint64)) % np.uint64(PHRASE_PARTS)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            heads, borders = _runs(part[order])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(heads, pa.int32()), pa.ListArray.from_arrays(borders, pa.array(key[order], pa.int64())),
+                 pa.ListArray.from_arrays(borders, pa.array(counts[order], pa.int32()))], ["part", "keys", "counts"])
 
-    return map_batches(phrases.select("lang", F.col("phrase").alias("text")), run, "slot long")
+    dealt = map_batches(documents, run, "part int, keys array<long>, counts array<int>").repartition("part")
+    return dealt.select("part", F.inline(F.arrays_zip("keys", "counts")).alias("key", "n")).groupBy("part", "key").agg(F.sum("n").alias("n")).drop("part")
 
 
-def _sieve(slots: DataFrame) -> np.ndarray:
-    """Bytes with one bit for each slot, set for the given ones."""
-    table = slots.groupBy(F.expr("slot div 64").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
-    sieve = np.zeros(2**SIEVE_BITS // 64, np.int64)
-    sieve[table["place"].to_numpy()] = table["bits"].to_numpy()
-    return sieve.view(np.uint8)
+def _spelled(phrases: DataFrame, shared: Broadcast) -> DataFrame:
+    """Phrases (key, n) in words: lang, prefix, word, n, key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, known_keys = shared.value
+        for batch in batches:
+            number, words = batch.column("key").to_numpy(), []
+            for keys in [None, *reversed(known_keys)]:
+                key = number if keys is None else keys[number]
+                number, last = np.divmod(key, len(frequent))
+                words.insert(0, frequent["word"].take(pa.array(last)))
+            prefix = pc.binary_join_element_wise(frequent["word"].take(pa.array(number)), *words[:-1], pa.scalar(" ", pa.large_string()))
+            yield pa.RecordBatch.from_arrays(
+                [frequent["lang"].take(pa.array(number)).cast(pa.string()), prefix.cast(pa.string()), words[-1].cast(pa.string()),
+                 batch.column("n"), batch.column("key")], ["lang", "prefix", "word", "n", "key"])
+
+    return map_batches(phrases, run, "lang string, prefix string, word string, n long, key long")
 
 
 def count_phrases(documents: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -194,22 +197,21 @@ def count_phrases(documents: DataFrame, least: int = 100) -> tuple[DataFrame, Da
     spark = documents.sparkSession
     documents = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     folder = run_folder(spark, "phrase-counts")
-    totals = f"{folder}/totals"
-    sieve = common = None
-    for size in range(1, LONGEST + 1):
-        merged = _merged(_stripes(documents, size, sieve, common))
-        if size == 1:
-            # The stripe of the empty prefix is kept whole, as all its words make up the total.
-            merged.write.parquet(f"{folder}/words")
-            merged = spark.read.parquet(f"{folder}/words")
-            merged.groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(totals)
-            words = spark.read.parquet(totals).agg(F.sum("n")).first()[0] or 0
-        merged.where(F.col("n") >= least).write.parquet(f"{folder}/phrases/size={size}")
-        if size < LONGEST:
-            found = spark.read.parquet(f"{folder}/phrases/size={size}").withColumn("phrase", _joined("prefix", "word"))
-            sieve = _sieve(_slots(found))
-            common = _slots(found.where(F.col("n") * COMMON > words)).toArrow()["slot"].to_numpy()
-    return spark.read.parquet(f"{folder}/phrases").drop("size"), spark.read.parquet(totals)
+    # All words make up the total, not only the frequent ones.
+    _word_counts(documents).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    words.groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/totals")
+    words = words.where(F.col("n") >= least)
+    table = words.select("lang", "word").toArrow()
+    frequent = pa.RecordBatch.from_pydict({k: table[k].cast(pa.large_string()).combine_chunks() for k in ("lang", "word")})
+    counts, known_keys = words.select("lang", F.lit("").alias("prefix"), "word", "n"), []
+    for size in range(2, LONGEST + 1):
+        shared = spark.sparkContext.broadcast((frequent, known_keys))
+        _spelled(_phrase_counts(documents, shared).where(F.col("n") >= least), shared).write.parquet(f"{folder}/phrases/size={size}")
+        found = spark.read.parquet(f"{folder}/phrases/size={size}")
+        counts = counts.unionByName(found.drop("key"))
+        known_keys = [*known_keys, np.append(np.sort(found.select("key").toArrow()["key"].to_numpy()), _END)]
+    return counts, spark.read.parquet(f"{folder}/totals")
 
 
 def _joined(prefix: str, word: str) -> Column:

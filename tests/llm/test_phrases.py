@@ -57,6 +57,26 @@ def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
 
+def test_rows_sent_do_not_grow_with_the_number_of_frequent_words(spark, monkeypatch):
+    sent, plainly = spark.sparkContext.accumulator(0), phrases.map_batches
+
+    def counted(frame, run, schema):
+        def run_and_count(batches):
+            for batch in run(batches):
+                sent.add(len(batch))
+                yield batch
+
+        return plainly(frame, run_and_count, schema)
+
+    monkeypatch.setattr(phrases, "map_batches", counted)
+    # Made-up texts: each has all the words once, in an order of its own, so words are frequent and phrases are not.
+    words, rnd = [f"w{i}" for i in range(20_000)], random.Random(5)
+    texts = [("en", " ".join(rnd.sample(words, len(words)))) for _ in range(4)]
+    frame = spark.createDataFrame(texts, "lang string, text string").repartition(4)
+    assert phrases.collocations(frame, 4).collect() == []
+    assert 0 < sent.value < 10_000
+
+
 def test_scores_may_pass_64_bits(spark):
     counts = spark.createDataFrame([("en", "", "a", 10**10), ("en", "", "b", 10**10), ("en", "a", "b", 10**10 - 1)],
                                    "lang string, prefix string, word string, n long")
